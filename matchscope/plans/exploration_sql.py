@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the exploration and data-quality jobs."""
 
-from matchscope.plans.segmentation_sql import LARGEST_MATCH
+from matchscope.plans.segmentation_sql import LARGEST_MATCH, SEGMENT_FEATURES
 
 _EVENT_COLUMNS = (
     "eventid, matchid, timestamp, eventtype, participantid, killerid, victimid, teamid, ascendedtype, "
@@ -160,3 +160,50 @@ SELECT matchid, participantid, teamid, championid,
     try_cast(js -> '$.items' AS BIGINT[]) AS items,
     valid
 FROM q"""
+
+EVENT_INGEST = r"""
+WITH ev AS (SELECT DISTINCT """ + _EVENT_COLUMNS + r""" FROM game_events),
+p AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)')
+             THEN try_cast(regexp_extract(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)', 1) AS INTEGER) END AS x0,
+        CASE WHEN regexp_full_match(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)')
+             THEN try_cast(regexp_extract(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)', 2) AS INTEGER) END AS y0
+    FROM ev
+)
+SELECT """ + _EVENT_COLUMNS + r""",
+       CASE WHEN x0 IS NOT NULL AND y0 IS NOT NULL THEN x0 END AS x,
+       CASE WHEN x0 IS NOT NULL AND y0 IS NOT NULL THEN y0 END AS y
+FROM p"""
+
+FRAME_INGEST = r"""
+WITH fr AS (SELECT DISTINCT * FROM participant_frames),
+p AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)')
+             THEN try_cast(regexp_extract(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)', 1) AS INTEGER) END AS x0,
+        CASE WHEN regexp_full_match(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)')
+             THEN try_cast(regexp_extract(position, '\(\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*\)', 2) AS INTEGER) END AS y0
+    FROM fr
+)
+SELECT matchid, participantid, timestamp, level, xp, totalgold, currentgold, minionskilled, jungleminionskilled, position,
+       CASE WHEN x0 IS NOT NULL AND y0 IS NOT NULL THEN x0 END AS x,
+       CASE WHEN x0 IS NOT NULL AND y0 IS NOT NULL THEN y0 END AS y
+FROM p"""
+
+VALID_MATCH_SEGMENT_FEATURES = (
+    "SELECT * FROM (" + SEGMENT_FEATURES + ") f"
+    " WHERE f.matchid IN (SELECT matchid FROM (" + VALID_MATCHES + "))"
+)
+
+STREAM_EVENT_DEDUP = "SELECT DISTINCT " + _EVENT_COLUMNS + " FROM game_events"
+
+STREAM_LIVE_KILL_COUNTS = "WITH" + _LATEST + r""",
+kills AS (SELECT DISTINCT eventid, matchid, timestamp, ingest_time FROM game_events WHERE eventtype = 'CHAMPION_KILL'),
+flagged AS (
+    SELECT k.matchid, CAST(floor(k.timestamp / 60000) AS BIGINT) AS minute,
+           epoch_us(k.ingest_time) <= epoch_us(l.matchcreation) + k.timestamp * 1000 + 900000000 AS on_time
+    FROM kills k JOIN latest l USING (matchid)
+)
+SELECT matchid, minute, count(*) FILTER (WHERE on_time) AS on_time_kills, count(*) FILTER (WHERE NOT on_time) AS late_kills
+FROM flagged GROUP BY ALL"""

@@ -293,3 +293,35 @@ SELECT f.matchid, f.segment, f.anchor_eventid,
     CAST((SELECT count(*) FROM credits c WHERE c.matchid = f.matchid AND c.segment = f.segment AND c.anchor_eventid = f.anchor_eventid) AS BIGINT) AS assist_credits,
     CAST((SELECT count(DISTINCT p) FROM players q WHERE q.matchid = f.matchid AND q.segment = f.segment AND q.anchor_eventid = f.anchor_eventid AND q.p IS NOT NULL AND q.p <> 0) AS BIGINT) AS participants
 FROM fights f"""
+
+FEATURE_CSV_EXPORT = SEGMENT_FEATURES
+
+FEATURE_CSV_LOAD = (
+    "SELECT * REPLACE (timestamp / 60000.0 AS timestamp) FROM (" + SEGMENT_FEATURES + ")"
+)
+
+_FEATURE_NAMES = [
+    "timestamp", "jungleminionskilled", "minionskilled", "level", "totalgold", "xp", "building_kills",
+    "inhibitor_kills", "nexus_kills", "champion_kills", "baron_kills", "dragon_kills", "rift_kills", "items_purchased",
+]
+
+# Model matrix: window time in minutes, counts and deltas as doubles.
+_MODEL = _WINDOW_STATS + r""",
+model AS (
+    SELECT matchid, segment, anchor_eventid, timestamp / 60000.0 AS timestamp, """ + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in _FEATURE_NAMES[1:]) + r"""
+    FROM features
+),
+moments AS (
+    SELECT count(*) AS n, """ + ", ".join(
+    f"avg({c}) AS {c}_mean, stddev_samp({c}) AS {c}_sd" for c in _FEATURE_NAMES) + r"""
+    FROM model
+)"""
+
+FEATURE_MOMENTS = "WITH" + _MODEL + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS feature, n, {c}_mean AS mean, {c}_sd AS stddev FROM moments" for c in _FEATURE_NAMES
+)
+
+STANDARDIZE_FEATURES = "WITH" + _MODEL + "\nSELECT matchid, segment, anchor_eventid, " + ", ".join(
+    f"CASE WHEN {c}_sd IS NULL OR {c}_sd = 0 THEN 0.0 ELSE ({c} - {c}_mean) / {c}_sd END AS {c}" for c in _FEATURE_NAMES
+) + "\nFROM model, moments"
