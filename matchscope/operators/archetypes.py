@@ -61,10 +61,10 @@ def standardize(matrix: DataFrame, moments: dict[str, tuple[float, float]], feat
     return matrix.select(*SEGMENT_KEY, *cols)
 
 
-def _as_matrix(archetypes) -> np.ndarray:
+def _as_matrix(archetypes, features: Sequence[str] = FEATURES) -> np.ndarray:
     A = np.asarray(archetypes, dtype=float)
-    if A.ndim != 2 or A.shape[1] != len(FEATURES):
-        raise ValueError(f"archetypes must be k x {len(FEATURES)}")
+    if A.ndim != 2 or A.shape[1] != len(features):
+        raise ValueError(f"archetypes must be k x {len(features)}")
     return A
 
 
@@ -74,7 +74,7 @@ def score_rows(z: DataFrame, archetypes, features: Sequence[str] = FEATURES) ->
     Returns the identifiers, ``weights`` (k doubles in archetype order),
     ``reconstruction`` (the weighted sum of archetypes) and ``sse``.
     """
-    A = _as_matrix(archetypes)
+    A = _as_matrix(archetypes, features)
     feats = list(features)
     schema = T.StructType([
         *[f for f in z.schema.fields if f.name in SEGMENT_KEY],
@@ -111,7 +111,7 @@ def archetype_percentiles(z: DataFrame, archetypes, features: Sequence[str] = FE
     All k x 14 counts are conditional counts of one aggregate pass; features are
     matched by name.
     """
-    A = _as_matrix(archetypes)
+    A = _as_matrix(archetypes, features)
     feats = list(features)
     aggs = [F.count(F.lit(1)).alias("n")]
     for j in range(A.shape[0]):
@@ -134,7 +134,7 @@ def parallel_coordinates(z: DataFrame, archetypes, features: Sequence[str] = FEA
     Scaling bounds are the smallest and largest standardized value over
     segments and archetypes together (one aggregate pass, 28 numbers).
     """
-    A = _as_matrix(archetypes)
+    A = _as_matrix(archetypes, features)
     feats = list(features)
     bounds = z.agg(*[F.min(c).alias(f"lo_{c}") for c in feats], *[F.max(c).alias(f"hi_{c}") for c in feats]).first()
     scale = {}

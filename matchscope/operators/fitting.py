@@ -144,17 +144,32 @@ def _search_points(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray) -> d
     return out
 
 
-def _update_archetypes(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray) -> None:
-    """Block-coordinate step: each archetype to the best point of its support's hull."""
+def _update_archetypes(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray, sweeps: int = 25) -> None:
+    """Block-coordinate steps: each archetype to the best point of its support's hull.
+
+    With the weights fixed the error is the quadratic
+    ``tr(ZᵀAᵀA Z) - 2 tr(ZᵀAᵀX) + const``, so repeated sweeps over the
+    archetypes need no pass over the data; each exact step can only lower it.
+    """
     Z = model.archetypes
+    used = [np.zeros(len(S), dtype=bool) for S in model.supports]
+    for _ in range(sweeps):
+        moved = 0.0
+        for j in range(model.k):
+            if ata[j, j] <= 1e-12:
+                continue
+            target = (atx[j] - ata[j] @ Z + ata[j, j] * Z[j]) / ata[j, j]
+            S = model.supports[j]
+            b = simplex_weights(target[None, :], S)[0]
+            new = b @ S
+            moved = max(moved, float(np.abs(new - Z[j]).max()))
+            Z[j] = new
+            used[j] = b > 0.0
+        if moved <= 1e-12:
+            break
     for j in range(model.k):
-        if ata[j, j] <= 1e-12:
-            continue
-        target = (atx[j] - ata[j] @ Z + ata[j, j] * Z[j]) / ata[j, j]
-        S = model.supports[j]
-        b = simplex_weights(target[None, :], S)[0]
-        Z[j] = b @ S
-        model.supports[j] = S[b > 0.0]
+        if used[j].any():
+            model.supports[j] = model.supports[j][used[j]]
 
 
 def fit_models(
