@@ -22,6 +22,7 @@ of rows.  All models of a sweep share each pass over the cached table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -49,6 +50,20 @@ class ArchetypeModel:
     supports: list = field(default_factory=list)  # per archetype: m x d data rows
 
 
+def spread_rows(z: DataFrame, rows_per_task: int = 1_000) -> DataFrame:
+    """Hash-spread the model matrix over enough tasks to use every core.
+
+    Every pass solves each row's weights for every model being fitted, so the
+    passes are CPU bound, while a stored matrix of a million short rows may be
+    read as a handful of splits.  The row count sets the number of tasks (at
+    most one per core); the key columns are unique per row, so the spread is
+    even whatever the matches look like.
+    """
+    rows = z.count()
+    cores = z.sparkSession.sparkContext.defaultParallelism
+    return z.repartition(max(1, min(cores, math.ceil(rows / rows_per_task))), *SEGMENT_KEY)
+
+
 def _weights_pass(z: DataFrame, models: dict[int, np.ndarray], feats: list[str]) -> dict[int, tuple]:
     """Sum ``AᵀA``, ``AᵀX`` and squared error over all rows for each model."""
 
@@ -144,29 +159,35 @@ def _search_points(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray) -> d
     return out
 
 
-def _update_archetypes(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray, sweeps: int = 25) -> None:
+def _update_archetypes(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray, sse: float,
+                       max_sweeps: int = 25, rel_tol: float = 1e-6) -> None:
     """Block-coordinate steps: each archetype to the best point of its support's hull.
 
-    With the weights fixed the error is the quadratic
-    ``tr(ZᵀAᵀA Z) - 2 tr(ZᵀAᵀX) + const``, so repeated sweeps over the
-    archetypes need no pass over the data; each exact step can only lower it.
+    With the weights fixed the error is ``const + tr(ZᵀAᵀA Z) - 2 tr(ZᵀAᵀX)``,
+    so repeated sweeps over the archetypes need no pass over the data; each
+    exact step can only lower it.  Sweeps stop once one lowers the error by
+    less than ``rel_tol`` of the pass's error ``sse``.
     """
     Z = model.archetypes
+
+    def quadratic() -> float:
+        return float(np.sum(Z * (ata @ Z)) - 2.0 * np.sum(Z * atx))
+
     used = [np.zeros(len(S), dtype=bool) for S in model.supports]
-    for _ in range(sweeps):
-        moved = 0.0
+    before = quadratic()
+    for _ in range(max_sweeps):
         for j in range(model.k):
             if ata[j, j] <= 1e-12:
                 continue
             target = (atx[j] - ata[j] @ Z + ata[j, j] * Z[j]) / ata[j, j]
             S = model.supports[j]
             b = simplex_weights(target[None, :], S)[0]
-            new = b @ S
-            moved = max(moved, float(np.abs(new - Z[j]).max()))
-            Z[j] = new
+            Z[j] = b @ S
             used[j] = b > 0.0
-        if moved <= 1e-12:
+        after = quadratic()
+        if before - after <= rel_tol * max(sse, 1e-12):
             break
+        before = after
     for j in range(model.k):
         if used[j].any():
             model.supports[j] = model.supports[j][used[j]]
@@ -204,7 +225,7 @@ def fit_models(
             if it == max_iter or (np.isfinite(improved) and improved <= tol * max(sse, 1e-12)):
                 m.converged = True
                 continue
-            moving[key] = (ata, atx)
+            moving[key] = (ata, atx, sse)
             for j, (direction, target) in _search_points(m, ata, atx).items():
                 directions[(key, j)] = direction
                 targets[(key, j)] = target
@@ -213,8 +234,8 @@ def fit_models(
                 m = models[key]
                 if rows:
                     m.supports[j] = np.unique(np.vstack([m.supports[j], *rows]), axis=0)
-        for key, (ata, atx) in moving.items():
-            _update_archetypes(models[key], ata, atx)
+        for key, (ata, atx, sse) in moving.items():
+            _update_archetypes(models[key], ata, atx, sse)
     for m in models.values():
         m.archetypes = _ordered(m.archetypes)
     return models

@@ -36,7 +36,7 @@ def standardized_table(spark: SparkSession, features: DataFrame) -> tuple[DataFr
     moments = arch.collect_moments(arch.feature_moments(matrix))
     path = run_dir(spark, "standardized")
     write_table(arch.standardize(matrix, moments), path)
-    return spark.read.parquet(path).persist(), moments
+    return fitting.spread_rows(spark.read.parquet(path)).persist(), moments
 
 
 def _z(spark: SparkSession, root: str) -> DataFrame:
