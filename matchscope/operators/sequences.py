@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchscope.functions import distance, window_bounds
 from matchscope.operators.events import champion_kills
+from matchscope.session import materialize
 
 CHUNK = "_chunk"
 # Game-time width of one chunk.  Any width gives the same results; it bounds the
@@ -82,7 +83,9 @@ def kill_steps(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, keep_chunk:
     (gap and distance null on a match's first kill; distance null when either
     position is missing or invalid).
     """
-    kills = with_chunk(champion_kills(events), chunk_ms)
+    # The kills are read twice below (row windows and chunk tails); store them
+    # once so the event table is scanned only once.
+    kills = materialize(with_chunk(champion_kills(events), chunk_ms))
     seq = sequence_context(kills, ["matchid"], ORDER, carry=["timestamp", "x", "y"], number="kill_number")
     seq = seq.withColumns({
         "gap_ms": F.col("timestamp") - F.col("prev_timestamp"),
@@ -112,10 +115,11 @@ def fight_anchors(
     such run is not counted as a fight (``keep_first`` keeps it).
     """
     steps = kill_steps(events, chunk_ms, keep_chunk=True)
-    steps = steps.withColumn("linked", is_linked(F.col("gap_ms"), F.col("distance"), max_gap_ms, max_distance))
+    steps = materialize(steps.withColumn("linked", is_linked(F.col("gap_ms"), F.col("distance"), max_gap_ms, max_distance)))
     steps = sequence_context(steps, ["matchid"], ORDER, carry=["linked"])
     starts = steps.filter(F.col("linked") & ~F.coalesce(F.col("prev_linked"), F.lit(False)))
-    starts = sequence_context(starts.select("matchid", "eventid", "timestamp", CHUNK), ["matchid"], ORDER, number="run_number")
+    starts = materialize(starts.select("matchid", "eventid", "timestamp", CHUNK))
+    starts = sequence_context(starts, ["matchid"], ORDER, number="run_number")
     offset = 0 if keep_first else 1
     return starts.filter(F.col("run_number") > offset).select(
         "matchid", "eventid", "timestamp", (F.col("run_number") - offset).alias("fight_number")
@@ -156,7 +160,7 @@ def fight_grid_sweep(
     A match contributes its number of linked runs minus one (its first run is
     not a fight), or nothing when it has no linked kill.
     """
-    steps = kill_steps(events, chunk_ms, keep_chunk=True)
+    steps = materialize(kill_steps(events, chunk_ms, keep_chunk=True))
     steps = sequence_context(steps, ["matchid"], ORDER, carry=["gap_ms", "distance"])
     # Each kill is expanded once per threshold pair (a narrow step, no join).
     grid = F.array(*[

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on; they only fill in values the cluster did not set.
 DEFAULTS = {
@@ -45,3 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/matchscope/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared folder and return it with its lineage cut.
+
+    Used for small intermediate tables that later steps read more than once:
+    the source is scanned once, repeated reads hit the written copy, and a
+    lost executor re-reads files instead of recomputing the plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
