@@ -85,7 +85,7 @@ def kill_steps(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, keep_chunk:
     """
     # The kills are read twice below (row windows and chunk tails); store them
     # once so the event table is scanned only once.
-    kills = materialize(with_chunk(champion_kills(events), chunk_ms))
+    kills = materialize(with_chunk(champion_kills(events), chunk_ms), "champion_kills")
     seq = sequence_context(kills, ["matchid"], ORDER, carry=["timestamp", "x", "y"], number="kill_number")
     seq = seq.withColumns({
         "gap_ms": F.col("timestamp") - F.col("prev_timestamp"),
@@ -115,10 +115,10 @@ def fight_anchors(
     such run is not counted as a fight (``keep_first`` keeps it).
     """
     steps = kill_steps(events, chunk_ms, keep_chunk=True)
-    steps = materialize(steps.withColumn("linked", is_linked(F.col("gap_ms"), F.col("distance"), max_gap_ms, max_distance)))
+    steps = materialize(steps.withColumn("linked", is_linked(F.col("gap_ms"), F.col("distance"), max_gap_ms, max_distance)), "kill_links")
     steps = sequence_context(steps, ["matchid"], ORDER, carry=["linked"])
     starts = steps.filter(F.col("linked") & ~F.coalesce(F.col("prev_linked"), F.lit(False)))
-    starts = materialize(starts.select("matchid", "eventid", "timestamp", CHUNK))
+    starts = materialize(starts.select("matchid", "eventid", "timestamp", CHUNK), "run_starts")
     starts = sequence_context(starts, ["matchid"], ORDER, number="run_number")
     offset = 0 if keep_first else 1
     return starts.filter(F.col("run_number") > offset).select(
@@ -160,7 +160,7 @@ def fight_grid_sweep(
     A match contributes its number of linked runs minus one (its first run is
     not a fight), or nothing when it has no linked kill.
     """
-    steps = materialize(kill_steps(events, chunk_ms, keep_chunk=True))
+    steps = materialize(kill_steps(events, chunk_ms, keep_chunk=True), "kill_steps")
     steps = sequence_context(steps, ["matchid"], ORDER, carry=["gap_ms", "distance"])
     # Each kill is expanded once per threshold pair (a narrow step, no join).
     grid = F.array(*[

@@ -47,12 +47,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/matchscope/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` below the shared folder and return it with its lineage cut.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and return the stored copy.
 
     Used for small intermediate tables that later steps read more than once:
-    the source is scanned once, repeated reads hit the written copy, and a
-    lost executor re-reads files instead of recomputing the plan.
+    the source plan runs once, repeated reads hit the written files (with
+    column pruning and filter pushdown), and a lost executor re-reads files
+    instead of recomputing the plan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
