@@ -1,6 +1,6 @@
 """Window features: event counts, snapshot deltas and the feature table.
 
-The reference layout runs one join per count and two per snapshot.  Here all
+A plain layout runs one join per count and two per snapshot.  Here all
 eight counts come from one interval join of the flagged events, both snapshots
 from one interval join of the per-time frame totals, and the feature table is
 the segment list left-joined to those two aggregates.
