@@ -159,38 +159,57 @@ def _search_points(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray) -> d
     return out
 
 
-def _update_archetypes(model: ArchetypeModel, ata: np.ndarray, atx: np.ndarray, sse: float,
+def _update_archetypes(steps: list[tuple[ArchetypeModel, np.ndarray, np.ndarray, float]],
                        max_sweeps: int = 25, rel_tol: float = 1e-6) -> None:
     """Block-coordinate steps: each archetype to the best point of its support's hull.
 
-    With the weights fixed the error is ``const + tr(ZᵀAᵀA Z) - 2 tr(ZᵀAᵀX)``,
-    so repeated sweeps over the archetypes need no pass over the data; each
-    exact step can only lower it.  Sweeps stop once one lowers the error by
-    less than ``rel_tol`` of the pass's error ``sse``.
+    ``steps`` holds ``(model, AᵀA, AᵀX, sse)`` for every model being moved.
+    With the weights fixed a model's error is ``const + tr(ZᵀAᵀA Z) - 2 tr(ZᵀAᵀX)``,
+    so repeated sweeps over its archetypes need no pass over the data; each
+    exact step can only lower it.  A model stops once a sweep lowers its error
+    by less than ``rel_tol`` of the pass's error ``sse``.  Models are
+    independent, so archetype j of all models is placed in one batched solve
+    (supports are padded by repeating a row, which leaves each hull unchanged).
     """
-    Z = model.archetypes
 
-    def quadratic() -> float:
+    def quadratic(i: int) -> float:
+        m, ata, atx, _ = steps[i]
+        Z = m.archetypes
         return float(np.sum(Z * (ata @ Z)) - 2.0 * np.sum(Z * atx))
 
-    used = [np.zeros(len(S), dtype=bool) for S in model.supports]
-    before = quadratic()
+    used = [[np.zeros(len(S), dtype=bool) for S in m.supports] for m, *_ in steps]
+    before = [quadratic(i) for i in range(len(steps))]
+    moving = set(range(len(steps)))
     for _ in range(max_sweeps):
-        for j in range(model.k):
-            if ata[j, j] <= 1e-12:
-                continue
-            target = (atx[j] - ata[j] @ Z + ata[j, j] * Z[j]) / ata[j, j]
-            S = model.supports[j]
-            b = simplex_weights(target[None, :], S)[0]
-            Z[j] = b @ S
-            used[j] = b > 0.0
-        after = quadratic()
-        if before - after <= rel_tol * max(sse, 1e-12):
+        if not moving:
             break
-        before = after
-    for j in range(model.k):
-        if used[j].any():
-            model.supports[j] = model.supports[j][used[j]]
+        for j in range(max(steps[i][0].k for i in moving)):
+            batch = [i for i in sorted(moving) if steps[i][0].k > j and steps[i][1][j, j] > 1e-12]
+            if not batch:
+                continue
+            targets, supports = [], []
+            for i in batch:
+                m, ata, atx, _ = steps[i]
+                Z = m.archetypes
+                targets.append((atx[j] - ata[j] @ Z + ata[j, j] * Z[j]) / ata[j, j])
+                supports.append(m.supports[j])
+            width = max(len(S) for S in supports)
+            padded = np.stack([np.vstack([S, np.repeat(S[:1], width - len(S), axis=0)]) for S in supports])
+            weights = simplex_weights(np.stack(targets), padded)
+            for i, S, w in zip(batch, supports, weights):
+                b = w[:len(S)].copy()
+                b[0] += w[len(S):].sum()
+                steps[i][0].archetypes[j] = b @ S
+                used[i][j] = b > 0.0
+        for i in sorted(moving):
+            after = quadratic(i)
+            if before[i] - after <= rel_tol * max(steps[i][3], 1e-12):
+                moving.discard(i)
+            before[i] = after
+    for i, (m, *_) in enumerate(steps):
+        for j in range(m.k):
+            if used[i][j].any():
+                m.supports[j] = m.supports[j][used[i][j]]
 
 
 def fit_models(
@@ -234,8 +253,7 @@ def fit_models(
                 m = models[key]
                 if rows:
                     m.supports[j] = np.unique(np.vstack([m.supports[j], *rows]), axis=0)
-        for key, (ata, atx, sse) in moving.items():
-            _update_archetypes(models[key], ata, atx, sse)
+        _update_archetypes([(models[key], ata, atx, sse) for key, (ata, atx, sse) in moving.items()])
     for m in models.values():
         m.archetypes = _ordered(m.archetypes)
     return models

@@ -21,10 +21,13 @@ import numpy as np
 
 
 def _solve_support(G: np.ndarray, B: np.ndarray, P: np.ndarray) -> np.ndarray:
-    """Minimize ``w G w / 2 - B w`` with ``sum(w) = 1`` on each row's support ``P``."""
+    """Minimize ``w G w / 2 - B w`` with ``sum(w) = 1`` on each row's support ``P``.
+
+    ``G`` is k x k, shared by all rows, or n x k x k, one per row.
+    """
     n, k = P.shape
     K = np.zeros((n, k + 1, k + 1))
-    K[:, :k, :k] = G[None, :, :] * (P[:, :, None] & P[:, None, :])
+    K[:, :k, :k] = (G if G.ndim == 3 else G[None, :, :]) * (P[:, :, None] & P[:, None, :])
     K[:, :k, :k] += np.eye(k)[None, :, :] * (~P)[:, :, None]
     K[:, :k, k] = P
     K[:, k, :k] = P
@@ -40,23 +43,32 @@ def _solve_support(G: np.ndarray, B: np.ndarray, P: np.ndarray) -> np.ndarray:
 
 
 def simplex_weights(X: np.ndarray, A: np.ndarray, tol: float = 1e-12) -> np.ndarray:
-    """Weights (n x k) of each row of ``X`` (n x d) over the archetypes ``A`` (k x d)."""
+    """Weights (n x k) of each row of ``X`` (n x d) over the archetypes ``A``.
+
+    ``A`` is k x d, shared by all rows, or n x k x d, one matrix per row.
+    """
     X = np.asarray(X, dtype=float)
     A = np.asarray(A, dtype=float)
-    n, k = X.shape[0], A.shape[0]
+    per_row = A.ndim == 3
+    n, k = X.shape[0], A.shape[-2]
     if n == 0:
         return np.zeros((0, k))
     if k == 1:
         return np.ones((n, 1))
-    G = A @ A.T
-    B = X @ A.T
+    if per_row:
+        G = np.einsum("nkd,njd->nkj", A, A)
+        B = np.einsum("nd,nkd->nk", X, A)
+    else:
+        G = A @ A.T
+        B = X @ A.T
     scale = max(1.0, float(np.abs(G).max()), float(np.abs(B).max()))
     # Start at the nearest archetype: a feasible vertex.
     P = np.zeros((n, k), dtype=bool)
-    P[np.arange(n), (np.diag(G)[None, :] - 2.0 * B).argmin(axis=1)] = True
+    diag = np.diagonal(G, axis1=1, axis2=2) if per_row else np.diag(G)[None, :]
+    P[np.arange(n), (diag - 2.0 * B).argmin(axis=1)] = True
     W = P.astype(float)
     for _ in range(4 * k + 10):
-        grad = W @ G - B
+        grad = (np.einsum("nk,nkj->nj", W, G) if per_row else W @ G) - B
         nu = np.where(P, grad, 0.0).sum(axis=1) / P.sum(axis=1)
         mu = grad - nu[:, None]
         viol = ~P & (mu < -tol * scale)
@@ -67,7 +79,7 @@ def simplex_weights(X: np.ndarray, A: np.ndarray, tol: float = 1e-12) -> np.ndar
         P[rows, entering] = True
         idx = rows
         for _ in range(k + 1):
-            S = _solve_support(G, B[idx], P[idx])
+            S = _solve_support(G[idx] if per_row else G, B[idx], P[idx])
             neg = P[idx] & (S < 0.0)
             ok = ~neg.any(axis=1)
             W[idx[ok]] = S[ok]
