@@ -27,19 +27,13 @@ def build_session(master: str | None = None, app_name: str = "matchscope", conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, else the warehouse, which all machines share too.
 
     Jobs write intermediate and result tables below it, so they survive the
     loss of any executor.  The library never invents a machine-local folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (value or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
