@@ -25,7 +25,9 @@ from matchscope.llm.batches import chunks
 
 BLOCK_IDS = 1 << 20
 SAMPLE_EVERY = 256
-CACHE_ENTRIES = 1_000_000
+# Words are quickly put together again from their parts, which alone need the tokenizer.
+CACHED_WORDS = 400_000
+CACHED_PARTS = 1_500_000
 
 STORE_SCHEMA = (
     "shard int, block int, start_in_shard bigint, n_ids bigint, doc_ids array<bigint>, "
@@ -117,8 +119,10 @@ class WordCachedTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > CACHE_ENTRIES:
-            self.words, self.parts = {}, {}
+        if len(self.words) > CACHED_WORDS:
+            self.words = {}
+        if len(self.parts) > CACHED_PARTS:
+            self.parts = {}
         split = [self._split(t) for t in texts]
         self._learn({w for words in split for w in words if w not in self.words})
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
