@@ -223,14 +223,14 @@ def convex_hull(features: DataFrame, x: str = "totalgold", y: str = "champion_ki
     schema = "x double, y double"
 
     def local(batches):
-        pts = [pdf[["x", "y"]].to_numpy(dtype=float) for pdf in batches]
-        pts = [p for p in pts if len(p)]
-        if pts:
-            h = convex_hull_vertices(np.vstack(pts))
-            yield pd.DataFrame({"x": h[:, 0], "y": h[:, 1]})
+        hull = np.empty((0, 2))
+        for pdf in batches:
+            if len(pdf):
+                hull = convex_hull_vertices(np.vstack([hull, pdf[["x", "y"]].to_numpy(dtype=float)]))
+        yield pd.DataFrame({"x": hull[:, 0], "y": hull[:, 1]})
 
     pairs = features.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).distinct()
     candidates = pairs.mapInPandas(local, schema)
     # The candidates are partition hull vertices: their number is bounded by the
     # partition count times the hull size, not by the table.
-    return candidates.coalesce(1).mapInPandas(local, schema)
+    return candidates.repartition(1).mapInPandas(local, schema)

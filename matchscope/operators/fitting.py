@@ -22,6 +22,7 @@ of rows.  All models of a sweep share each pass over the cached table.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -36,6 +37,9 @@ from matchscope.operators.kernels import simplex_weights
 from matchscope.schemas import FEATURES, SEGMENT_KEY
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class ArchetypeModel:
     """One fit: archetypes (k x d), its error and the per-iteration history."""
@@ -50,18 +54,20 @@ class ArchetypeModel:
     supports: list = field(default_factory=list)  # per archetype: m x d data rows
 
 
-def spread_rows(z: DataFrame, rows_per_task: int = 1_000) -> DataFrame:
+def spread_rows(z: DataFrame, least_rows: int = 1_000, most_rows: int = 20_000) -> DataFrame:
     """Hash-spread the model matrix over enough tasks to use every core.
 
     Every pass solves each row's weights for every model being fitted, so the
     passes are CPU bound, while a stored matrix of a million short rows may be
-    read as a handful of splits.  The row count sets the number of tasks (at
-    most one per core); the key columns are unique per row, so the spread is
-    even whatever the matches look like.
+    read as a handful of splits.  The row count sets the number of tasks: a
+    small matrix uses every core, as long as each task gets ``least_rows``, and
+    no task of a large one gets more than about ``most_rows``.  The key columns
+    are unique per row, so the spread is even whatever the matches look like.
     """
     rows = z.count()
     cores = z.sparkSession.sparkContext.defaultParallelism
-    return z.repartition(max(1, min(cores, math.ceil(rows / rows_per_task))), *SEGMENT_KEY)
+    tasks = max(min(cores, math.ceil(rows / least_rows)), math.ceil(rows / most_rows), 1)
+    return z.repartition(tasks, *SEGMENT_KEY)
 
 
 def _weights_pass(z: DataFrame, models: dict[int, np.ndarray], feats: list[str]) -> dict[int, tuple]:
@@ -241,8 +247,8 @@ def fit_models(
             improved = m.sse - sse
             m.history.append((it, sse, m.archetypes.copy()))
             m.sse, m.iterations = sse, it
-            if it == max_iter or (np.isfinite(improved) and improved <= tol * max(sse, 1e-12)):
-                m.converged = True
+            m.converged = bool(np.isfinite(improved) and improved <= tol * max(sse, 1e-12))
+            if m.converged or it == max_iter:
                 continue
             moving[key] = (ata, atx, sse)
             for j, (direction, target) in _search_points(m, ata, atx).items():
@@ -256,6 +262,8 @@ def fit_models(
         _update_archetypes([(models[key], ata, atx, sse) for key, (ata, atx, sse) in moving.items()])
     for m in models.values():
         m.archetypes = _ordered(m.archetypes)
+        if not m.converged:
+            log.warning("k=%d, restart %d still improved after %d iterations", m.k, m.restart, max_iter)
     return models
 
 

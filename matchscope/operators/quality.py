@@ -76,23 +76,38 @@ def position_parse(events: DataFrame) -> DataFrame:
 def hot_match_detection(events: DataFrame, report_share: float = 0.015, rsd: float = 0.01) -> DataFrame:
     """Matches holding an outsized share of distinct events.
 
-    Distinct counts are HyperLogLog sketches merged map-side, so the check is
-    one cheap pass that never gathers a hot match's ids in one place.  With the
-    default 1% relative error, reporting from a 1.5% estimated share catches
-    every match at 2% or more and none under 1%.
+    Rows are counted first; only matches with enough of them, of which there
+    are at most ``1 / report_share`` or so, have their distinct events counted.
+    The total is a sketch with relative error ``rsd``, so reporting from a 1.5%
+    share catches every match at 2% or more and none under 1%.
     """
-    per_match = events.groupBy("matchid").agg(F.approx_count_distinct("eventid", rsd).alias("approx_events"))
-    total = events.agg(F.approx_count_distinct("eventid", rsd)).first()[0] or 0
-    share = F.col("approx_events") / F.lit(float(total) if total else None).cast("double")
-    return per_match.select("matchid", F.col("approx_events").cast("double").alias("approx_events"), share.alias("approx_share")).filter(
-        F.col("approx_share") >= report_share
-    )
+    total = float(events.agg(F.approx_count_distinct("eventid", rsd)).first()[0] or 0)
+    large = events.groupBy("matchid").count().filter(F.col("count") >= report_share * total).select("matchid")
+    exact = events.join(large, "matchid", "left_semi").groupBy("matchid").agg(F.count_distinct("eventid").cast("double").alias("approx_events"))
+    return exact.withColumn("approx_share", F.col("approx_events") / F.lit(total)).filter(F.col("approx_share") >= report_share)
 
 
-def approx_event_profile(events: DataFrame, rsd: float = 0.002) -> DataFrame:
-    """Approximate distinct events and matches per event type from mergeable sketches."""
-    return events.groupBy("eventtype").agg(
-        F.approx_count_distinct("eventid", rsd).cast("double").alias("approx_events"),
-        F.approx_count_distinct("matchid", rsd).cast("double").alias("approx_matches"),
-    )
+def approx_event_profile(events: DataFrame, rsd: float = 0.01, few_rows: int = 10_000) -> DataFrame:
+    """Approximate distinct events and exact distinct matches per event type.
 
+    Types with at most ``few_rows`` rows get exact event counts; the others
+    come from mergeable sketches.  Matches are few per type, so they are
+    counted from the distinct pairs.
+    """
+    sketched = events.groupBy("eventtype").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("eventid", rsd).alias("sketched")
+    )
+    rare = sketched.filter(F.col("rows") <= few_rows).select(F.col("eventtype").alias("rare"))
+    exact = events.join(rare, F.col("eventtype").eqNullSafe(F.col("rare")), "left_semi").groupBy(F.col("eventtype").alias("t1")).agg(
+        F.count_distinct("eventid").alias("exact")
+    )
+    matches = events.select(F.col("eventtype").alias("t2"), "matchid").distinct().groupBy("t2").agg(F.count("matchid").alias("matches"))
+    return (
+        sketched.join(exact, F.col("eventtype").eqNullSafe(F.col("t1")), "left")
+        .join(matches, F.col("eventtype").eqNullSafe(F.col("t2")))
+        .select(
+            "eventtype",
+            F.coalesce("exact", "sketched").cast("double").alias("approx_events"),
+            F.col("matches").cast("double").alias("approx_matches"),
+        )
+    )

@@ -175,9 +175,12 @@ def fight_grid_sweep(
     per_match = pairs.groupBy("max_gap_ms", "max_distance", "matchid").agg(
         F.count_if(linked & ~prev_linked).alias("runs")
     )
-    return per_match.groupBy("max_gap_ms", "max_distance").agg(
+    counted = per_match.groupBy("max_gap_ms", "max_distance").agg(
         F.sum(F.greatest(F.col("runs") - 1, F.lit(0))).cast("long").alias("fights")
     )
+    # Pairs without any kill to count still have a row.
+    every = events.sparkSession.range(1).select(F.inline(grid))
+    return every.join(counted, ["max_gap_ms", "max_distance"], "left").fillna(0, ["fights"])
 
 
 def fight_threshold_sweep(

@@ -29,11 +29,11 @@ def match_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def participant_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshots of the first participant of the largest match."""
-    events, frames = _t(spark, root, "game_events"), _t(spark, root, "participant_frames")
-    matchid = largest_match(events)
-    first = frames.filter(F.col("matchid") == F.lit(matchid)).agg(F.min("participantid")).first()[0]
-    return explore.participant_timeline(frames, matchid, first if first is not None else 0)
+    """Snapshots of the participant with the most of them (smallest match and participant on ties)."""
+    frames = _t(spark, root, "participant_frames")
+    sizes = frames.groupBy("matchid", "participantid").count()
+    most = sizes.orderBy(F.desc("count"), "matchid", "participantid").first()
+    return explore.participant_timeline(frames, *(most[:2] if most else (0, 0)))
 
 
 def objective_timing(spark: SparkSession, root: str) -> DataFrame:

@@ -21,12 +21,12 @@ MATCH_TIMELINE = (
 )
 
 PARTICIPANT_TIMELINE = r"""
-WITH m AS """ + LARGEST_MATCH + r""",
-p AS (SELECT min(participantid) AS pid FROM participant_frames WHERE matchid = (SELECT matchid FROM m))
+WITH p AS (SELECT matchid, participantid FROM participant_frames GROUP BY ALL
+           ORDER BY count(*) DESC, matchid NULLS FIRST, participantid NULLS FIRST LIMIT 1)
 SELECT DISTINCT ON (timestamp) matchid, participantid, timestamp, level, xp, totalgold, currentgold, minionskilled,
        jungleminionskilled, position
 FROM participant_frames
-WHERE matchid = (SELECT matchid FROM m) AND participantid = (SELECT pid FROM p)
+WHERE (matchid, participantid) IN (SELECT matchid, participantid FROM p)
 ORDER BY timestamp DESC LIMIT 1000"""
 
 OBJECTIVE_TIMING = r"""

@@ -169,14 +169,14 @@ def scree_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
-    models, _ = _sweep(spark, root)
-    m = fitting.best_of(models, CHOSEN_K)
+    m, _ = _chosen(spark, root)
     return spark.createDataFrame([(m.k, m.restart, float(m.sse))], "k int, restart int, sse double")
 
 
 def _chosen(spark: SparkSession, root: str):
-    models, z = _sweep(spark, root)
-    return fitting.best_of(models, CHOSEN_K), z
+    """The best restart for the chosen k; fits are independent, so no other k is fitted."""
+    z = _z(spark, root)
+    return fitting.best_of(fitting.archetype_sweep(z, [CHOSEN_K], SWEEP_RESTARTS), CHOSEN_K), z
 
 
 def archetype_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -151,7 +151,8 @@ def segment_timeline_of(segments: DataFrame, matchid: int, n: int = 1000) -> Dat
 def segment_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Timeline of the largest match, the one a skewed plan would struggle with."""
     events = _events(spark, root)
-    return segment_timeline_of(intervals.segment_windows(events), largest_match(events))
+    matchid = largest_match(events)
+    return segment_timeline_of(intervals.segment_windows(events.filter(F.col("matchid") == F.lit(matchid))), matchid)
 
 
 def match_segment_summary(spark: SparkSession, root: str) -> DataFrame:

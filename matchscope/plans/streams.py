@@ -18,7 +18,7 @@ from matchscope.streaming import jobs
 
 
 def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return jobs.file_stream(spark, root, f"{name}*.parquet", schema, max_files=1)
+    return jobs.file_stream(spark, f"{root.rstrip('/')}/{name}*.parquet", schema, max_files=1)
 
 
 def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -37,10 +37,9 @@ def stream_match_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_live_kill_counts(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_live_kill_counts")
-    latest = matches.latest_matches(read_table(spark, root, "matches"))
-    jobs.live_kill_counts(spark, _stream(spark, root, "game_events", GAME_EVENTS), latest,
-                          f"{out}/increments", f"{out}/checkpoint")
-    return jobs.kill_count_table(spark, f"{out}/increments")
+    jobs.live_kills(spark, _stream(spark, root, "game_events", GAME_EVENTS), f"{out}/kills", f"{out}/checkpoint")
+    kills = spark.read.schema("eventid long, matchid long, timestamp long, ingest_time timestamp").parquet(f"{out}/kills")
+    return jobs.kill_count_table(kills, matches.latest_matches(read_table(spark, root, "matches")))
 
 
 def stream_fight_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +62,10 @@ def stream_segment_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_features_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental run: new event and frame files are applied per match.
+    """One incremental run over all files: events and frames are applied match by match.
 
-    The checkpoint records which files were processed, so rerunning after a
-    stop (or when more files land) applies only the remaining input.
+    Callers that pass lasting table and checkpoint folders to
+    :func:`matchscope.streaming.jobs.feature_streams` resume where they stopped.
     """
     out = run_dir(spark, "segment_features_incremental")
     tables = _feature_tables(out)

@@ -20,12 +20,12 @@ from matchscope.schemas import GAME_EVENTS, MATCHES, PARTICIPANT_FRAMES, SEGMENT
 from matchscope.sources.store import read_matches, read_store, upsert_matches
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern`` with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files at ``path`` with a declared schema; wildcards may match files and folders of files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query, checkpoint: str, available_now: bool = True):
@@ -39,15 +39,14 @@ def _run(query, checkpoint: str, available_now: bool = True):
     return handle
 
 
-def dedup_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: str, delay: str = "3 days") -> None:
-    """Continuously store one row per ``eventid``.
+def dedup_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> None:
+    """Continuously store one row per ``eventid``, however late an event or its copies arrive.
 
-    Copies repeat every column, including ``ingest_time``, so the watermark on
-    ``ingest_time`` bounds the dedup state: a copy arriving after its first
-    delivery's state has expired is behind the watermark and dropped as well.
+    There is no watermark, which would discard late first deliveries: the
+    state, spread over the shuffle partitions, keeps every ``eventid`` seen.
     The file sink commits each micro-batch exactly once.
     """
-    clean = events.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["eventid"])
+    clean = events.dropDuplicates(["eventid"])
     _run(clean.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
 
@@ -61,48 +60,26 @@ def upsert_match_stream(spark: SparkSession, versions: DataFrame, table: str, ch
     _run(versions.writeStream.foreachBatch(merge), checkpoint)
 
 
-def live_kill_counts(
-    spark: SparkSession, events: DataFrame, latest_matches: DataFrame, increments: str, checkpoint: str,
-    allowed_lag_seconds: int = 900, delay: str = "3 days",
-) -> None:
-    """Per-minute kill counts of each match, on time versus late, as they arrive.
+def live_kills(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> None:
+    """Continuously store each champion kill once, with what :func:`kill_count_table` needs."""
+    kills = events.filter(F.col("eventtype") == "CHAMPION_KILL").select("eventid", "matchid", "timestamp", "ingest_time")
+    dedup_events(spark, kills, out, checkpoint)
 
-    Each micro-batch writes its count increments under its batch id
-    (replacing that batch's increments when replayed); the live table is the
-    sum of all increments (:func:`kill_count_table`).
+
+def kill_count_table(kills: DataFrame, latest_matches: DataFrame, allowed_lag_seconds: int = 900) -> DataFrame:
+    """Per-minute kill counts of each match, on time versus late, from the kills stored so far.
+
+    Matches are looked up when the table is read, so a kill may arrive before
+    its match, and a corrected match version counts for all its kills.
     """
-    kills = (
-        events.filter(F.col("eventtype") == "CHAMPION_KILL")
-        .withWatermark("ingest_time", delay)
-        .dropDuplicatesWithinWatermark(["eventid"])
-    )
     created = latest_matches.select("matchid", F.unix_micros("matchcreation").alias("_created"))
-    joined = kills.join(created, "matchid")
     happened = F.col("_created") + F.col("timestamp") * F.lit(1000)
     on_time = F.unix_micros("ingest_time") <= happened + F.lit(allowed_lag_seconds * 1_000_000)
-    flagged = joined.select(
+    flagged = kills.join(created, "matchid").select(
         "matchid", F.floor(F.col("timestamp") / F.lit(60000)).cast("long").alias("minute"), on_time.alias("on_time")
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        incr = batch.groupBy("matchid", "minute").agg(
-            F.count_if("on_time").alias("on_time_kills"), F.count_if(~F.col("on_time")).alias("late_kills")
-        ).withColumn("batch_id", F.lit(batch_id))
-        (incr.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(increments))
-
-    _run(flagged.writeStream.foreachBatch(write), checkpoint)
-
-
-def kill_count_table(spark: SparkSession, increments: str) -> DataFrame:
-    """The live per-minute kill counts: all increments summed."""
-    from matchscope.sources.store import path_exists
-
-    if not path_exists(spark, increments):
-        return spark.createDataFrame([], "matchid long, minute long, on_time_kills long, late_kills long")
-    inc = spark.read.parquet(increments)
-    return inc.groupBy("matchid", "minute").agg(
-        F.sum("on_time_kills").cast("long").alias("on_time_kills"), F.sum("late_kills").cast("long").alias("late_kills")
+    return flagged.groupBy("matchid", "minute").agg(
+        F.count_if("on_time").alias("on_time_kills"), F.count_if(~F.col("on_time")).alias("late_kills")
     )
 
 
