@@ -85,7 +85,7 @@ class Passages:
         self.window = window
         codes, ends = word_codes([text or "" for _, text in items])
         windows: dict[bytes, set[int]] = {}
-        for item, (start, end) in enumerate(zip(np.append(0, ends[:-1] + 1), ends, strict=True)):
+        for item, (start, end) in enumerate(zip(np.append(0, ends + 1), ends)):
             size = min(window, end - start)
             for i in range(start, end - size + 1 if size else start):
                 windows.setdefault(codes[i : i + size].tobytes(), set()).add(item)

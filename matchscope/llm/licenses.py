@@ -85,7 +85,7 @@ def canonical_lines(text: Column) -> Column:
 
 def text_digest(lines: Column) -> Column:
     """A digest of canonical lines that does not depend on how they are wrapped."""
-    return F.sha2(F.trim(F.array_join(F.transform(lines, F.trim), " ")), 256)
+    return F.sha2(F.trim(F.array_join(F.transform(lines, lambda line: F.trim(line)), " ")), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

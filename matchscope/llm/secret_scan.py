@@ -132,7 +132,7 @@ def encoded_strings(text: Column) -> Column:
 
 def level(band: int) -> float:
     """The false-discovery level of a length band: tests on short strings are weak, so these must look more random to stay."""
-    return min(0.5, 12 / (20, *LENGTH_BANDS)[band])
+    return 4 / (20, *LENGTH_BANDS)[band]
 
 
 def ordinary_limits(documents: DataFrame) -> dict[tuple[str, int], float]:
