@@ -23,6 +23,7 @@ LEXICON_SIZE = 5000
 LEAST_DOCUMENTS = 5
 LEAST_Z = 5.0
 NEAR_WORDS = 5
+KNOWN_WORDS = 500_000
 
 # Common insults, as a start where labels are few.
 INSULTS = frozenset(
@@ -38,7 +39,7 @@ FEATURES = (
 )
 
 _WORD = re.compile(r"[^\W\d_]+")
-_OBFUSCATED = re.compile(r"[^\W\d_]+[0-9@$*!#][0-9@$*!#]*[^\W\d_]+")
+_OBFUSCATED = re.compile(r"[0-9@$*!#](?<=[^\W\d_].)(?=[^\W\d_])")
 _STRETCHED = re.compile(r"([^\W\d_])\1\1")
 _CAPITALS = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
 _PUNCTUATION = re.compile(r"[^\w\s]")
@@ -131,8 +132,11 @@ def text_features(text: str | None, lexicon: dict[str, float], known: dict[str,
 def add_features(df: DataFrame, lexicon: dict[str, float], keep: list[str] | None = None) -> DataFrame:
     """Add ``features``, the values of ``FEATURES`` for each whole text (null: empty)."""
 
+    known: dict[str, float] = {}  # each task fills its own copy
+
     def compute(texts: pa.Array) -> list[pa.Array]:
-        known: dict[str, float] = {}
+        if len(known) > KNOWN_WORDS:
+            known.clear()
         return [pa.array([text_features(t.as_py(), lexicon, known) for t in texts], pa.list_(pa.float64()))]
 
     return add_columns(df, "text", "features array<double>", compute, keep)
