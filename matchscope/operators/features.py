@@ -1,35 +1,40 @@
 """Window features: event counts, snapshot deltas and the feature table.
 
 A plain layout runs one join per count and two per snapshot.  Here all
-eight counts come from one interval join of the flagged events, both snapshots
+eight counts come from running totals of the flagged events, both snapshots
 from one interval join of the per-time frame totals, and the feature table is
-the segment list left-joined to those two aggregates.
+the counted segment list left-joined to the snapshots.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchscope.operators.events import events_of_type
-from matchscope.operators.intervals import DEFAULT_BUCKET_MS, frame_totals, interval_join, window_snapshots
+from matchscope.operators.intervals import DEFAULT_BUCKET_MS, frame_totals, interval_join, window_snapshots, window_totals
 from matchscope.schemas import COUNTERS, EVENT_COUNTS, SEGMENT_KEY
+from matchscope.session import materialize
 
-COUNTED_TYPES = ["BUILDING_KILL", "CHAMPION_KILL", "ELITE_MONSTER_KILL", "ITEM_PURCHASED"]
-
+# The counts that each event type feeds.
+COUNTS_OF_TYPE = {
+    "BUILDING_KILL": ["building_kills", "inhibitor_kills", "nexus_kills"],
+    "CHAMPION_KILL": ["champion_kills"],
+    "ELITE_MONSTER_KILL": ["baron_kills", "dragon_kills", "rift_kills"],
+    "ITEM_PURCHASED": ["items_purchased"],
+}
 
-def _flag(cond) -> F.Column:
-    return F.when(F.coalesce(cond, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
 
-
-def event_flags(events: DataFrame) -> DataFrame:
-    """Distinct counted events with one 0/1 column per event count.
+def event_flags(events: DataFrame, types: Sequence[str] = tuple(COUNTS_OF_TYPE)) -> DataFrame:
+    """Distinct events of the given types with one 0/1 column per event count that these types feed.
 
     A tower is a building kill that is neither an inhibitor nor a nexus turret,
     with both category columns set; a building with an unknown tower type
     counts nowhere.
     """
-    ev = events_of_type(events, COUNTED_TYPES, "matchid", "timestamp", "eventtype", "buildingtype", "towertype", "monstertype")
+    ev = events_of_type(events, list(types), "matchid", "timestamp", "eventtype", "buildingtype", "towertype", "monstertype")
     et, bt, tt, mt = F.col("eventtype"), F.col("buildingtype"), F.col("towertype"), F.col("monstertype")
     building = et == "BUILDING_KILL"
     monster = et == "ELITE_MONSTER_KILL"
@@ -43,31 +48,26 @@ def event_flags(events: DataFrame) -> DataFrame:
         "rift_kills": monster & (mt == "RIFTHERALD"),
         "items_purchased": et == "ITEM_PURCHASED",
     }
-    return ev.select("matchid", "eventid", "timestamp", "eventtype", *[_flag(c).alias(n) for n, c in flags.items()])
+    wanted = [c for t in types for c in COUNTS_OF_TYPE[t]]
+    return ev.select("matchid", "timestamp", *[F.coalesce(flags[c], F.lit(False)).cast("int").alias(c) for c in wanted])
 
 
-def window_event_counts(events: DataFrame, segments: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Per segment with any counted member event: the member count of each event type.
+def window_event_counts(events: DataFrame, segments: DataFrame, types: Sequence[str] = tuple(COUNTS_OF_TYPE)) -> DataFrame:
+    """Every segment's key and bounds with its counts of the given event types.
 
-    Also returns ``members_<type>`` counts of member events per event type,
-    used to decide which segments a single-type report lists.
+    ``members`` counts all events of these types inside the window, also those
+    of a category that no other count includes.  ``segments`` should be a
+    stored table: it is read twice.
     """
-    pairs = interval_join(event_flags(events), segments.select(*SEGMENT_KEY, "start_time", "end_time"), bucket_ms=bucket_ms)
-    typed = {
-        "members_building": "BUILDING_KILL",
-        "members_champion": "CHAMPION_KILL",
-        "members_monster": "ELITE_MONSTER_KILL",
-        "members_item": "ITEM_PURCHASED",
-    }
-    return pairs.groupBy(*SEGMENT_KEY).agg(
-        *[F.sum(c).cast("long").alias(c) for c in EVENT_COUNTS],
-        *[F.count_if(F.col("eventtype") == t).alias(n) for n, t in typed.items()],
-    )
+    flags = event_flags(events, types).withColumn("members", F.lit(1))
+    counts = [c for t in types for c in COUNTS_OF_TYPE[t]]
+    return window_totals(flags, segments.select(*SEGMENT_KEY, "start_time", "end_time"), ["members", *counts])
 
 
-def type_counts(counts: DataFrame, members: str, columns: list[str]) -> DataFrame:
+def type_counts(events: DataFrame, segments: DataFrame, eventtype: str) -> DataFrame:
     """Segments with at least one member of one event type, with that type's counts."""
-    return counts.filter(F.col(members) > 0).select(*SEGMENT_KEY, *columns)
+    counts = window_event_counts(events, segments, [eventtype])
+    return counts.filter("members > 0").select(*SEGMENT_KEY, *COUNTS_OF_TYPE[eventtype])
 
 
 def snapshot(frames: DataFrame, segments: DataFrame, which: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -92,12 +92,10 @@ def segment_features(events: DataFrame, frames: DataFrame, segments: DataFrame,
     Missing counts and deltas (no member events, no frames, a null sum) are 0.
     ``segments`` should be a stored or cached table: it is read three times.
     """
-    counts = window_event_counts(events, segments, bucket_ms)
     deltas = snapshot_deltas(frames, segments, bucket_ms)
-    base = segments.select(*SEGMENT_KEY, ((F.col("start_time") + F.col("end_time")) / F.lit(2.0)).alias("timestamp"))
-    joined = base.join(deltas, SEGMENT_KEY, "left").join(counts.select(*SEGMENT_KEY, *EVENT_COUNTS), SEGMENT_KEY, "left")
+    joined = window_event_counts(events, segments).join(deltas, SEGMENT_KEY, "left")
     return joined.select(
-        *SEGMENT_KEY, "timestamp",
+        *SEGMENT_KEY, ((F.col("start_time") + F.col("end_time")) / F.lit(2.0)).alias("timestamp"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTERS + EVENT_COUNTS],
     )
 
@@ -130,25 +128,33 @@ def team_snapshot_deltas(frames: DataFrame, participants: DataFrame, segments: D
     )
 
 
-def fight_participation(events: DataFrame, assists: DataFrame, fights: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def fight_participation(events: DataFrame, assists: DataFrame, fights: DataFrame) -> DataFrame:
     """Kills, assist credits and distinct players involved in each fight window.
 
     Players are the non-zero killers and victims of the member kills and their
-    credited assistants.  Fights without member kills get zeros.
+    credited assistants.  Fights without member kills get zeros.  A player is
+    involved if their own running total rises inside the window, so a fight
+    costs one row per player of its match, not one per kill.  ``fights`` should
+    be a stored table: it is read several times.
     """
     kills = events_of_type(events, ["CHAMPION_KILL"], "matchid", "timestamp", "killerid", "victimid")
-    members = interval_join(kills, fights.select(*SEGMENT_KEY, "start_time", "end_time"), bucket_ms=bucket_ms)
     credits = assists.select("eventid", "assistingparticipantid").distinct()
-    member_credits = members.select(*SEGMENT_KEY, "eventid").join(credits, "eventid")
-    players = (
-        members.select(*SEGMENT_KEY, F.explode(F.array("killerid", "victimid")).alias("player"))
-        .unionByName(member_credits.select(*SEGMENT_KEY, F.col("assistingparticipantid").alias("player")))
-        .filter(F.col("player").isNotNull() & (F.col("player") != 0))
+
+    def involved(rows: DataFrame, player: str, kill: int, credit: int) -> DataFrame:
+        return rows.select("matchid", "timestamp", F.col(player).alias("player"), F.lit(kill).alias("champion_kills"), F.lit(credit).alias("assist_credits"))
+
+    roles = materialize(
+        involved(kills, "killerid", 1, 0)
+        .unionByName(involved(kills, "victimid", 0, 0))
+        .unionByName(involved(kills.join(credits, "eventid"), "assistingparticipantid", 0, 1)),
+        "fight_roles",
+    )
+    windows = fights.select(*SEGMENT_KEY, "start_time", "end_time")
+    counts = window_totals(roles, windows, ["champion_kills", "assist_credits"])
+    players = roles.filter("player != 0").withColumn("times", F.lit(1))
+    candidates = windows.join(players.select("matchid", "player").distinct(), "matchid")
+    present = window_totals(players, candidates, ["times"], keys=["matchid", "player"])
+    participants = present.groupBy(*SEGMENT_KEY).agg(F.count_if(F.col("times") > 0).alias("participants"))
+    return counts.join(participants, SEGMENT_KEY, "left").select(
+        *SEGMENT_KEY, "champion_kills", "assist_credits", F.coalesce("participants", F.lit(0)).cast("long").alias("participants")
     )
-    kill_n = members.groupBy(*SEGMENT_KEY).agg(F.count(F.lit(1)).alias("champion_kills"))
-    credit_n = member_credits.groupBy(*SEGMENT_KEY).agg(F.count(F.lit(1)).alias("assist_credits"))
-    player_n = players.groupBy(*SEGMENT_KEY).agg(F.count_distinct("player").alias("participants"))
-    out = fights.select(*SEGMENT_KEY)
-    for part in (kill_n, credit_n, player_n):
-        out = out.join(part, SEGMENT_KEY, "left")
-    return out.select(*SEGMENT_KEY, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("champion_kills", "assist_credits", "participants")])

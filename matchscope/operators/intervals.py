@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchscope.functions import objective_label, window_bounds
-from matchscope.operators.events import events_of_type
-from matchscope.operators.sequences import fight_segments
+from matchscope.operators.sequences import CHUNK, fight_segments, with_chunk
 from matchscope.schemas import SEGMENT_KEY
+from matchscope.session import materialize
 
 OBJECTIVE_TYPES = ["BUILDING_KILL", "CHAMPION_KILL", "ELITE_MONSTER_KILL"]
 DEFAULT_BUCKET_MS = 60_000
@@ -54,6 +54,40 @@ def interval_join(
     return joined.select(p[key], *[p[c] for c in points.columns if c != key], *[i[c] for c in intervals.columns if c != key])
 
 
+def window_totals(changes: DataFrame, windows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("matchid",)) -> DataFrame:
+    """``windows`` with ``columns`` summed over the rows of ``changes`` inside each (0 when there are none).
+
+    A sum over ``(start, end]`` is the running total at its end less the one at
+    its start, so no row of ``changes`` ever meets the windows that hold it:
+    the work grows with rows plus windows however densely they overlap.
+    Running totals are built per game-time chunk over one row per
+    millisecond and carried across chunks by one summary row each.  ``windows``
+    must not repeat rows.
+    """
+    keys, columns = list(keys), list(columns)
+    edge = F.explode(F.array(
+        F.struct(F.col("start_time").alias("timestamp"), F.lit(-1).alias("sign")),
+        F.struct(F.col("end_time").alias("timestamp"), F.lit(1).alias("sign")),
+    )).alias("_edge")
+    edges = windows.select("*", edge).select(*windows.columns, "_edge.*")
+    asked = edges.select(*keys, "timestamp", *[F.lit(0).alias(c) for c in columns], F.lit(True).alias("_asked"))
+    rows = changes.select(*keys, "timestamp", *columns, F.lit(False).alias("_asked")).unionByName(asked)
+    sums = [F.sum(c).alias(c) for c in columns]
+    steps = materialize(with_chunk(rows.groupBy(*keys, "timestamp").agg(*sums, F.max("_asked").alias("_asked"))), "running_steps")
+
+    so_far = Window.partitionBy(*keys, CHUNK).orderBy("timestamp")
+    within = steps.withColumns({c: F.sum(c).over(so_far) for c in columns}).filter("_asked")
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = steps.groupBy(*keys, CHUNK).agg(*sums)
+    before = chunks.select(*keys, CHUNK, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    totals = within.join(before, [*keys, CHUNK]).select(*keys, "timestamp", *[(F.col(c) + F.col(f"_before_{c}")).alias(c) for c in columns])
+    return (
+        edges.join(totals, [*keys, "timestamp"], "left")
+        .groupBy(*windows.columns)
+        .agg(*[F.coalesce(F.sum(F.col("sign") * F.col(c)), F.lit(0)).cast("long").alias(c) for c in columns])
+    )
+
+
 def objective_segments(events: DataFrame, before_ms: int = 90_000, after_ms: int = 90_000) -> DataFrame:
     """A window around the first event of each objective kind in each match.
 

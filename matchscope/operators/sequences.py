@@ -25,6 +25,7 @@ CHUNK = "_chunk"
 DEFAULT_CHUNK_MS = 60_000
 
 ORDER = ["timestamp", "eventid"]
+FIGHT_LABEL = "Z_TEAM_FIGHT_"
 
 
 def with_chunk(df: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, time_col: str = "timestamp") -> DataFrame:
@@ -140,7 +141,7 @@ def fight_segments(
     start, end = window_bounds(F.col("timestamp"), before_ms, after_ms)
     return anchors.select(
         "matchid",
-        F.concat(F.lit("Z_TEAM_FIGHT_"), F.col("fight_number").cast("string")).alias("segment"),
+        F.concat(F.lit(FIGHT_LABEL), F.col("fight_number").cast("string")).alias("segment"),
         F.col("eventid").alias("anchor_eventid"),
         start.alias("start_time"),
         end.alias("end_time"),

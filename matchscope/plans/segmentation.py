@@ -9,7 +9,7 @@ from matchscope.functions import rounded_minutes
 from matchscope.operators import features as feat
 from matchscope.operators import intervals, sequences
 from matchscope.schemas import SEGMENT_KEY
-from matchscope.session import run_dir
+from matchscope.session import materialize, run_dir
 from matchscope.sources import read_table, write_table
 
 
@@ -61,11 +61,8 @@ def fight_grid_sweep(spark: SparkSession, root: str) -> DataFrame:
 def objective_champion_kills(spark: SparkSession, root: str) -> DataFrame:
     """Champion kills within the window of each first objective (0 when none)."""
     events = _events(spark, root)
-    objectives = intervals.objective_segments(events)
-    counts = feat.window_event_counts(events, objectives).select(*SEGMENT_KEY, "champion_kills")
-    return objectives.join(counts, SEGMENT_KEY, "left").select(
-        *SEGMENT_KEY, "start_time", "end_time", F.coalesce("champion_kills", F.lit(0)).cast("long").alias("champion_kills")
-    )
+    objectives = materialize(intervals.objective_segments(events), "objective_segments")
+    return feat.window_event_counts(events, objectives, ["CHAMPION_KILL"]).select(*SEGMENT_KEY, "start_time", "end_time", "champion_kills")
 
 
 def closing_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -80,25 +77,20 @@ def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
     return feat.snapshot_deltas(_frames(spark, root), intervals.segment_windows(_events(spark, root)))
 
 
-def _counts(spark: SparkSession, root: str) -> DataFrame:
-    events = _events(spark, root)
-    return feat.window_event_counts(events, intervals.segment_windows(events))
-
-
 def building_kill_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_counts(spark, root), "members_building", ["building_kills", "inhibitor_kills", "nexus_kills"])
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "BUILDING_KILL")
 
 
 def champion_kill_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_counts(spark, root), "members_champion", ["champion_kills"])
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "CHAMPION_KILL")
 
 
 def monster_kill_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_counts(spark, root), "members_monster", ["baron_kills", "dragon_kills", "rift_kills"])
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "ELITE_MONSTER_KILL")
 
 
 def item_purchase_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_counts(spark, root), "members_item", ["items_purchased"])
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "ITEM_PURCHASED")
 
 
 def build_feature_table(spark: SparkSession, events: DataFrame, frames: DataFrame, path: str) -> DataFrame:
@@ -122,7 +114,7 @@ def team_snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def fight_participation(spark: SparkSession, root: str) -> DataFrame:
     events = _events(spark, root)
-    return feat.fight_participation(events, read_table(spark, root, "event_assists"), sequences.fight_segments(events))
+    return feat.fight_participation(events, read_table(spark, root, "event_assists"), materialize(sequences.fight_segments(events), "fight_segments"))
 
 
 def segment_label_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -157,18 +149,12 @@ def segment_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def match_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per match: objective and fight segment counts and champion-kill intensity."""
-    events, frames = _events(spark, root), _frames(spark, root)
-    table = build_feature_table(spark, events, frames, run_dir(spark, "match_segment_summary"))
-    objectives = intervals.objective_segments(events).groupBy("matchid").agg(F.count(F.lit(1)).alias("objective_segments"))
-    fights = sequences.fight_segments(events).groupBy("matchid").agg(F.count(F.lit(1)).alias("fight_segments"))
-    stats = table.groupBy("matchid").agg(
+    table = build_feature_table(spark, _events(spark, root), _frames(spark, root), run_dir(spark, "match_segment_summary"))
+    is_fight = F.startswith(F.col("segment"), F.lit(sequences.FIGHT_LABEL))
+    return table.groupBy("matchid").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.count_if(~is_fight).alias("objective_segments"),
+        F.count_if(is_fight).alias("fight_segments"),
         F.avg("champion_kills").alias("mean_champion_kills"),
         F.max("champion_kills").alias("max_champion_kills"),
     )
-    out = stats.join(objectives, "matchid", "left").join(fights, "matchid", "left")
-    o = F.coalesce(F.col("objective_segments"), F.lit(0)).cast("long")
-    f = F.coalesce(F.col("fight_segments"), F.lit(0)).cast("long")
-    return out.select(
-        "matchid", (o + f).alias("segments"), o.alias("objective_segments"), f.alias("fight_segments"),
-        "mean_champion_kills", "max_champion_kills",
-    )

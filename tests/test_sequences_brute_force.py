@@ -109,3 +109,19 @@ def test_interval_join_matches_brute_force(spark, bucket_ms):
     got = sorted((r["pid"], r["wid"]) for r in intervals.interval_join(p, w, bucket_ms=bucket_ms).collect())
     want = sorted((pid, wid) for pid, pm, t in points for wid, wm, s, e in spans if pm == wm and s < t <= e)
     assert got == want
+
+
+def test_window_totals_match_brute_force(spark):
+    rng = random.Random(11)
+    changes = [(rng.randint(1, 2), rng.randint(0, 400) * 1_000, rng.randint(0, 3)) for _ in range(400)] + [(1, None, 5), (None, 5_000, 5)]
+    windows = [(rng.randint(1, 3), i, start, start + rng.randint(1, 180) * 1_000) for i, start in enumerate(rng.choices(range(0, 400_000, 500), k=60))]
+    want = sorted((i, sum(n for m, t, n in changes if m == match and t is not None and start < t <= end)) for match, i, start, end in windows)
+    c = spark.createDataFrame(changes, "matchid long, timestamp long, n int")
+    w = spark.createDataFrame(windows, "matchid long, wid int, start_time long, end_time long")
+    assert sorted((r["wid"], r["n"]) for r in intervals.window_totals(c, w, ["n"]).collect()) == want
+
+
+def test_windows_without_any_rows_to_sum_get_zero(spark):
+    c = spark.createDataFrame([], "matchid long, timestamp long, n int")
+    w = spark.createDataFrame([(1, 0, 10)], "matchid long, start_time long, end_time long")
+    assert [tuple(r) for r in intervals.window_totals(c, w, ["n"]).collect()] == [(1, 0, 10, 0)]
