@@ -95,19 +95,41 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     return {row["stem"]: row["weight"] for row in best.collect()}
 
 
-def text_features(text: str | None, lexicon: dict[str, float], known: dict[str, float]) -> list[float]:
-    """The values of ``FEATURES`` for a text; ``known`` keeps the weights of words already looked up."""
+class WordTraits(dict):
+    """Numbers words as they are met and keeps in ``rows`` what each adds to a text's features."""
+
+    def __init__(self, lexicon: dict[str, float]) -> None:
+        super().__init__()
+        self.lexicon = lexicon
+        self.rows = np.zeros((1024, 7))
+
+    def __missing__(self, word: str) -> int:
+        number, low = len(self), word.lower()
+        if number == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        self.rows[number] = (
+            max((self.lexicon.get(s, 0.0) for s in stems(low)), default=0.0),
+            low in INSULTS,
+            low in SECOND_PERSON,
+            len(word),
+            len(_CAPITALS.findall(word)),
+            len(word) > 1 and word.isupper(),
+            len(_STRETCHED.findall(word)),
+        )
+        self[word] = number
+        return number
+
+
+def text_features(text: str | None, traits: WordTraits) -> list[float]:
+    """The values of ``FEATURES`` for a text."""
     text = text or ""
     words = _WORD.findall(text)
-    count, letters = max(len(words), 1), max(sum(map(len, words)), 1)
-    lowered = [w.lower() for w in words]
-    for word in set(lowered).difference(known):
-        known[word] = max((lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
-    weights = np.fromiter(map(known.__getitem__, lowered), float, len(lowered))
-    learned = np.flatnonzero(weights)
-    insults = [i for i, w in enumerate(lowered) if w in INSULTS]
-    you = np.array([i for i, w in enumerate(lowered) if w in SECOND_PERSON])
-    bad = np.union1d(learned, insults).astype(int)
+    numbers = np.fromiter(map(traits.__getitem__, words), np.int64, len(words))
+    rows = traits.rows[numbers]
+    weights, insult, second = rows[:, 0], rows[:, 1], rows[:, 2]
+    _, insults, yous, letters, capitals, shouts, stretched = rows.sum(axis=0).tolist()
+    count, letters = max(len(words), 1), max(letters, 1)
+    learned, you, bad = np.flatnonzero(weights), np.flatnonzero(second), np.flatnonzero((weights != 0) | (insult != 0))
     near = 0
     if len(you) and len(bad):
         at = np.searchsorted(you, bad)
@@ -115,16 +137,16 @@ def text_features(text: str | None, lexicon: dict[str, float], known: dict[str,
         near = int((gap <= NEAR_WORDS).sum())
     return [
         float(weights.sum()) / count,
-        math.log1p(len({lowered[i] for i in learned})),
+        math.log1p(len({words[i].lower() for i in learned})),
         float(weights.max(initial=0.0)),
-        len(insults) / count,
+        insults / count,
         near / count,
-        len(you) / count,
-        len(_CAPITALS.findall(text)) / letters,
-        sum(len(w) > 1 and w.isupper() for w in words) / count,
+        yous / count,
+        capitals / letters,
+        shouts / count,
         len(_PUNCTUATION.findall(text)) / max(len(text), 1),
         len(_OBFUSCATED.findall(text)) / count,
-        len(_STRETCHED.findall(text)) / count,
+        stretched / count,
         math.log1p(len(words)),
     ]
 
@@ -132,12 +154,12 @@ def text_features(text: str | None, lexicon: dict[str, float], known: dict[str,
 def add_features(df: DataFrame, lexicon: dict[str, float], keep: list[str] | None = None) -> DataFrame:
     """Add ``features``, the values of ``FEATURES`` for each whole text (null: empty)."""
 
-    known: dict[str, float] = {}  # each task fills its own copy
+    traits = WordTraits(lexicon)  # each task fills its own copy
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        return [pa.array([text_features(t.as_py(), lexicon, known) for t in texts], pa.list_(pa.float64()))]
+        if len(traits) > KNOWN_WORDS:
+            traits.clear()
+        return [pa.array([text_features(t.as_py(), traits) for t in texts], pa.list_(pa.float64()))]
 
     return add_columns(df, "text", "features array<double>", compute, keep)
 
