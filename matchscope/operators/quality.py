@@ -12,17 +12,15 @@ from matchscope.operators.events import distinct_events
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Event ids delivered more than once, how often, and whether all copies agree.
 
-    Agreement compares the smallest and largest full row of an id (struct
-    ordering treats nulls as equal values), which needs no per-id list and is
-    partially aggregated before the shuffle.
+    Repeated ids are found from the id column alone; only their rows are then
+    compared in full.  Copies agree if the smallest and largest row of an id
+    are equal (struct ordering treats nulls as equal values).
     """
+    repeated = events.groupBy("eventid").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    again = events.join(repeated.withColumnRenamed("eventid", "_id"), F.col("eventid").eqNullSafe(F.col("_id")))
     row = F.struct(*[F.col(c) for c in events.columns])
-    per_id = events.groupBy("eventid").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("matchid").alias("matchid"),
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"),
-    )
-    return per_id.filter(F.col("copies") > 1).select(
-        "eventid", "matchid", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+    return again.groupBy("eventid", "copies").agg(F.min("matchid").alias("matchid"), F.min(row).eqNullSafe(F.max(row)).alias("identical")).select(
+        "eventid", "matchid", "copies", "identical"
     )
 
 
