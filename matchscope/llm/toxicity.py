@@ -181,7 +181,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, float], GBTC
         return sum(n for (_, toxic), n in seen.items() if toxic) / max(sum(seen.values()), 1)
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(examples.where("fold = 3"))
     rated = trees.transform(examples.where("fold = 4")).select(vector_to_array("probability")[1].alias("rated"), F.col("toxic").cast("double").alias("toxic"))
-    return lexicon, trees, IsotonicRegression(featuresCol="rated", labelCol="toxic").fit(rated)
+    # Equal ratings would all reach one task; their weighted mean gives the same fit.
+    rated = rated.groupBy("rated").agg(F.avg("toxic").alias("toxic"), F.count(F.lit(1)).cast("double").alias("copies"))
+    return lexicon, trees, IsotonicRegression(featuresCol="rated", labelCol="toxic", weightCol="copies").fit(rated)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
