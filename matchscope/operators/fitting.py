@@ -261,15 +261,17 @@ def fit_models(
                     m.supports[j] = np.unique(np.vstack([m.supports[j], *rows]), axis=0)
         _update_archetypes([(models[key], ata, atx, sse) for key, (ata, atx, sse) in moving.items()])
     for m in models.values():
-        m.archetypes = _ordered(m.archetypes)
+        order = _order(m.archetypes)
+        m.archetypes = m.archetypes[order]
+        m.history = [(it, sse, A[order]) for it, sse, A in m.history]
         if not m.converged:
             log.warning("k=%d, restart %d still improved after %d iterations", m.k, m.restart, max_iter)
     return models
 
 
-def _ordered(A: np.ndarray) -> np.ndarray:
-    """Number archetypes by their coordinates so the numbering is stable."""
-    return A[np.lexsort(A.T[::-1])]
+def _order(A: np.ndarray) -> np.ndarray:
+    """The order of archetypes by their coordinates, so that their numbering is stable."""
+    return np.lexsort(A.T[::-1])
 
 
 def starting_rows(z: DataFrame, ks: Sequence[int], restarts: Sequence[int], seed: int = 1986,

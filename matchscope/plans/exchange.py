@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchscope.operators import matches
-from matchscope.plans.modelling import feature_table
+from matchscope.plans.segmentation import stored_features
 from matchscope.schemas import SEGMENT_FEATURES
 from matchscope.session import run_dir
 from matchscope.sources import read_csv, read_table, write_csv
@@ -28,16 +28,16 @@ def load_features_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("timestamp", F.col("timestamp") / F.lit(60000.0))
 
 
-def feature_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return export_features(spark, feature_table(spark, root), f"{run_dir(spark, 'feature_csv')}/features_csv")
+def feature_csv_export(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return export_features(spark, stored_features(spark, root, tables), f"{run_dir(spark, 'feature_csv')}/features_csv")
 
 
-def feature_csv_load(spark: SparkSession, root: str) -> DataFrame:
+def feature_csv_load(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     path = f"{run_dir(spark, 'feature_csv')}/features_csv"
-    export_features(spark, feature_table(spark, root), path)
+    export_features(spark, stored_features(spark, root, tables), path)
     return load_features_csv(spark, path)
 
 
-def valid_match_segment_features(spark: SparkSession, root: str) -> DataFrame:
+def valid_match_segment_features(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     valid = matches.valid_matches(read_table(spark, root, "matches"))
-    return feature_table(spark, root).join(valid.select("matchid"), "matchid", "left_semi")
+    return stored_features(spark, root, tables).join(valid.select("matchid"), "matchid", "left_semi")

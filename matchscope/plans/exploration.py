@@ -23,9 +23,10 @@ def event_profile(spark: SparkSession, root: str) -> DataFrame:
     return explore.event_profile(_t(spark, root, "game_events"))
 
 
-def match_timeline(spark: SparkSession, root: str) -> DataFrame:
+def match_timeline(spark: SparkSession, root: str, matchid: int | None = None) -> DataFrame:
+    """Timeline of the given match, or of the largest one."""
     events = _t(spark, root, "game_events")
-    return explore.match_timeline(events, largest_match(events))
+    return explore.match_timeline(events, largest_match(events) if matchid is None else matchid)
 
 
 def participant_timeline(spark: SparkSession, root: str) -> DataFrame:

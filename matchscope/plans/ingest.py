@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchscope.operators import ingest, matches
 from matchscope.schemas import MATCHES
 from matchscope.session import run_dir
-from matchscope.sources import read_table, write_table
+from matchscope.sources import read_delivery, write_table
 from matchscope.sources.store import read_matches, read_store, upsert_matches
 
 
@@ -29,17 +29,17 @@ def ingest_events(spark: SparkSession, raw: DataFrame, out: str) -> dict:
 
 def event_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "event_ingest")
-    ingest_events(spark, read_table(spark, root, "game_events"), out)
+    ingest_events(spark, read_delivery(spark, root, "game_events"), out)
     return spark.read.parquet(f"{out}/events")
 
 
 def frame_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "frame_ingest")
-    write_table(ingest.clean_frames(read_table(spark, root, "participant_frames")), f"{out}/frames")
+    write_table(ingest.clean_frames(read_delivery(spark, root, "participant_frames")), f"{out}/frames")
     return spark.read.parquet(f"{out}/frames")
 
 
-def merge_match_versions(spark: SparkSession, table: str, batch: DataFrame, staging_root: str) -> None:
+def merge_match_versions(spark: SparkSession, table: str, batch: DataFrame) -> None:
     """Merge one batch of delivered match versions into the stored version state.
 
     Only the batch's matches are rewritten; replaying a batch changes nothing.
@@ -48,7 +48,7 @@ def merge_match_versions(spark: SparkSession, table: str, batch: DataFrame, stag
     affected = batch.select("matchid").distinct()
     current = read_matches(spark, table, MATCHES, affected)
     merged = matches.version_state(current.unionByName(batch))
-    upsert_matches(spark, table, merged, affected, staging_root)
+    upsert_matches(spark, table, merged, affected)
 
 
 def published_matches(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +58,7 @@ def published_matches(spark: SparkSession, table: str) -> tuple[DataFrame, DataF
 
 def match_versions_upsert(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "match_versions")
-    merge_match_versions(spark, f"{out}/state", read_table(spark, root, "matches"), out)
+    merge_match_versions(spark, f"{out}/state", read_delivery(spark, root, "matches"))
     latest, conflicts = published_matches(spark, f"{out}/state")
     write_table(conflicts, f"{out}/conflicts")
     write_table(latest, f"{out}/matches")

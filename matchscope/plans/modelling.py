@@ -1,8 +1,9 @@
 """Model jobs: moments, z-scores, archetype fits and their diagnostics.
 
-The feature table is built and stored once per job, then standardized and
-stored again; model passes read the stored standardized table (cached), so a
-lost executor only re-reads files.  Jobs that score against *given*
+Jobs read the segments, features and standardized matrix that earlier jobs left
+in ``tables``, a lasting folder, and store those that are missing; without it
+each call builds its own.  ``standardize_features`` replaces the stored matrix.
+A lost executor only re-reads files.  Jobs that score against *given*
 archetypes use three extreme segments of the data as the archetype matrix
 (:func:`reference_archetypes`), so they always run on real rows.
 """
@@ -15,32 +16,28 @@ from pyspark.sql import functions as F
 
 from matchscope.operators import archetypes as arch
 from matchscope.operators import fitting
-from matchscope.plans.segmentation import build_feature_table
+from matchscope.plans.segmentation import stored_features
 from matchscope.schemas import FEATURES, SEGMENT_KEY
 from matchscope.session import run_dir
-from matchscope.sources import read_table, write_table
+from matchscope.sources import write_table
+from matchscope.sources.store import kept_table
 
 CHOSEN_K = 5
 
 
-def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return build_feature_table(
-        spark, read_table(spark, root, "game_events"), read_table(spark, root, "participant_frames"),
-        run_dir(spark, "features"),
-    )
+def stored_matrix(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
+    """The stored standardized model matrix, built from the stored features."""
+    tables = tables or run_dir(spark, "tables")
 
+    def build() -> DataFrame:
+        matrix = arch.model_matrix(stored_features(spark, root, tables))
+        return arch.standardize(matrix, arch.collect_moments(arch.feature_moments(matrix)))
 
-def standardized_table(spark: SparkSession, features: DataFrame) -> tuple[DataFrame, dict]:
-    """Store the standardized model matrix and return it (cached) with its moments."""
-    matrix = arch.model_matrix(features)
-    moments = arch.collect_moments(arch.feature_moments(matrix))
-    path = run_dir(spark, "standardized")
-    write_table(arch.standardize(matrix, moments), path)
-    return fitting.spread_rows(spark.read.parquet(path)).persist(), moments
+    return kept_table(spark, f"{tables}/standardized", build, refresh)
 
 
-def _z(spark: SparkSession, root: str) -> DataFrame:
-    return standardized_table(spark, feature_table(spark, root))[0]
+def _z(spark: SparkSession, root: str, tables: str | None) -> DataFrame:
+    return fitting.spread_rows(stored_matrix(spark, root, tables))
 
 
 def reference_archetypes(z: DataFrame) -> np.ndarray:
@@ -59,64 +56,64 @@ def reference_archetypes(z: DataFrame) -> np.ndarray:
     return np.array([got["a1"], got["a2"], got["a3"]], dtype=float)
 
 
-def feature_moments(spark: SparkSession, root: str) -> DataFrame:
-    return arch.feature_moments(arch.model_matrix(feature_table(spark, root)))
+def feature_moments(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return arch.feature_moments(arch.model_matrix(stored_features(spark, root, tables)))
 
 
-def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    return _z(spark, root)
+def standardize_features(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return stored_matrix(spark, root, tables, refresh=True)
 
 
-def seed_rows(spark: SparkSession, root: str) -> DataFrame:
-    return arch.seed_rows(_z(spark, root), CHOSEN_K, 1)
+def seed_rows(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return arch.seed_rows(_z(spark, root, tables), CHOSEN_K, 1)
 
 
-def _scored(spark: SparkSession, root: str):
-    z = _z(spark, root)
+def _scored(spark: SparkSession, root: str, tables: str | None = None):
+    z = _z(spark, root, tables)
     A = reference_archetypes(z)
     return arch.score_rows(z, A), z, A
 
 
-def archetype_weights(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root)[0].select(*SEGMENT_KEY, "weights")
+def archetype_weights(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _scored(spark, root, tables)[0].select(*SEGMENT_KEY, "weights")
 
 
-def reconstruct_segments(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root)[0].select(*SEGMENT_KEY, "reconstruction", "sse")
+def reconstruct_segments(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return _scored(spark, root, tables)[0].select(*SEGMENT_KEY, "reconstruction", "sse")
 
 
-def reconstruction_error_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return arch.reconstruction_error_ranking(_scored(spark, root)[0], 100)
+def reconstruction_error_ranking(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return arch.reconstruction_error_ranking(_scored(spark, root, tables)[0], 100)
 
 
-def archetype_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    z = _z(spark, root)
+def archetype_percentiles(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    z = _z(spark, root, tables)
     return arch.archetype_percentiles(z, reference_archetypes(z))
 
 
-def parallel_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    z = _z(spark, root)
+def parallel_coordinates(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    z = _z(spark, root, tables)
     return arch.parallel_coordinates(z, reference_archetypes(z))
 
 
-def ternary_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    scored, _, A = _scored(spark, root)
+def ternary_coordinates(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    scored, _, A = _scored(spark, root, tables)
     return arch.ternary_coordinates(scored, len(A))
 
 
-def approx_anomaly_threshold(spark: SparkSession, root: str) -> DataFrame:
-    scored, _, _ = _scored(spark, root)
+def approx_anomaly_threshold(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    scored, _, _ = _scored(spark, root, tables)
     path = run_dir(spark, "scored")
     write_table(scored.select(*SEGMENT_KEY, "sse"), path)
     return arch.anomaly_threshold(spark.read.parquet(path), 0.99)
 
 
-def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return arch.feature_quantiles(feature_table(spark, root))
+def approx_feature_quantiles(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return arch.feature_quantiles(stored_features(spark, root, tables))
 
 
-def convex_hull(spark: SparkSession, root: str) -> DataFrame:
-    return arch.convex_hull(feature_table(spark, root), "totalgold", "champion_kills")
+def convex_hull(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return arch.convex_hull(stored_features(spark, root, tables), "totalgold", "champion_kills")
 
 
 # --- fitted models -------------------------------------------------------
@@ -135,21 +132,25 @@ def _model_rows(spark: SparkSession, models) -> DataFrame:
     )
 
 
-def _sweep(spark: SparkSession, root: str):
-    z = _z(spark, root)
-    return fitting.archetype_sweep(z, SWEEP_KS, SWEEP_RESTARTS), z
+def _fit(z: DataFrame, ks, restarts) -> dict:
+    """Fit all models with the matrix cached for as long as that takes."""
+    z.persist()
+    try:
+        return fitting.archetype_sweep(z, ks, restarts)
+    finally:
+        z.unpersist()
 
 
-def fit_archetypes(spark: SparkSession, root: str) -> DataFrame:
+def fit_archetypes(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """One fit of k = 5 archetypes from the first seeded restart."""
-    z = _z(spark, root)
-    models = fitting.fit_models(z, fitting.starting_rows(z, [CHOSEN_K], [1]))
+    z = _z(spark, root, tables)
+    models = _fit(z, [CHOSEN_K], [1])
     return _model_rows(spark, models.values())
 
 
-def fit_history(spark: SparkSession, root: str) -> DataFrame:
-    z = _z(spark, root)
-    model = next(iter(fitting.fit_models(z, fitting.starting_rows(z, [CHOSEN_K], [1])).values()))
+def fit_history(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    z = _z(spark, root, tables)
+    model = _fit(z, [CHOSEN_K], [1])[(CHOSEN_K, 1)]
     rows = [
         (it, j + 1, f, float(A[j, i]), float(sse))
         for it, sse, A in model.history for j in range(A.shape[0]) for i, f in enumerate(FEATURES)
@@ -157,49 +158,49 @@ def fit_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "iteration int, archetype int, feature string, value double, sse double")
 
 
-def archetype_sweep(spark: SparkSession, root: str) -> DataFrame:
-    models, _ = _sweep(spark, root)
+def archetype_sweep(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    models = _fit(_z(spark, root, tables), SWEEP_KS, SWEEP_RESTARTS)
     return _model_rows(spark, models.values())
 
 
-def scree_table(spark: SparkSession, root: str) -> DataFrame:
-    models, _ = _sweep(spark, root)
+def scree_table(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    models = _fit(_z(spark, root, tables), SWEEP_KS, SWEEP_RESTARTS)
     rows = [(m.k, m.restart, float(m.sse), int(m.iterations)) for m in models.values()]
     return spark.createDataFrame(rows, "k int, restart int, sse double, iterations int")
 
 
-def best_model(spark: SparkSession, root: str) -> DataFrame:
-    m, _ = _chosen(spark, root)
+def best_model(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    m, _ = _chosen(spark, root, tables)
     return spark.createDataFrame([(m.k, m.restart, float(m.sse))], "k int, restart int, sse double")
 
 
-def _chosen(spark: SparkSession, root: str):
+def _chosen(spark: SparkSession, root: str, tables: str | None = None):
     """The best restart for the chosen k; fits are independent, so no other k is fitted."""
-    z = _z(spark, root)
-    return fitting.best_of(fitting.archetype_sweep(z, [CHOSEN_K], SWEEP_RESTARTS), CHOSEN_K), z
+    z = _z(spark, root, tables)
+    return fitting.best_of(_fit(z, [CHOSEN_K], SWEEP_RESTARTS), CHOSEN_K), z
 
 
-def archetype_profiles(spark: SparkSession, root: str) -> DataFrame:
-    m, _ = _chosen(spark, root)
+def archetype_profiles(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    m, _ = _chosen(spark, root, tables)
     return _model_rows(spark, [m]).select("feature", "archetype", "value")
 
 
-def archetype_report(spark: SparkSession, root: str) -> DataFrame:
-    m, z = _chosen(spark, root)
+def archetype_report(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    m, z = _chosen(spark, root, tables)
     return arch.archetype_percentiles(z, m.archetypes)
 
 
-def archetype_assignment(spark: SparkSession, root: str) -> DataFrame:
-    m, z = _chosen(spark, root)
+def archetype_assignment(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    m, z = _chosen(spark, root, tables)
     return arch.dominant_archetype(arch.score_rows(z, m.archetypes))
 
 
-def anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Every segment's reconstruction error under the chosen model, worst first.
 
     ``anomaly`` marks errors above the approximate 99th percentile.
     """
-    m, z = _chosen(spark, root)
+    m, z = _chosen(spark, root, tables)
     path = run_dir(spark, "anomaly_scores")
     write_table(arch.score_rows(z, m.archetypes).select(*SEGMENT_KEY, "sse"), path)
     scored = spark.read.parquet(path)

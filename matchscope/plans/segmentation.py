@@ -1,4 +1,10 @@
-"""Segmentation and window-feature jobs."""
+"""Segmentation and window-feature jobs.
+
+Jobs that take ``tables``, a lasting folder, use the segments and features that
+earlier jobs left there and store those that are missing.  ``segment_windows``
+and ``segment_features`` always compute theirs anew and replace them.  Without
+it, each call works in a fresh folder.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +16,8 @@ from matchscope.operators import features as feat
 from matchscope.operators import intervals, sequences
 from matchscope.schemas import SEGMENT_KEY
 from matchscope.session import materialize, run_dir
-from matchscope.sources import read_table, write_table
+from matchscope.sources import read_table
+from matchscope.sources.store import kept_table
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -21,11 +28,20 @@ def _frames(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "participant_frames")
 
 
-def stored_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Compute the segment windows once, store them and return the stored table."""
-    path = run_dir(spark, "segment_windows")
-    write_table(intervals.segment_windows(_events(spark, root)), path)
-    return spark.read.parquet(path)
+def stored_segments(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
+    """The stored segment windows."""
+    path = f"{tables or run_dir(spark, 'tables')}/segments"
+    return kept_table(spark, path, lambda: intervals.segment_windows(_events(spark, root)), refresh)
+
+
+def stored_features(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
+    """The stored feature table, built from the stored segments."""
+    tables = tables or run_dir(spark, "tables")
+
+    def build() -> DataFrame:
+        return feat.segment_features(_events(spark, root), _frames(spark, root), stored_segments(spark, root, tables))
+
+    return kept_table(spark, f"{tables}/features", build, refresh)
 
 
 def objective_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +56,8 @@ def fight_segments_all(spark: SparkSession, root: str) -> DataFrame:
     return sequences.fight_segments(_events(spark, root), keep_first=True)
 
 
-def segment_windows(spark: SparkSession, root: str) -> DataFrame:
-    return stored_segments(spark, root)
+def segment_windows(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return stored_segments(spark, root, tables, refresh=True)
 
 
 def event_steps(spark: SparkSession, root: str) -> DataFrame:
@@ -77,34 +93,25 @@ def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
     return feat.snapshot_deltas(_frames(spark, root), intervals.segment_windows(_events(spark, root)))
 
 
-def building_kill_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "BUILDING_KILL")
-
-
-def champion_kill_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "CHAMPION_KILL")
+def building_kill_counts(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root, tables), "BUILDING_KILL")
 
 
-def monster_kill_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "ELITE_MONSTER_KILL")
+def champion_kill_counts(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root, tables), "CHAMPION_KILL")
 
 
-def item_purchase_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_counts(_events(spark, root), stored_segments(spark, root), "ITEM_PURCHASED")
+def monster_kill_counts(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root, tables), "ELITE_MONSTER_KILL")
 
 
-def build_feature_table(spark: SparkSession, events: DataFrame, frames: DataFrame, path: str) -> DataFrame:
-    """Segment once, store the segments, build and store the feature table at ``path``."""
-    seg_path = f"{path}/segments"
-    write_table(intervals.segment_windows(events), seg_path)
-    segments = spark.read.parquet(seg_path)
-    write_table(feat.segment_features(events, frames, segments), f"{path}/features")
-    return spark.read.parquet(f"{path}/features")
+def item_purchase_counts(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    return feat.type_counts(_events(spark, root), stored_segments(spark, root, tables), "ITEM_PURCHASED")
 
 
-def segment_features(spark: SparkSession, root: str) -> DataFrame:
+def segment_features(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Flagship: the stored feature table, one row per segment of every match."""
-    return build_feature_table(spark, _events(spark, root), _frames(spark, root), run_dir(spark, "segment_features"))
+    return stored_features(spark, root, tables, refresh=True)
 
 
 def team_snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -140,16 +147,16 @@ def segment_timeline_of(segments: DataFrame, matchid: int, n: int = 1000) -> Dat
     )
 
 
-def segment_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Timeline of the largest match, the one a skewed plan would struggle with."""
+def segment_timeline(spark: SparkSession, root: str, matchid: int | None = None) -> DataFrame:
+    """Timeline of the given match, or of the largest one."""
     events = _events(spark, root)
-    matchid = largest_match(events)
+    matchid = largest_match(events) if matchid is None else matchid
     return segment_timeline_of(intervals.segment_windows(events.filter(F.col("matchid") == F.lit(matchid))), matchid)
 
 
-def match_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+def match_segment_summary(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Per match: objective and fight segment counts and champion-kill intensity."""
-    table = build_feature_table(spark, _events(spark, root), _frames(spark, root), run_dir(spark, "match_segment_summary"))
+    table = stored_features(spark, root, tables)
     is_fight = F.startswith(F.col("segment"), F.lit(sequences.FIGHT_LABEL))
     return table.groupBy("matchid").agg(
         F.count(F.lit(1)).alias("segments"),

@@ -1,8 +1,9 @@
 """Streaming and incremental jobs over the delivered files.
 
-Each job streams the table's file(s) under ``root`` in arrival order, with a
-checkpoint in a fresh folder below ``spark.checkpoint.dir``, processes all
-available input and returns the stored result.
+Each job streams the table's file(s) under ``root`` in arrival order, processes
+all available input and returns the stored result.  ``state`` is a lasting
+folder for its tables and checkpoint: the next call with it takes up only new
+files.  Without it each call starts afresh.
 """
 
 from __future__ import annotations
@@ -14,38 +15,39 @@ from matchscope.plans.ingest import published_matches
 from matchscope.schemas import GAME_EVENTS, MATCHES, PARTICIPANT_FRAMES
 from matchscope.session import run_dir
 from matchscope.sources import read_table
+from matchscope.sources.store import replace_table
 from matchscope.streaming import jobs
 
 
-def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return jobs.file_stream(spark, f"{root.rstrip('/')}/{name}*.parquet", schema, max_files=1)
+def _stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = 1) -> DataFrame:
+    return jobs.file_stream(spark, f"{root.rstrip('/')}/{name}*.parquet", schema, max_files)
 
 
-def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stream_event_dedup")
+def stream_event_dedup(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    out = state or run_dir(spark, "stream_event_dedup")
     jobs.dedup_events(spark, _stream(spark, root, "game_events", GAME_EVENTS), f"{out}/events", f"{out}/checkpoint")
     return spark.read.schema(GAME_EVENTS).parquet(f"{out}/events")
 
 
-def stream_match_upsert(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stream_match_upsert")
-    jobs.upsert_match_stream(spark, _stream(spark, root, "matches", MATCHES), f"{out}/state", f"{out}/checkpoint", out)
+def stream_match_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    out = state or run_dir(spark, "stream_match_upsert")
+    jobs.upsert_match_stream(spark, _stream(spark, root, "matches", MATCHES), f"{out}/state", f"{out}/checkpoint")
     latest, conflicts = published_matches(spark, f"{out}/state")
-    conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
+    replace_table(conflicts, f"{out}/conflicts")
     return latest
 
 
-def stream_live_kill_counts(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stream_live_kill_counts")
+def stream_live_kill_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    out = state or run_dir(spark, "stream_live_kill_counts")
     jobs.live_kills(spark, _stream(spark, root, "game_events", GAME_EVENTS), f"{out}/kills", f"{out}/checkpoint")
     kills = spark.read.schema("eventid long, matchid long, timestamp long, ingest_time timestamp").parquet(f"{out}/kills")
     return jobs.kill_count_table(kills, matches.latest_matches(read_table(spark, root, "matches")))
 
 
-def stream_fight_segments(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stream_fight_segments")
+def stream_fight_segments(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    out = state or run_dir(spark, "stream_fight_segments")
     jobs.fight_segment_stream(spark, _stream(spark, root, "game_events", GAME_EVENTS),
-                              f"{out}/kills", f"{out}/fights", f"{out}/checkpoint", out)
+                              f"{out}/kills", f"{out}/fights", f"{out}/checkpoint")
     return jobs.stored_fights(spark, f"{out}/fights")
 
 
@@ -53,22 +55,18 @@ def _feature_tables(out: str) -> dict:
     return {"events": f"{out}/events", "frames": f"{out}/frames", "features": f"{out}/features"}
 
 
-def stream_segment_features(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stream_segment_features")
+def stream_segment_features(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    out = state or run_dir(spark, "stream_segment_features")
     tables = _feature_tables(out)
     jobs.feature_streams(spark, _stream(spark, root, "game_events", GAME_EVENTS),
-                         _stream(spark, root, "participant_frames", PARTICIPANT_FRAMES), tables, f"{out}/checkpoint", out)
+                         _stream(spark, root, "participant_frames", PARTICIPANT_FRAMES), tables, f"{out}/checkpoint")
     return jobs.stored_features(spark, tables["features"])
 
 
-def segment_features_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental run over all files: events and frames are applied match by match.
-
-    Callers that pass lasting table and checkpoint folders to
-    :func:`matchscope.streaming.jobs.feature_streams` resume where they stopped.
-    """
-    out = run_dir(spark, "segment_features_incremental")
+def segment_features_incremental(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Bring the feature table up to date with all new files in one batch each of frames and events."""
+    out = state or run_dir(spark, "segment_features_incremental")
     tables = _feature_tables(out)
-    jobs.feature_streams(spark, _stream(spark, root, "game_events", GAME_EVENTS),
-                         _stream(spark, root, "participant_frames", PARTICIPANT_FRAMES), tables, f"{out}/checkpoint", out)
+    jobs.feature_streams(spark, _stream(spark, root, "game_events", GAME_EVENTS, None),
+                         _stream(spark, root, "participant_frames", PARTICIPANT_FRAMES, None), tables, f"{out}/checkpoint")
     return jobs.stored_features(spark, tables["features"])

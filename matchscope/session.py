@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,5 +54,32 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    made = _intermediates.get()
+    if made is not None:
+        made.append(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """``path`` and the file system that holds it, whichever store that is."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+# Folders that materialize() made inside the current temporary_tables() block.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediates made inside the block at its end; write what builds on them before."""
+    made: list[str] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for path in made:
+            folder, files = hadoop_path(spark, path)
+            files.delete(folder, True)

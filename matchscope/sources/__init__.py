@@ -3,6 +3,7 @@
 from matchscope.sources.tables import (
     SchemaDriftError,
     read_csv,
+    read_delivery,
     read_table,
     write_csv,
     write_table,

@@ -1,91 +1,112 @@
-"""Match-partitioned Parquet tables that can be upserted one match at a time.
-
-Rows are stored under a ``bucket`` partition derived from ``matchid``.  An
-upsert recomputes the full contents of only the buckets its matches fall in,
-stages them in a folder of its own, and then replaces exactly those bucket
-partitions (dynamic partition overwrite).  Rows of other matches are never
-read or rewritten, replaying the same update gives the same table, and a
-failed write leaves the previous partitions in place.
+"""Tables that keep their place: replaced as a whole, or updated match by match.
+
+A table is a folder of numbered parts.  A part counts once its marker in
+``_committed`` exists, which is written last, so a stopped write changes
+nothing and no reader sees half a part.  A whole part replaces all parts before
+it; an update replaces the matches it names and holds only their rows, so it
+costs what those matches cost.  Parts that no longer count stay for readers
+still at work, and can be deleted by hand.  A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+from matchscope.session import hadoop_path, temporary_tables
+
+COMMITTED = "_committed"
+WHOLE, UPDATE = "whole", "update"
+# Columns of updates: the part's number, and whether a row only names a match that the part replaces.
+PART, NAMED = "_part", "_named"
+PART_FIELDS = [T.StructField(PART, T.LongType()), T.StructField(NAMED, T.BooleanType())]
+# Updates are folded into a new whole part once there are more than these and they outweigh the last one.
+FEW_UPDATES = 8
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    folder, files = hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+
+
+def _live_parts(spark: SparkSession, path: str) -> list[str]:
+    """The newest whole part and the updates since."""
+    names = _names(spark, f"{path}/{COMMITTED}")
+    return names[max((i for i, n in enumerate(names) if n.endswith(WHOLE)), default=0):]
+
 
+def _next_number(spark: SparkSession, path: str) -> int:
+    return 1 + max((int(n.split("-")[0]) for n in _names(spark, path) if n != COMMITTED), default=0)
 
-def bucket_of(matchid: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(matchid), F.lit(buckets)).cast("int")
 
+def _write_part(df: DataFrame, path: str, number: int, kind: str) -> None:
+    name = f"{number:09d}-{kind}"
+    df.write.parquet(f"{path}/{name}")
+    marker, files = hadoop_path(df.sparkSession, f"{path}/{COMMITTED}/{name}")
+    files.create(marker, False).close()
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the whole table at ``path`` in place of any earlier one; return the stored table."""
+    spark = df.sparkSession
+    _write_part(df, path, _next_number(spark, path), WHOLE)
+    return spark.read.parquet(f"{path}/{_live_parts(spark, path)[0]}")
+
+
+def kept_table(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+    """The table that an earlier job left at ``path``; built first if there is none, or anew with ``refresh``."""
+    parts = [] if refresh else _live_parts(spark, path)
+    if parts:
+        return spark.read.parquet(f"{path}/{parts[0]}")
+    with temporary_tables(spark):
+        return replace_table(build(), path)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored rows (without the bucket column), or an empty table before the first write."""
-    if not path_exists(spark, path):
+    """The rows of a table updated match by match; empty before the first update."""
+    parts = _live_parts(spark, path)
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(F.col("matchid").isNotNull()).select(*schema.fieldNames())
+    stored = spark.read.schema(T.StructType(schema.fields + PART_FIELDS)).parquet(*[f"{path}/{p}" for p in parts])
+    latest = stored.where(NAMED).groupBy("matchid").agg(F.max(PART).alias("_latest"))
+    rows = stored.where(F.col(NAMED).isNull()).join(latest, "matchid", "left")
+    return rows.where(F.coalesce(PART, F.lit(0)) == F.coalesce("_latest", F.lit(0))).select(*schema.fieldNames())
 
 
-def read_matches(spark: SparkSession, path: str, schema: T.StructType, matchids: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Stored rows of the given matches only; bucket pruning skips other partitions."""
-    if not path_exists(spark, path):
+def read_matches(spark: SparkSession, path: str, schema: T.StructType, matchids: DataFrame) -> DataFrame:
+    """Stored rows of the given matches only; parts are sorted by match, so the range of ids skips most others."""
+    low, high = matchids.agg(F.min("matchid"), F.max("matchid")).first()
+    if low is None:
         return spark.createDataFrame([], schema)
-    wanted = [r[0] for r in matchids.select(bucket_of(F.col("matchid"), buckets)).distinct().collect()]
-    stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(wanted) & F.col("matchid").isNotNull())
-    return stored.join(matchids.select("matchid").distinct(), "matchid", "left_semi").select(*schema.fieldNames())
-
-
-def upsert_matches(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    matchids: DataFrame,
-    staging_root: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
+    near = read_store(spark, path, schema).where(F.col("matchid").between(low, high))
+    return near.join(matchids.select("matchid").distinct(), "matchid", "left_semi").select(*schema.fieldNames())
+
+
+def upsert_matches(spark: SparkSession, path: str, rows: DataFrame, matchids: DataFrame) -> None:
     """Replace every stored row of the matches in ``matchids`` with ``rows``.
 
     ``rows`` holds the complete new contents of those matches (possibly none
-    for a match).  Other matches in the affected buckets are carried over.
+    for a match).  Rows without a match id are not stored.
     """
-    schema = rows.schema
-    affected = matchids.select("matchid").distinct()
-    affected_buckets = [r[0] for r in affected.select(bucket_of(F.col("matchid"), buckets)).distinct().collect()]
-    if not affected_buckets:
+    named = matchids.select("matchid").where("matchid is not null").distinct()
+    if named.isEmpty():
         return
-    new = rows.withColumn(BUCKET, bucket_of(F.col("matchid"), buckets))
-    if path_exists(spark, path):
-        kept = (
-            spark.read.parquet(path)
-            .filter(F.col(BUCKET).isin(affected_buckets) & F.col("matchid").isNotNull())
-            .join(affected, "matchid", "left_anti")
-            .select(*schema.fieldNames(), BUCKET)
-        )
-        new = kept.unionByName(new)
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-    new.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.schema(new.schema).parquet(staging)
-    # A bucket whose matches all lost their rows still has to be replaced; a
-    # placeholder row (null matchid, skipped by readers) carries the partition.
-    missing = set(affected_buckets) - {r[0] for r in staged.select(BUCKET).distinct().collect()}
-    if missing:
-        nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in staged.schema.fields])
-        holders = spark.createDataFrame(
-            [tuple(b if f.name == BUCKET else None for f in nullable.fields) for b in sorted(missing)], nullable
-        )
-        staged = staged.unionByName(holders)
-    (
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path)
-    )
+    number = _next_number(spark, path)
+    update = rows.where("matchid is not null").unionByName(named.withColumn(NAMED, F.lit(True)), allowMissingColumns=True)
+    _write_part(update.withColumn(PART, F.lit(number).cast("long")).sortWithinPartitions("matchid"), path, number, UPDATE)
+    parts = _live_parts(spark, path)
+    if len(parts) > FEW_UPDATES and _outweighed(spark, path, parts):
+        whole = read_store(spark, path, rows.schema).sortWithinPartitions("matchid")
+        _write_part(whole, path, number + 1, WHOLE)
+
+
+def _outweighed(spark: SparkSession, path: str, parts: list[str]) -> bool:
+    """Whether the updates among ``parts`` take as much space as the whole part they follow."""
+    sizes = {WHOLE: 0, UPDATE: 0}
+    for part in parts:
+        folder, files = hadoop_path(spark, f"{path}/{part}")
+        sizes[part.split("-")[1]] += files.getContentSummary(folder).getLength()
+    return sizes[UPDATE] >= sizes[WHOLE]

@@ -7,6 +7,8 @@ fails the job up front instead of silently producing nulls downstream.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,6 +44,27 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return spark.read.schema(declared).parquet(path)
 
 
+def read_delivery(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but compare the schemas of all files, as newly delivered data needs.
+
+    Spark merges the files' schemas in a distributed step.  A column of another
+    type, or one that is not declared, such as a renamed one, in any file fails;
+    a column that some file merely lacks reads as null there.
+    """
+    declared, path = TABLES[name], table_path(root, name)
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaDriftError(f"{path}: files disagree on a column's type") from error
+    unknown = [c for c in merged.fieldNames() if c not in declared.fieldNames()]
+    if unknown:
+        raise SchemaDriftError(f"{path}: undeclared columns {', '.join(unknown)}")
+    check_schema(merged, declared, path)
+    return spark.read.schema(declared).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Store ``df`` as Parquet; ``overwrite`` replaces an earlier result at ``path``."""
     writer = df.write.mode(mode)

@@ -9,7 +9,7 @@ micro-batch rewrites the same rows and never duplicates them.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from matchscope.operators import features as feat
 from matchscope.operators import intervals, sequences
 from matchscope.schemas import GAME_EVENTS, MATCHES, PARTICIPANT_FRAMES, SEGMENT_FEATURES, SEGMENTS
+from matchscope.session import materialize, temporary_tables
 from matchscope.sources.store import read_matches, read_store, upsert_matches
 
 
@@ -39,6 +40,20 @@ def _run(query, checkpoint: str, available_now: bool = True):
     return handle
 
 
+def _each_batch(stream: DataFrame, update: Callable[[SparkSession, DataFrame], None], checkpoint: str) -> None:
+    """Apply ``update`` to every micro-batch, which is read once and leaves no intermediates."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            with temporary_tables(batch.sparkSession):
+                update(batch.sparkSession, batch)
+        finally:
+            batch.unpersist()
+
+    _run(stream.writeStream.foreachBatch(run), checkpoint)
+
+
 def dedup_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> None:
     """Continuously store one row per ``eventid``, however late an event or its copies arrive.
 
@@ -50,14 +65,11 @@ def dedup_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: s
     _run(clean.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
 
-def upsert_match_stream(spark: SparkSession, versions: DataFrame, table: str, checkpoint: str, staging_root: str) -> None:
+def upsert_match_stream(spark: SparkSession, versions: DataFrame, table: str, checkpoint: str) -> None:
     """Merge arriving match versions into the stored version state, batch by batch."""
     from matchscope.plans.ingest import merge_match_versions
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_match_versions(batch.sparkSession, table, batch, staging_root)
-
-    _run(versions.writeStream.foreachBatch(merge), checkpoint)
+    _each_batch(versions, lambda s, batch: merge_match_versions(s, table, batch), checkpoint)
 
 
 def live_kills(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> None:
@@ -94,58 +106,55 @@ def _schema_of(schema, names):
     return T.StructType([schema[n] for n in names])
 
 
-def store_events(spark: SparkSession, batch: DataFrame, table: str, staging_root: str) -> DataFrame:
+def store_events(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Add a batch to the event store (one row per eventid); return the affected matches."""
     batch = batch.select(*EVENT_COLUMNS)
     affected = batch.select("matchid").distinct()
     current = read_matches(spark, table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
     merged = current.unionByName(batch).dropDuplicates(["eventid"])
-    upsert_matches(spark, table, merged, affected, staging_root)
+    upsert_matches(spark, table, merged, affected)
     return affected
 
 
-def store_frames(spark: SparkSession, batch: DataFrame, table: str, staging_root: str) -> DataFrame:
+def store_frames(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Add a batch to the frame store (one row per frame key); return the affected matches."""
     batch = batch.select(*FRAME_COLUMNS)
     affected = batch.select("matchid").distinct()
     current = read_matches(spark, table, _schema_of(PARTICIPANT_FRAMES, FRAME_COLUMNS), affected)
     merged = current.unionByName(batch).dropDuplicates(["matchid", "participantid", "timestamp"])
-    upsert_matches(spark, table, merged, affected, staging_root)
+    upsert_matches(spark, table, merged, affected)
     return affected
 
 
-def refresh_fights(spark: SparkSession, affected: DataFrame, event_table: str, fight_table: str, staging_root: str) -> None:
+def refresh_fights(spark: SparkSession, affected: DataFrame, event_table: str, fight_table: str) -> None:
     """Recompute the fight segments of the affected matches from the event store."""
     events = read_matches(spark, event_table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
-    upsert_matches(spark, fight_table, sequences.fight_segments(events), affected, staging_root)
+    upsert_matches(spark, fight_table, sequences.fight_segments(events), affected)
 
 
 def refresh_features(spark: SparkSession, affected: DataFrame, event_table: str, frame_table: str,
-                     feature_table: str, staging_root: str) -> None:
+                     feature_table: str) -> None:
     """Recompute every feature row of the affected matches from the stores."""
     events = read_matches(spark, event_table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
     frames = read_matches(spark, frame_table, _schema_of(PARTICIPANT_FRAMES, FRAME_COLUMNS), affected)
-    seg_path = f"{staging_root.rstrip('/')}/segments-{uuid.uuid4().hex[:12]}"
-    intervals.segment_windows(events).write.mode("overwrite").parquet(seg_path)
-    segments = spark.read.schema(SEGMENTS).parquet(seg_path)
+    segments = materialize(intervals.segment_windows(events), "segments")
     rows = feat.segment_features(events, frames, segments)
-    upsert_matches(spark, feature_table, rows, affected, staging_root)
+    upsert_matches(spark, feature_table, rows, affected)
 
 
 def fight_segment_stream(spark: SparkSession, events: DataFrame, event_table: str, fight_table: str,
-                         checkpoint: str, staging_root: str) -> None:
+                         checkpoint: str) -> None:
     """Maintain fight segments as kills arrive; a late kill renumbers its whole match."""
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+    def update(s: SparkSession, batch: DataFrame) -> None:
         kills = batch.filter(F.col("eventtype") == "CHAMPION_KILL")
-        affected = store_events(s, kills, event_table, staging_root)
-        refresh_fights(s, affected, event_table, fight_table, staging_root)
+        affected = store_events(s, kills, event_table)
+        refresh_fights(s, affected, event_table, fight_table)
 
-    _run(events.writeStream.foreachBatch(update), checkpoint)
+    _each_batch(events, update, checkpoint)
 
 
-def feature_streams(spark: SparkSession, events: DataFrame, frames: DataFrame, tables: dict, checkpoint: str, staging_root: str) -> None:
+def feature_streams(spark: SparkSession, events: DataFrame, frames: DataFrame, tables: dict, checkpoint: str) -> None:
     """Keep the feature table current from arriving frames and events.
 
     Each micro-batch stores its rows and recomputes every segment of the
@@ -153,18 +162,16 @@ def feature_streams(spark: SparkSession, events: DataFrame, frames: DataFrame, t
     share the stores and the feature table.
     """
 
-    def on_frames(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        affected = store_frames(s, batch, tables["frames"], staging_root)
-        refresh_features(s, affected, tables["events"], tables["frames"], tables["features"], staging_root)
+    def on_frames(s: SparkSession, batch: DataFrame) -> None:
+        affected = store_frames(s, batch, tables["frames"])
+        refresh_features(s, affected, tables["events"], tables["frames"], tables["features"])
 
-    def on_events(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        affected = store_events(s, batch, tables["events"], staging_root)
-        refresh_features(s, affected, tables["events"], tables["frames"], tables["features"], staging_root)
+    def on_events(s: SparkSession, batch: DataFrame) -> None:
+        affected = store_events(s, batch, tables["events"])
+        refresh_features(s, affected, tables["events"], tables["frames"], tables["features"])
 
-    _run(frames.writeStream.foreachBatch(on_frames), f"{checkpoint}/frames")
-    _run(events.writeStream.foreachBatch(on_events), f"{checkpoint}/events")
+    _each_batch(frames, on_frames, f"{checkpoint}/frames")
+    _each_batch(events, on_events, f"{checkpoint}/events")
 
 
 def stored_features(spark: SparkSession, table: str) -> DataFrame:
