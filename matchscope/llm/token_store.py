@@ -28,6 +28,8 @@ SAMPLE_EVERY = 256
 # Words are quickly put together again from their parts, which alone need the tokenizer.
 CACHED_WORDS = 400_000
 CACHED_PARTS = 1_500_000
+# Marks a text's first word, the only one without a space before it; no valid text holds this character.
+FIRST = "\ud800"
 
 STORE_SCHEMA = (
     "shard int, block int, start_in_shard bigint, n_ids bigint, doc_ids array<bigint>, "
@@ -104,12 +106,12 @@ class WordCachedTokenizer:
 
     def _split(self, text: str) -> list[str]:
         words = self._after_word.split(text) if self._inside_space.search(text) else text.split(" ")
-        words[0] = "\0" + words[0]  # the only word without a space before it
+        words[0] = FIRST + words[0]
         return words
 
     def _learn(self, words: set[str]) -> None:
         new = list(words)
-        cut = [self._parts.split(w[1:] if w[:1] == "\0" else " " + w) for w in new]
+        cut = [self._parts.split(w[1:] if w[:1] == FIRST else " " + w) for w in new]
         unknown = list({p for parts in cut for p in parts if p and p not in self.parts})
         for i in range(0, len(unknown), 10_000):
             batch = unknown[i : i + 10_000]

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from matchscope.llm import bpe, token_store
@@ -40,6 +40,7 @@ def test_pieces_encode_like_the_whole(text):
 
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("abT1 ,.'\n\t sé漢!"), max_size=60))
+@example(text="a \0b \0")
 def test_cached_words_encode_like_the_whole(text):
     tokenizer = token_store.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     whole = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
