@@ -13,19 +13,26 @@ from matchscope.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any recognisable language: null texts and texts without letters."""
+    """Drop documents that have no language: null texts and texts without letters.
+
+    Without labelled documents no language can be learned and every prediction
+    is unknown, so a text with letters stays whatever was predicted.
+    """
     found = language.identify_documents(docs)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once.
 
+    Different texts that share an id belong to different groups and each stay.
     Documents without an id can't be told apart and all stay.
     """
     groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    chosen = (F.col("doc_id") == F.col("component_id")) & (F.col("fingerprint") == F.col("first_fingerprint"))
+    first = groups.where(chosen).select("doc_id", "fingerprint").distinct()
+    named = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = simhash.fingerprints(named, shingle=3).join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -201,7 +201,12 @@ def close_fingerprints(nodes: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Per document its ``fingerprint`` and ``component_id``, the smallest ``doc_id`` reachable over close fingerprints.
+    """Per document its ``fingerprint``, ``component_id`` and ``first_fingerprint``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over close
+    fingerprints, and ``first_fingerprint`` the smallest fingerprint that a text
+    of this id has there: together they name one text of the group, also where
+    texts of several groups share an id.
 
     Documents link if their fingerprints differ in at most ``distance`` bits;
     null, empty and blank texts have fingerprint 0 and link like others.  Copies
@@ -215,12 +220,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -
     grouped = nodes.join(found, nodes.fingerprint == found.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    placed = grouped.join(first, "component").select("fingerprint", "component_id")
-    return printed.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Null ids come last, as they name a group only if nothing else does.
+    named = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "fingerprint"))
+    first = grouped.groupBy("component").agg(named.alias("first"))
+    placed = grouped.join(first, "component").select(
+        grouped.fingerprint, F.col("first.first_id").alias("component_id"), F.col("first.fingerprint").alias("first_fingerprint")
+    )
+    return printed.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id", "first_fingerprint")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``near_duplicates`` with fingerprints as 16 lower-case hexadecimal digits."""
-    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return near_duplicates(documents, shingle, distance).withColumn("fingerprint", digits)
+    """Per document its fingerprint as 16 lower-case hexadecimal digits, and its group's ``component_id``."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return near_duplicates(documents, shingle, distance).select("doc_id", digits, "component_id")
