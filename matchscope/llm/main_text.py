@@ -18,10 +18,10 @@ INLINE = frozenset(
 )
 # Elements that never hold article text.
 SKIPPED = frozenset(
-    "head title script style noscript template nav aside footer form button select textarea option iframe object svg "
+    "head title script style noscript template nav aside footer button select textarea option iframe object svg "
     "canvas audio video map dialog menu".split()
 )
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary dialog alert alertdialog search menu form".split())
+SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary dialog alert alertdialog search menu".split())
 # Words in a class or id that mark page furniture.
 FURNITURE = frozenset(
     "ad ads adv advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner menu nav "
@@ -29,6 +29,10 @@ FURNITURE = frozenset(
     "newsletter subscribe subscription signup login social share sharing related recommended recommendations comment "
     "comments disqus replies respond pagination pager toolbar widget search masthead topbar".split()
 )
+# Of these, the words that mark what readers wrote, often more than the article.
+READERS = frozenset("comment comments disqus replies respond".split())
+# Names that begin so tell what a page has or is about, not what the element is: has-sidebar, no-comments, tag-social.
+ABOUT = frozenset("has no not with without tag category".split())
 ARTICLE = frozenset(("article", "main"))
 ROOTS = frozenset(("html", "body"))
 PARAGRAPH_ENDS = frozenset(
@@ -44,17 +48,31 @@ SIBLINGS = {
     "td": (("td", "th"), ("tr", "table")),
     "th": (("td", "th"), ("tr", "table")),
 }
+# Tags that tell an element's kind without attributes.
+TELLING = SKIPPED | {"header", "form"}
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
+# Characters of a paragraph that tells a story by itself, and the share of link text from which a section is a list of links.
+PARAGRAPH = 100
+MANY_LINKS = 0.3
+
 _NAMES = re.compile(r"[^0-9A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+# What an element is taken for by its tag and attributes.
+TEXT, DOUBTED, READER_TEXT, NEVER = range(4)
+
+
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "number", "kind", "skipped", "doubted", "holds_main", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool) -> None:
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, number: int = 0, kind: int = TEXT) -> None:
+        self.tag, self.parent, self.number, self.kind = tag, parent, number, kind
+        self.skipped = kind == NEVER or parent is not None and parent.skipped
+        # The nearest element from here outwards that looks like furniture.
+        self.doubted = self if kind in (DOUBTED, READER_TEXT) else parent and parent.doubted
+        self.holds_main = False
         self.points = 0.0
         self.chars = self.link_chars = 0
 
@@ -66,44 +84,85 @@ class Element:
             element = element.parent
         return found
 
+    def link_share(self) -> float:
+        return self.link_chars / self.chars if self.chars else 0.0
+
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
+def paragraph_points(text: str, linked: int) -> float:
+    """Points for a text's length and commas, less the share of its ``linked`` characters."""
+    return (1 + text.count(",") + min(len(text) // 100, 3)) * (1 - min(linked / len(text), 1.0))
+
+
 class PageReader(HTMLParser):
-    """Collects a page's blocks of text, each with the element that holds it."""
+    """Collects a page's blocks of text, each with the element that holds it.
+
+    Text in elements that look like furniture is only weighed, except in those
+    whose numbers are in ``spared``.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("#page", None, False)]
+        self.spared = spared
+        self.count = 0
+        self.open = [Element("#page", None)]
+        self.total = 0.0
+        self.weights: dict[Element, float] = {}
+        self.aside: list[str] = []
+        self.aside_linked = 0
+        self.aside_in: Element | None = None
         self.blocks: list[tuple[Element, str]] = []
         self.words: list[str] = []
         self.links = 0
         self.linked = 0
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        in_article = any(e.tag in ARTICLE for e in self.open)
-        if tag in SKIPPED or tag == "header" and not in_article:
-            return True
-        if not attrs or tag in ROOTS:
-            return False
+    def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in SKIPPED or tag == "header" and not any(e.tag in ARTICLE for e in self.open):
+            return NEVER
+        if tag in ROOTS:
+            return TEXT
         given = {k: v or "" for k, v in attrs}
         if "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN.search(given.get("style", "")):
-            return True
-        if given.get("role", "").lower() in SKIPPED_ROLES:
-            return True
-        names = _NAMES.split(f"{given.get('class', '')} {given.get('id', '')}")
-        return any(n.lower() in FURNITURE for n in names)
+            return NEVER
+        role = given.get("role", "").lower()
+        if role in SKIPPED_ROLES:
+            return NEVER
+        if self.count in self.spared or tag == "main" or tag == "article" and not any(e.tag == "article" for e in self.open):
+            return TEXT
+        found = set()
+        for name in f"{given.get('class', '')} {given.get('id', '')}".split():
+            words = [w.lower() for w in _NAMES.split(name) if w]
+            if words and (len(words) == 1 or words[0] not in ABOUT):
+                found.update(FURNITURE.intersection(words))
+        if found & READERS:
+            return READER_TEXT
+        return DOUBTED if found or tag == "form" or role == "form" else TEXT
+
+    def _weigh_aside(self) -> None:
+        """Add the paragraph points of text in doubted elements to all doubted elements around it."""
+        text = " ".join("".join(self.aside).split())
+        if text:
+            points = paragraph_points(text, self.aside_linked)
+            self.total += points
+            element = self.aside_in
+            while element:
+                self.weights[element] = self.weights.get(element, 0.0) + points
+                element = element.parent and element.parent.doubted
+        self.aside, self.aside_linked = [], 0
 
     def end_block(self) -> None:
+        if self.aside:
+            self._weigh_aside()
         text = " ".join("".join(self.words).split())
         holder = self.open[-1]
         if text:
             while holder.tag in INLINE:
                 holder = holder.parent
             self.blocks.append((holder, text))
-            linked = min(self.linked / len(text), 1.0)
-            points = (1 + text.count(",") + min(len(text) // 100, 3)) * (1 - linked)
+            points = paragraph_points(text, self.linked)
+            self.total += points
             # The paragraph's container gets all points, those around it fewer and fewer.
             above = holder.ancestors()
             nearest = 0 if holder.tag not in PARAGRAPH_ENDS or holder.tag in ("div", "section", *ARTICLE) else 1
@@ -137,7 +196,12 @@ class PageReader(HTMLParser):
             self.end_block()
         if tag not in VOID:
             holder = self.open[-1]
-            self.open.append(Element(tag, holder, holder.skipped or self._is_furniture(tag, attrs)))
+            self.count += 1
+            element = Element(tag, holder, self.count, NEVER if holder.skipped else self._kind(tag, attrs) if attrs or tag in TELLING else TEXT)
+            self.open.append(element)
+            if tag in ARTICLE and element.doubted and not element.skipped:
+                for around in element.ancestors():
+                    around.holds_main |= tag == "main" or around.tag == "form"
             self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -152,18 +216,54 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].skipped:
-            self.words.append(data)
-            if self.links:
-                self.linked += len(data)
+        holder = self.open[-1]
+        if holder.skipped:
+            return
+        if holder.doubted:
+            self.aside.append(data)
+            self.aside_in = holder.doubted
+            self.aside_linked += len(data) if self.links else 0
+            return
+        self.words.append(data)
+        if self.links:
+            self.linked += len(data)
+
+    def misjudged(self) -> frozenset[int]:
+        """The numbers of doubted elements that hold the article after all.
+
+        These hold ``main``, or most of the page's paragraph points while no
+        other article is in sight.  Readers' comments can outweigh an article
+        without tags of its own, so a paragraph of some length outside also
+        counts as one for them.
+        """
+        heavy = [e for e, points in self.weights.items() if e.holds_main or 2 * points > self.total]
+        if not heavy:
+            return frozenset()
+        articles = {a for holder, _ in self.blocks for a in holder.ancestors() if a.tag in ARTICLE}
+        story = any(len(text) >= PARAGRAPH and holder.link_share() < MANY_LINKS for holder, text in self.blocks)
+        return frozenset(
+            e.number for e in heavy if e.holds_main or articles.issubset(e.ancestors()) and not (story and e.kind == READER_TEXT)
+        )
+
+
+def read_page(html: str) -> PageReader:
+    """Read a page, and once more if elements that looked like furniture turn out to hold the article."""
+
+    def read(spared: frozenset[int]) -> PageReader:
+        page = PageReader(spared)
+        page.feed(html)
+        page.close()
+        page.end_block()
+        return page
+
+    page = read(frozenset())
+    spared = page.misjudged()
+    return read(spared) if spared else page
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by empty lines; empty if there is none."""
-    page = PageReader()
-    page.feed(html or "")
-    page.close()
-    page.end_block()
+    page = read_page(html or "")
     if not page.blocks:
         return ""
     holders = list(dict.fromkeys(e for holder, _ in page.blocks for e in holder.ancestors()))
@@ -180,7 +280,9 @@ def extract_main_text(df: DataFrame, html: str = "html", keep: list[str] | None
     """Add ``text``, the main text of each whole page.
 
     Menus, headers, footers, side columns, notices, adverts, forms, scripts,
-    comments of readers and hidden elements are left out.  Paragraphs pass
+    comments of readers and hidden elements are left out.  A class, id or form
+    tag never drops an ``article``, ``main`` or an element that holds most of
+    the page's text.  Paragraphs pass
     points for their length and commas to the elements around them, discounted
     by the share of link text; the best element is kept with siblings that
     score a fifth as much, or the whole ``article`` or ``main`` around it.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from matchscope.llm import language, main_text, toxicity
 
 
@@ -60,3 +62,28 @@ def test_links_do_not_win(spark):
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     want = "A sentence, with a comma, of some length.\n\nAnd another, as long as it."
     assert found == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
+
+
+STORY = "<h1>Title</h1>" + "".join(f"<p>Paragraph {i}, which says something, goes on for a while and then comes to its end.</p>" for i in range(4))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post has-sidebar">%s</article>', '<article class="post tag-social">%s</article>', '<main id="search">%s</main>',
+        '<div id="content" class="no-comments">%s</div>', '<div class="page-with-sidebar"><div class="widget">Mine</div>%s</div>',
+        '<form id="aspnetForm"><nav>Menu</nav><div>%s</div><div class="sidebar">Other</div></form>', '<span id="ctl_widget">%s</span>',
+        '<div class="layout-sidebar"><main>%s</main></div><div>Some, other, text, with, commas</div><div>And, once, more, the, same</div>',
+    ],
+)
+def test_class_words_and_forms_around_an_article(page):
+    found = main_text.main_text(f"<body>{page % STORY}<div class=footer>Imprint</div></body>")
+    assert found.startswith("Title\n\nParagraph 0") and found.endswith("end.") and found.count("Paragraph") == 4
+
+
+def test_long_comments_stay_out():
+    """The readers' comments are made up for this test."""
+    comments = '<div class="comments">' + "<p>I, for one, disagree, strongly, as ever.</p>" * 50 + "</div>"
+    story = "<p>" + "A short report about the bridge, which opened today. " * 3 + "</p>"
+    for page in (f"<article>{story}</article>{comments}", f"<main><div>{story}</div>{comments}</main>", f"<div>{story}</div>{comments}"):
+        assert "disagree" not in main_text.main_text(page) and "bridge" in main_text.main_text(page)
