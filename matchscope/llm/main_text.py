@@ -113,7 +113,7 @@ class PageReader(HTMLParser):
         self.aside: list[str] = []
         self.aside_linked = 0
         self.aside_in: Element | None = None
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
         self.words: list[str] = []
         self.links = 0
         self.linked = 0
@@ -160,7 +160,7 @@ class PageReader(HTMLParser):
         if text:
             while holder.tag in INLINE:
                 holder = holder.parent
-            self.blocks.append((holder, text))
+            self.blocks.append((holder, text, min(self.linked, len(text))))
             points = paragraph_points(text, self.linked)
             self.total += points
             # The paragraph's container gets all points, those around it fewer and fewer.
@@ -239,8 +239,8 @@ class PageReader(HTMLParser):
         heavy = [e for e, points in self.weights.items() if e.holds_main or 2 * points > self.total]
         if not heavy:
             return frozenset()
-        articles = {a for holder, _ in self.blocks for a in holder.ancestors() if a.tag in ARTICLE}
-        story = any(len(text) >= PARAGRAPH and holder.link_share() < MANY_LINKS for holder, text in self.blocks)
+        articles = {a for holder, _, _ in self.blocks for a in holder.ancestors() if a.tag in ARTICLE}
+        story = any(len(text) >= PARAGRAPH and holder.link_share() < MANY_LINKS for holder, text, _ in self.blocks)
         return frozenset(
             e.number for e in heavy if e.holds_main or articles.issubset(e.ancestors()) and not (story and e.kind == READER_TEXT)
         )
@@ -266,14 +266,24 @@ def main_text(html: str | None) -> str:
     page = read_page(html or "")
     if not page.blocks:
         return ""
-    holders = list(dict.fromkeys(e for holder, _ in page.blocks for e in holder.ancestors()))
+    holders = list(dict.fromkeys(e for holder, _, _ in page.blocks for e in holder.ancestors()))
     best = max((e for e in holders if e.tag not in INLINE), key=Element.score)
     whole = next((e for e in reversed(best.ancestors()) if e.tag in ARTICLE), None)
-    kept = {whole or best}
-    if not whole and best.parent:
-        enough = 0.2 * best.score()
-        kept |= {e for e in holders if e.parent is best.parent and (e.tag in HEADINGS or e.score() >= enough > 0)}
-    return "\n\n".join(text for holder, text in page.blocks if kept.intersection(holder.ancestors()))
+    if whole:
+        return "\n\n".join(text for holder, text, _ in page.blocks if whole in holder.ancestors())
+    around = set(best.ancestors())
+
+    def belongs(holder: Element, text: str, linked: int) -> bool:
+        """Whether a block is in the best element, or in a part beside it or beside those around it that isn't mostly links."""
+        path = holder.ancestors()
+        if best in path:
+            return True
+        if holder in around:
+            return linked < MANY_LINKS * len(text)
+        part = next(e for e in path if e.parent in around)
+        return part.link_share() < MANY_LINKS or part.tag in HEADINGS and part.parent is best.parent
+
+    return "\n\n".join(block[1] for block in page.blocks if belongs(*block))
 
 
 def extract_main_text(df: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -284,8 +294,9 @@ def extract_main_text(df: DataFrame, html: str = "html", keep: list[str] | None
     tag never drops an ``article``, ``main`` or an element that holds most of
     the page's text.  Paragraphs pass
     points for their length and commas to the elements around them, discounted
-    by the share of link text; the best element is kept with siblings that
-    score a fifth as much, or the whole ``article`` or ``main`` around it.
+    by the share of link text.  The whole ``article`` or ``main`` around the
+    best element is kept; without one, the best element and all text outside it
+    that isn't mostly links.
     Null and empty pages, and pages without text, give an empty text.
     """
 

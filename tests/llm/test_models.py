@@ -87,3 +87,12 @@ def test_long_comments_stay_out():
     story = "<p>" + "A short report about the bridge, which opened today. " * 3 + "</p>"
     for page in (f"<article>{story}</article>{comments}", f"<main><div>{story}</div>{comments}</main>", f"<div>{story}</div>{comments}"):
         assert "disagree" not in main_text.main_text(page) and "bridge" in main_text.main_text(page)
+
+
+def test_text_beside_the_best_element():
+    links = "<div><a href=/a>One</a> <a href=/b>Two</a></div>"
+    page = f"<body>{links}<p>Lead</p><div>{STORY}</div><div><p>A short note.</p></div>Loose words<p>End</p>{links}</body>"
+    blocks = main_text.main_text(page).split("\n\n")
+    assert blocks[:2] == ["Lead", "Title"] and blocks[-3:] == ["A short note.", "Loose words", "End"] and len(blocks) == 9
+    deeper = f"<body><div>{links}<div>{STORY}</div></div><section><p>One level away.</p></section></body>"
+    assert main_text.main_text(deeper).endswith("end.\n\nOne level away.") and "Two" not in main_text.main_text(deeper)
