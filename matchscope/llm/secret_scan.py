@@ -23,6 +23,8 @@ RANDOM = "random"
 
 # Runs of characters that encoded keys are made of.
 ENCODED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+# A key can be part of a run, as behind a URL's path or a prefix: what is left between '+' and '/', or between '-' and '_'.
+PARTS = (r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}+")
 
 # Encodings from the narrowest to the widest: what their strings look like, and their alphabets in order.
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -108,24 +110,45 @@ def randomness(value: Column, alphabet: Column) -> Column:
     return F.aggregate(neighbours, F.struct(F.lit(0.0).alias("changes"), F.lit(0.0).alias("products")), count, combine)
 
 
+def parts(run: Column) -> Column:
+    """The shorter strings between a run's separators that are long enough, as an array of ``SPAN``."""
+
+    def moved(s: Column) -> Column:
+        return s.withField("start", run["start"] + s["start"]).withField("end", run["start"] + s["end"])
+
+    found = F.concat(*(located(run["value"], pattern, 0, 20, RANDOM, len(KNOWN)) for pattern in PARTS))
+    shorter = F.transform(F.filter(found, lambda s: F.char_length(s["value"]) < F.char_length(run["value"])), moved)
+    return F.when(run["value"].rlike("[+/_-]"), shorter).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
 def encoded_strings(text: Column) -> Column:
-    """Long strings with letters and digits in an encoding's alphabet: ``span``, ``encoding``, ``band`` and ``p``."""
+    """Long strings with letters and digits in an encoding's alphabet: ``span``, ``part``, ``encoding``, ``band`` and ``p``.
+
+    A run of characters counts as a whole and, with ``part`` set, by the parts
+    between its separators.
+    """
+
+    def marked(found: Column, part: bool) -> Column:
+        return F.transform(found, lambda s: F.struct(s.alias("span"), F.lit(part).alias("part")))
+
+    runs = located(text, ENCODED, 0, 20, RANDOM, len(KNOWN))
     spans = F.filter(
-        located(text, ENCODED, 0, 20, RANDOM, len(KNOWN)),
-        lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"),
+        F.flatten(F.transform(runs, lambda run: F.concat(marked(F.array(run), False), marked(parts(run), True)))),
+        lambda s: s["span"]["value"].rlike("[0-9]") & s["span"]["value"].rlike("[A-Za-z]"),
     )
 
-    def infer(span: Column) -> Column:
+    def infer(s: Column) -> Column:
+        span = s["span"]
         found = F.lit(None).cast("struct<name: string, alphabet: string>")
         for name, (pattern, alphabet) in reversed(ENCODINGS.items()):
             found = F.when(span["value"].rlike(pattern), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"))).otherwise(found)
-        return F.struct(span.alias("span"), found.alias("code"))
+        return F.struct(span.alias("span"), s["part"].alias("part"), found.alias("code"))
 
     def rate(s: Column) -> Column:
         length = F.char_length(s["span"]["value"])
         band = sum(((length >= b).cast("int") for b in LENGTH_BANDS), F.lit(0))
         p = randomness(s["span"]["value"], s["code"]["alphabet"])
-        return F.struct(s["span"].alias("span"), s["code"]["name"].alias("encoding"), band.alias("band"), p.alias("p"))
+        return F.struct(s["span"].alias("span"), s["part"].alias("part"), s["code"]["name"].alias("encoding"), band.alias("band"), p.alias("p"))
 
     return F.transform(F.filter(F.transform(spans, infer), lambda s: s["code"].isNotNull()), rate)
 
@@ -162,7 +185,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     ``known_spans`` are the matches of ``KNOWN``; ``secret_spans`` adds, as kind
     ``random``, the encoded strings outside them that pass the randomness
-    tests.  Null and empty texts have none.  Spans of different kinds may
+    tests, without parts of others that pass.  Null and empty texts have none.  Spans of different kinds may
     overlap.
     """
     limits = ordinary_limits(documents)
@@ -178,10 +201,18 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     def new(s: Column) -> Column:
         return ~F.exists("known_spans", lambda k: (k["start"] <= s["span"]["start"]) & (k["end"] >= s["span"]["end"]))
 
-    kept = documents.drop("known_spans", "secret_spans", "encoded_strings")
+    kept = documents.drop("known_spans", "secret_spans", "encoded_strings", "split_runs")
     scanned = kept.withColumn("known_spans", known).withColumn("encoded_strings", encoded_strings(text))
-    random = F.transform(F.filter("encoded_strings", lambda s: passes(s) & new(s)), lambda s: s["span"])
-    return scanned.withColumn("secret_spans", F.array_sort(F.concat("known_spans", random))).drop("encoded_strings")
+    passed = scanned.withColumn("encoded_strings", F.filter("encoded_strings", lambda s: passes(s) & new(s)))
+    # Only strings with separators have parts.
+    split = passed.withColumn("split_runs", F.filter(F.transform("encoded_strings", lambda s: s["span"]), lambda s: s["value"].rlike("[+/_-]")))
+
+    def within(s: Column) -> Column:
+        length = s["end"] - s["start"]
+        return F.exists("split_runs", lambda o: (o["start"] <= s["start"]) & (o["end"] >= s["end"]) & (o["end"] - o["start"] > length))
+
+    random = F.transform(F.filter("encoded_strings", lambda s: ~(s["part"] & within(s["span"]))), lambda s: s["span"])
+    return split.withColumn("secret_spans", F.array_sort(F.concat("known_spans", random))).drop("encoded_strings", "split_runs")
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
