@@ -38,6 +38,10 @@ ENCODINGS = {
 }
 LENGTH_BANDS = (24, 32, 48, 64, 128)
 BINS = 1000
+# Under one in a hundred random strings of any encoding and length from 20 has a p-value up to this.
+RANDOM_LOSS = 0.001
+# What may be a key: letters with digits, or mixed case with capitals side by side more than once, as a short key can lack digits.
+KEYLIKE = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[A-Z]{2}.*[a-z].*[A-Z]{2}"
 
 SPAN = "struct<start: bigint, kind_order: int, kind: string, end: bigint, value: string>"
 
@@ -122,7 +126,7 @@ def parts(run: Column) -> Column:
 
 
 def encoded_strings(text: Column) -> Column:
-    """Long strings with letters and digits in an encoding's alphabet: ``span``, ``part``, ``encoding``, ``band`` and ``p``.
+    """Long strings that may be keys in an encoding's alphabet: ``span``, ``part``, ``encoding``, ``band`` and ``p``.
 
     A run of characters counts as a whole and, with ``part`` set, by the parts
     between its separators.
@@ -134,7 +138,7 @@ def encoded_strings(text: Column) -> Column:
     runs = located(text, ENCODED, 0, 20, RANDOM, len(KNOWN))
     spans = F.filter(
         F.flatten(F.transform(runs, lambda run: F.concat(marked(F.array(run), False), marked(parts(run), True)))),
-        lambda s: s["span"]["value"].rlike("[0-9]") & s["span"]["value"].rlike("[A-Za-z]"),
+        lambda s: s["span"]["value"].rlike(KEYLIKE),
     )
 
     def infer(s: Column) -> Column:
@@ -163,7 +167,8 @@ def ordinary_limits(documents: DataFrame) -> dict[tuple[str, int], float]:
 
     The Benjamini-Hochberg step-up over all candidates of the corpus: of the
     strings called ordinary, at most the band's ``level`` are expected to be
-    random.  Counts by p-value bin are all that leaves the tasks.
+    random.  Among many ordinary strings that limit would rise until it took a
+    good share of the keys, so it never exceeds ``RANDOM_LOSS``.  Counts by p-value bin are all that leaves the tasks.
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select(F.explode(encoded_strings(text)).alias("s"))
@@ -176,7 +181,7 @@ def ordinary_limits(documents: DataFrame) -> dict[tuple[str, int], float]:
             below += n
             if edge / BINS <= level(group[1]) * below / total:
                 limit = edge / BINS
-        limits[group] = limit
+        limits[group] = min(limit, RANDOM_LOSS)
     return limits
 
 
