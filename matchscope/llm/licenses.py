@@ -61,22 +61,30 @@ TEXTS = {
     ),
 }
 
-# Spellings that count as the same, on lower-case text.
+# Spellings that count as the same, on lower-case text; lines may break within them.
 EQUIVALENTS = (
     (r"licence", "license"),
     (r"licensor", "licenser"),
-    (r"sub[ -]license", "sublicense"),
-    (r"non[ -](commercial|infringement)", "non$1"),
-    (r"\band/or\b", "or"),
-    (r"\b(?:version |v\.? ?)(?=[0-9])", ""),
-    (r"\bthe (?=[a-z0-9 ,.-]*license\b)", ""),
+    (r"sub(?:-\s*|\s+)license", "sublicense"),
+    (r"non(?:-\s*|\s+)(commercial|infringement)", "non$1"),
+    (r"\band/\s*or\b", "or"),
+    (r"\b(?:version\s+|v\.?\s?)(?=[0-9])", ""),
+    (r"\bthe\b", ""),
 )
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:[0-9]{4}|all rights reserved)[^\n]*$"
+# A licence's name on the first line, if a text follows it.
+TITLE = r"\A[^\p{L}\n]*(?:the )?(?:(?!(?:under|is|to|by)\b)[\p{L}0-9.\"'/-]+,? ){1,8}licen[sc]e(?: \([^)\n]*\))?[^\p{L}\n]*\n(?=[\s\S]{200})"
+# Wrapped sentences can begin a line with "copyright holders", so a line without a sign, year or colon must stand alone.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:(?:copyright\b|\(c\)|©)[^\n]*(?:[0-9]{4}|all rights reserved)|copyright\s*(?:\(c\)|©|:|<|\[)|©|all rights reserved\W*$)[^\n]*$"
+)
+COPYRIGHT_PARAGRAPH = r"(?:\A\s*|(?<=\n\n)|(?<=\n\r\n))[^\p{L}\n]*copyright (?!holders?\b|owners?\b|notices?\b|and\b|laws?\b)[^\n]{1,200}\n(?=\s*\n)"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text that hold words, lower-cased, without punctuation and copyright lines, in one spelling."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
+    """The lines of a text that hold words, lower-cased, without punctuation, title and copyright lines, in one spelling."""
+    plain = F.lower(F.coalesce(text, F.lit("")))
+    for ignored in (TITLE, COPYRIGHT_LINE, COPYRIGHT_PARAGRAPH):
+        plain = F.regexp_replace(plain, ignored, "")
     for spelled, same in EQUIVALENTS:
         plain = F.regexp_replace(plain, spelled, same)
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
@@ -103,7 +111,7 @@ def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     """Add ``license_id``, the licence whose text or notice a whole document is, and ``notice_ids``, those its lines name.
 
     Texts are equal if their canonical forms are: case, punctuation, line
-    breaks, copyright lines and variant spellings don't count.  ``known`` holds
+    breaks, a title, copyright lines and variant spellings don't count.  ``known`` holds
     a unique ``digest`` and its ``license_id``; it is a list of licences, not
     of documents, and is sent to every task.  Null and empty texts are no
     licence.
