@@ -7,6 +7,7 @@ workers.
 from __future__ import annotations
 
 import json
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +36,7 @@ NOTICES = (
     "This work is licensed under {}", "This text is licensed under {}", "This software is released under {}",
 )
 
-# Whole licence texts.
+# Short whole licence texts; the folder license_texts holds longer ones.
 TEXTS = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -70,7 +71,12 @@ EQUIVALENTS = (
     (r"\band/\s*or\b", "or"),
     (r"\b(?:version\s+|v\.?\s?)(?=[0-9])", ""),
     (r"\bthe\b", ""),
+    (r"(?m)^[ \t]*\(?[0-9]{1,2}[.)](?=\s)", ""),
+    # Whom a BSD licence protects.
+    (r"\bneither\s+names?\s+of\s+[^;:]{1,200}?\s+nor\s+names\s+of\s+(?:its|their|any)\s+contributors\b", "neither name nor contributors"),
+    (r"\b(?:regents|authors?|copyright\s+(?:holders?|owners?))\s+(and|or)\s+contributors\b", "holder $1 contributors"),
 )
+TERMS_END = "END OF TERMS AND CONDITIONS"
 # A licence's name on the first line, if a text follows it.
 TITLE = r"\A[^\p{L}\n]*(?:the )?(?:(?!(?:under|is|to|by)\b)[\p{L}0-9.\"'/-]+,? ){1,8}licen[sc]e(?: \([^)\n]*\))?[^\p{L}\n]*\n(?=[\s\S]{200})"
 # Wrapped sentences can begin a line with "copyright holders", so a line without a sign, year or colon must stand alone.
@@ -96,14 +102,29 @@ def text_digest(lines: Column) -> Column:
     return F.sha2(F.trim(F.array_join(F.transform(lines, lambda line: F.trim(line)), " ")), 256)
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """Digests of all licence texts and notices: ``digest``, ``license_id``."""
+def stored_texts() -> list[tuple[str, str]]:
+    """The licences of the folder ``license_texts``, also without the advice that follows their terms.
+
+    A file is named by its licence, with ``+`` before the name of a further text.
+    """
+    found = []
+    for file in sorted(files("matchscope.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        text, license_id = file.read_text(encoding="utf-8"), file.name.removesuffix(".txt").split("+")[0]
+        terms, end, _ = text.partition(TERMS_END)
+        found += [(license_id, text), (license_id, terms + end), (license_id, terms)]
+    return found
+
+
+def known_licenses(spark: SparkSession, further: DataFrame | None = None) -> DataFrame:
+    """Digests of all licence texts and notices, and of ``further`` ones (``license_id``, ``text``): ``digest``, ``license_id``."""
     names = NAMES | {
         f"CC-BY{short}-{version}": [f"CC BY{short} {version}", f"Creative Commons Attribution{long} {version} International License"]
         for (short, long), version in product(CC_TERMS.items(), CC_VERSIONS)
     }
     rows = [(license_id, notice.format(name)) for license_id, known in names.items() for name, notice in product(known, NOTICES)]
-    texts = spark.createDataFrame([*rows, *TEXTS.items()], "license_id string, text string")
+    texts = spark.createDataFrame([*rows, *TEXTS.items(), *stored_texts()], "license_id string, text string")
+    if further is not None:
+        texts = texts.unionByName(further.select("license_id", "text").where("license_id is not null and trim(text) != ''"))
     return texts.select(text_digest(canonical_lines(F.col("text"))).alias("digest"), "license_id").dropDuplicates(["digest"])
 
 
@@ -131,6 +152,10 @@ def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     return whole.withColumn("notice_ids", notices).drop("canonical_lines")
 
 
-def license_report(documents: DataFrame) -> DataFrame:
-    """Per document the licence that it is, the licences that its lines name, and the digest of its canonical text."""
-    return find_licenses(documents.select("doc_id", "text")).select("doc_id", "license_id", "notice_ids", "digest")
+def license_report(documents: DataFrame, further: DataFrame | None = None) -> DataFrame:
+    """Per document the licence that it is, the licences that its lines name, and the digest of its canonical text.
+
+    ``further`` adds licence texts (``license_id``, ``text``) to the known ones.
+    """
+    known = known_licenses(documents.sparkSession, further)
+    return find_licenses(documents.select("doc_id", "text"), known).select("doc_id", "license_id", "notice_ids", "digest")

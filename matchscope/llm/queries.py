@@ -19,9 +19,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def license_report(spark: SparkSession, root: str) -> DataFrame:
-    """Which documents are licence texts, and which licences their lines name."""
-    return licenses.license_report(_table(spark, root, "documents"))
+def license_report(spark: SparkSession, root: str, further: DataFrame | None = None) -> DataFrame:
+    """Which documents are licence texts, also of ``further`` ones (``license_id``, ``text``), and which licences their lines name."""
+    return licenses.license_report(_table(spark, root, "documents"), further)
 
 
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
