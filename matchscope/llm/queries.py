@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchscope.llm import bpe, decontaminate, language, licenses, main_text, secret_scan, simhash, token_store, toxicity, vector_links
+from matchscope.llm import bpe, centroids, decontaminate, language, licenses, main_text, pivot_search, secret_scan, simhash, token_store, toxicity, vector_links
 from matchscope.session import run_dir
 
 
@@ -68,3 +68,14 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document."""
     return language.document_languages(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth embedding."""
+    vectors = _table(spark, root, "embeddings")
+    return pivot_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding around 16 centroids."""
+    return centroids.cluster_vectors(_table(spark, root, "embeddings"))
