@@ -24,13 +24,16 @@ PIECE_CHARS = 100_000
 # No match of the split pattern spans a visible character followed by white space.
 _BOUNDARY = re.compile(r"[!-~][ \n]")
 
+# The pattern steps back through white space character by character, which a very long run doesn't survive.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @functools.lru_cache(maxsize=4)
-def load_encoding(rank_file: str) -> tiktoken.Encoding:
+def load_encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file (one base64 token and its rank a line), kept for the life of the process."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(rank_file, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(rank_file, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -42,10 +45,17 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+def encode_text(rank_file: str, text: str | None) -> bytes:
     """Token ids of a text as little-endian unsigned 32-bit integers."""
-    ids = array("I")
-    for piece in pieces(text or ""):
+    text, ids, start = text or "", array("I"), 0
+    encoding = load_encoding(rank_file)
+    for run in _LONG_SPACE.finditer(text):
+        for piece in pieces(text[start : run.start()]):
+            ids.extend(encoding.encode_ordinary(piece))
+        # One match of the split pattern: the run without its last character, which goes with what follows.
+        start = run.end() - (run.end() < len(text))
+        ids.extend(load_encoding(rank_file, r"(?s:.+)").encode_ordinary(text[run.start() : start]))
+    for piece in pieces(text[start:]):
         ids.extend(encoding.encode_ordinary(piece))
     return np.asarray(ids, dtype="<u4").tobytes()
 
@@ -53,13 +63,12 @@ def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
 def encode(df: DataFrame, rank_file: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids`` (binary: little-endian unsigned 32-bit ids) and ``n_tokens``.
 
-    Every row is encoded whole and on its own; null and empty texts have no
-    tokens.  Strings that look like special tokens are ordinary text.
+    Every row is encoded whole and on its own, however long its words or its
+    white space; null and empty texts have no tokens.  Strings that look like special tokens are ordinary text.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoding = load_encoding(rank_file)
-        ids = [encode_text(encoding, t.as_py()) for t in texts]
+        ids = [encode_text(rank_file, t.as_py()) for t in texts]
         return [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
 
     return add_columns(df, text, "token_ids binary, n_tokens bigint", compute, keep)

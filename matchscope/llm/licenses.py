@@ -77,19 +77,19 @@ EQUIVALENTS = (
     (r"\b(?:regents|authors?|copyright\s+(?:holders?|owners?))\s+(and|or)\s+contributors\b", "holder $1 contributors"),
 )
 TERMS_END = "END OF TERMS AND CONDITIONS"
-# A licence's name on the first line, if a text follows it.
-TITLE = r"\A[^\p{L}\n]*(?:the )?(?:(?!(?:under|is|to|by)\b)[\p{L}0-9.\"'/-]+,? ){1,8}licen[sc]e(?: \([^)\n]*\))?[^\p{L}\n]*\n(?=[\s\S]{200})"
+# A first line that is a licence's name, in its canonical form.
+TITLE = r"^ ?(?:(?!(?:under|is|to|by)\b)[\p{L}\p{N}]+ ){1,8}license(?: \p{L}+)? ?$"
 # Wrapped sentences can begin a line with "copyright holders", so a line without a sign, year or colon must stand alone.
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\n]*(?:(?:copyright\b|\(c\)|©)[^\n]*(?:[0-9]{4}|all rights reserved)|copyright\s*(?:\(c\)|©|:|<|\[)|©|all rights reserved\W*$)[^\n]*$"
 )
-COPYRIGHT_PARAGRAPH = r"(?:\A\s*|(?<=\n\n)|(?<=\n\r\n))[^\p{L}\n]*copyright (?!holders?\b|owners?\b|notices?\b|and\b|laws?\b)[^\n]{1,200}\n(?=\s*\n)"
+COPYRIGHT_PARAGRAPH = r"(?:\A\s*|(?<=\n\n)|(?<=\n\r\n))[^\p{L}\n]*copyright (?!holders?\b|owners?\b|notices?\b|and\b|laws?\b)[^\n]+\n(?=\s*\n)"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text that hold words, lower-cased, without punctuation, title and copyright lines, in one spelling."""
+    """The lines of a text that hold words, lower-cased, without punctuation and copyright lines, in one spelling."""
     plain = F.lower(F.coalesce(text, F.lit("")))
-    for ignored in (TITLE, COPYRIGHT_LINE, COPYRIGHT_PARAGRAPH):
+    for ignored in (COPYRIGHT_LINE, COPYRIGHT_PARAGRAPH):
         plain = F.regexp_replace(plain, ignored, "")
     for spelled, same in EQUIVALENTS:
         plain = F.regexp_replace(plain, spelled, same)
@@ -98,8 +98,10 @@ def canonical_lines(text: Column) -> Column:
 
 
 def text_digest(lines: Column) -> Column:
-    """A digest of canonical lines that does not depend on how they are wrapped."""
-    return F.sha2(F.trim(F.array_join(F.transform(lines, lambda line: F.trim(line)), " ")), 256)
+    """A digest of canonical lines that does not depend on how they are wrapped, nor on a title above them."""
+    titled = (F.size(lines) > 1) & F.get(lines, F.lit(0)).rlike(TITLE)
+    body = F.slice(lines, F.when(titled, 2).otherwise(1), F.size(lines))
+    return F.sha2(F.trim(F.array_join(F.transform(body, lambda line: F.trim(line)), " ")), 256)
 
 
 def stored_texts() -> list[tuple[str, str]]:
@@ -121,24 +123,33 @@ def known_licenses(spark: SparkSession, further: DataFrame | None = None) -> Dat
         f"CC-BY{short}-{version}": [f"CC BY{short} {version}", f"Creative Commons Attribution{long} {version} International License"]
         for (short, long), version in product(CC_TERMS.items(), CC_VERSIONS)
     }
-    rows = [(license_id, notice.format(name)) for license_id, known in names.items() for name, notice in product(known, NOTICES)]
+    # A name of one word can be a word of a language, as MIT is in German.
+    rows = [
+        (license_id, notice.format(name))
+        for license_id, known in names.items()
+        for name, notice in product(known, NOTICES)
+        if " " in notice.format(name)
+    ]
     texts = spark.createDataFrame([*rows, *TEXTS.items(), *stored_texts()], "license_id string, text string")
     if further is not None:
         texts = texts.unionByName(further.select("license_id", "text").where("license_id is not null and trim(text) != ''"))
     return texts.select(text_digest(canonical_lines(F.col("text"))).alias("digest"), "license_id").dropDuplicates(["digest"])
 
 
-def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def find_licenses(documents: DataFrame, known: DataFrame | None = None, most: int = 100_000) -> DataFrame:
     """Add ``license_id``, the licence whose text or notice a whole document is, and ``notice_ids``, those its lines name.
 
     Texts are equal if their canonical forms are: case, punctuation, line
     breaks, a title, copyright lines and variant spellings don't count.  ``known`` holds
     a unique ``digest`` and its ``license_id``; it is a list of licences, not
-    of documents, and is sent to every task.  Null and empty texts are no
+    of documents, and is sent to every task, so more than ``most`` rows are an
+    error.  Null and empty texts are no
     licence.
     """
     known = known_licenses(documents.sparkSession) if known is None else known
-    listed = {row["digest"]: row["license_id"] for row in known.collect()}
+    listed = {row["digest"]: row["license_id"] for row in known.limit(most + 1).collect()}
+    if len(listed) > most:
+        raise ValueError(f"more than {most} licence texts are known")
     known = documents.sparkSession.createDataFrame(list(listed.items()), "digest string, license_id string")
     kept = documents.drop("license_id", "notice_ids", "canonical_lines", "digest")
     lined = kept.withColumn("canonical_lines", canonical_lines(F.col("text")))

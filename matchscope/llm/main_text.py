@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -57,6 +58,7 @@ PARAGRAPH = 100
 MANY_LINKS = 0.3
 
 _NAMES = re.compile(r"[^0-9A-Za-z]+|(?<=[a-z])(?=[A-Z])")
+_TAG = re.compile(r"<[A-Za-z/!?]")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,15 +67,19 @@ TEXT, DOUBTED, READER_TEXT, NEVER = range(4)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "number", "kind", "skipped", "doubted", "holds_main", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "number", "kind", "skipped", "doubted", "block", "aside", "main", "article", "points", "chars", "link_chars", "weight")
 
-    def __init__(self, tag: str, parent: Element | None, number: int = 0, kind: int = TEXT) -> None:
+    def __init__(self, tag: str, parent: Element | None, number: int = 0, kind: int = TEXT, aside: bool = False) -> None:
         self.tag, self.parent, self.number, self.kind = tag, parent, number, kind
         self.skipped = kind == NEVER or parent is not None and parent.skipped
         # The nearest element from here outwards that looks like furniture.
         self.doubted = self if kind in (DOUBTED, READER_TEXT) else parent and parent.doubted
-        self.holds_main = False
-        self.points = 0.0
+        # The nearest element from here outwards that isn't inline.
+        self.block = parent.block if parent and tag in INLINE else self
+        self.aside = aside
+        # Whether it is or holds a ``main`` or an ``article`` that its surroundings cast doubt on.
+        self.main = self.article = False
+        self.points = self.weight = 0.0
         self.chars = self.link_chars = 0
 
     def ancestors(self) -> list[Element]:
@@ -106,77 +112,96 @@ class PageReader(HTMLParser):
     def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.spared = spared
-        self.count = 0
-        self.open = [Element("#page", None)]
+        self.elements = [Element("#page", None)]  # in page order, so each before what it holds
+        self.open = self.elements[:]
+        self.open_tags: Counter[str] = Counter()
         self.total = 0.0
-        self.weights: dict[Element, float] = {}
         self.aside: list[str] = []
         self.aside_linked = 0
         self.aside_in: Element | None = None
         self.blocks: list[tuple[Element, str, int]] = []
         self.words: list[str] = []
-        self.links = 0
         self.linked = 0
+        self.comments_end = True
 
-    def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        if tag in SKIPPED or tag == "header" and not any(e.tag in ARTICLE for e in self.open):
-            return NEVER
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment without an end stops at the next tag's end; the page is searched for a missing end once."""
+        end = super().parse_comment(i, report) if self.comments_end else -1
+        self.comments_end = end >= 0
+        return end if end >= 0 else self.parse_bogus_comment(i, report)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)
+
+    def _within_article(self) -> bool:
+        return any(self.open_tags[tag] for tag in ARTICLE)
+
+    def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
+        """What an element is taken for, and whether its names tell of page furniture."""
+        if tag in SKIPPED or tag == "header" and not self._within_article():
+            return NEVER, True
         if tag in ROOTS:
-            return TEXT
+            return TEXT, False
         given = {k: v or "" for k, v in attrs}
         if "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN.search(given.get("style", "")):
-            return NEVER
+            return NEVER, True
         role = given.get("role", "").lower()
         if role in SKIPPED_ROLES:
-            return NEVER
-        if self.count in self.spared or tag == "main" or tag == "article" and not any(e.tag == "article" for e in self.open):
-            return TEXT
+            return NEVER, True
         found = set()
         for name in f"{given.get('class', '')} {given.get('id', '')}".split():
             words = [w.lower() for w in _NAMES.split(name) if w]
             if words and (len(words) == 1 or words[0] not in ABOUT):
                 found.update(FURNITURE.intersection(words))
+        if len(self.elements) in self.spared or tag == "main" or tag == "article" and not self.open_tags["article"]:
+            return TEXT, bool(found)
         if found & READERS:
-            return READER_TEXT
-        return DOUBTED if found or tag == "form" or role == "form" else TEXT
+            return READER_TEXT, True
+        return DOUBTED if found or tag == "form" or role == "form" else TEXT, bool(found)
 
     def _weigh_aside(self) -> None:
-        """Add the paragraph points of text in doubted elements to all doubted elements around it."""
+        """Give the paragraph points of text in doubted elements to the nearest of them."""
         text = " ".join("".join(self.aside).split())
         if text:
             points = paragraph_points(text, self.aside_linked)
             self.total += points
-            element = self.aside_in
-            while element:
-                self.weights[element] = self.weights.get(element, 0.0) + points
-                element = element.parent and element.parent.doubted
+            self.aside_in.weight += points
         self.aside, self.aside_linked = [], 0
 
     def end_block(self) -> None:
         if self.aside:
             self._weigh_aside()
         text = " ".join("".join(self.words).split())
-        holder = self.open[-1]
         if text:
-            while holder.tag in INLINE:
-                holder = holder.parent
-            self.blocks.append((holder, text, min(self.linked, len(text))))
+            holder = self.open[-1].block
+            linked = min(self.linked, len(text))
+            self.blocks.append((holder, text, linked))
             points = paragraph_points(text, self.linked)
             self.total += points
-            # The paragraph's container gets all points, those around it fewer and fewer.
-            above = holder.ancestors()
-            nearest = 0 if holder.tag not in PARAGRAPH_ENDS or holder.tag in ("div", "section", *ARTICLE) else 1
-            for level, element in enumerate(above):
-                element.chars += len(text)
-                element.link_chars += min(self.linked, len(text))
-                if level >= nearest:
-                    element.points += points / (level - nearest + 1)
+            holder.chars += len(text)
+            holder.link_chars += linked
+            own = holder.tag not in PARAGRAPH_ENDS or holder.tag in ("div", "section", *ARTICLE) or not holder.parent
+            (holder if own else holder.parent).points += points
         self.words, self.linked = [], 0
 
+    def end_page(self) -> None:
+        """Pass what elements have gathered to those around them, half of the points with each step."""
+        self.end_block()
+        for element in reversed(self.elements[1:]):
+            around = element.parent
+            around.points += element.points / 2
+            around.chars += element.chars
+            around.link_chars += element.link_chars
+            around.main |= element.main
+            around.article |= element.article
+            if element.weight and around.doubted:
+                around.doubted.weight += element.weight
+
     def _pop_to(self, at: int) -> None:
-        if any(e.tag not in INLINE for e in self.open[at:]):
+        closed = self.open[at:]
+        if any(e.tag not in INLINE for e in closed):
             self.end_block()
-        self.links -= sum(e.tag == "a" for e in self.open[at:])
+        self.open_tags.subtract(e.tag for e in closed)
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -184,7 +209,7 @@ class PageReader(HTMLParser):
             self.words.append(" ")
             return
         ends, within = (("p",), ("button", "table", "td", "th", *ARTICLE)) if tag in PARAGRAPH_ENDS else SIBLINGS.get(tag, ((), ()))
-        if ends:
+        if any(self.open_tags[e] for e in ends):
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at].tag in ends:
                     self._pop_to(at)
@@ -196,18 +221,20 @@ class PageReader(HTMLParser):
             self.end_block()
         if tag not in VOID:
             holder = self.open[-1]
-            self.count += 1
-            element = Element(tag, holder, self.count, NEVER if holder.skipped else self._kind(tag, attrs) if attrs or tag in TELLING else TEXT)
+            kind, aside = (NEVER, True) if holder.skipped else self._kind(tag, attrs) if attrs or tag in TELLING else (TEXT, False)
+            element = Element(tag, holder, len(self.elements), kind, aside)
+            self.elements.append(element)
             self.open.append(element)
+            self.open_tags[tag] += 1
             if tag in ARTICLE and element.doubted and not element.skipped:
-                for around in element.ancestors():
-                    around.holds_main |= tag == "main" or around.tag == "form"
-            self.links += tag == "a"
+                element.main, element.article = tag == "main", True
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes only void elements, as in browsers
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
                 self._pop_to(at)
@@ -222,10 +249,10 @@ class PageReader(HTMLParser):
         if holder.doubted:
             self.aside.append(data)
             self.aside_in = holder.doubted
-            self.aside_linked += len(data) if self.links else 0
+            self.aside_linked += len(data) if self.open_tags["a"] else 0
             return
         self.words.append(data)
-        if self.links:
+        if self.open_tags["a"]:
             self.linked += len(data)
 
     def misjudged(self) -> frozenset[int]:
@@ -236,24 +263,34 @@ class PageReader(HTMLParser):
         without tags of its own, so a paragraph of some length outside also
         counts as one for them.
         """
-        heavy = [e for e, points in self.weights.items() if e.holds_main or 2 * points > self.total]
+
+        def holds_main(e: Element) -> bool:
+            return e.main or e.tag == "form" and e.article
+
+        heavy = [e for e in self.elements if e.doubted is e and e.weight and (holds_main(e) or 2 * e.weight > self.total)]
         if not heavy:
             return frozenset()
-        articles = {a for holder, _, _ in self.blocks for a in holder.ancestors() if a.tag in ARTICLE}
+        articles = [e.number for e in self.elements if e.tag in ARTICLE and e.chars]
+        around = {self.elements[0].number: 0}  # how many of these hold each element
+        for e in self.elements[1:]:
+            around[e.number] = around[e.parent.number] + (e.tag in ARTICLE and e.chars > 0)
         story = any(len(text) >= PARAGRAPH and holder.link_share() < MANY_LINKS for holder, text, _ in self.blocks)
         return frozenset(
-            e.number for e in heavy if e.holds_main or articles.issubset(e.ancestors()) and not (story and e.kind == READER_TEXT)
+            e.number for e in heavy if holds_main(e) or around[e.number] == len(articles) and not (story and e.kind == READER_TEXT)
         )
 
 
 def read_page(html: str) -> PageReader:
     """Read a page, and once more if elements that looked like furniture turn out to hold the article."""
+    # A tag that the page ends in is no text.
+    unfinished = _TAG.search(html, html.rfind(">") + 1)
+    html = html[: unfinished.start()] if unfinished else html
 
     def read(spared: frozenset[int]) -> PageReader:
         page = PageReader(spared)
         page.feed(html)
         page.close()
-        page.end_block()
+        page.end_page()
         return page
 
     page = read(frozenset())
@@ -266,21 +303,31 @@ def main_text(html: str | None) -> str:
     page = read_page(html or "")
     if not page.blocks:
         return ""
-    holders = list(dict.fromkeys(e for holder, _, _ in page.blocks for e in holder.ancestors()))
+    holders: dict[Element, None] = {}
+    for holder, _, _ in page.blocks:
+        while holder and holder not in holders:
+            holders[holder] = None
+            holder = holder.parent
     best = max((e for e in holders if e.tag not in INLINE), key=Element.score)
-    whole = next((e for e in reversed(best.ancestors()) if e.tag in ARTICLE), None)
-    if whole:
-        return "\n\n".join(text for holder, text, _ in page.blocks if whole in holder.ancestors())
-    around = set(best.ancestors())
+    path = best.ancestors()
+    whole = next((e for e in reversed(path) if e.tag in ARTICLE), None)
+
+    # Other articles right beside it belong to the page's text too, and alone if this one's names tell of furniture.
+    beside = {e for e in holders if whole and e.tag == whole.tag and e.parent is whole.parent and not e.aside and e.link_share() < MANY_LINKS}
+    articles = beside if beside and whole.aside else beside | {whole}
+    around = set(path)
+    # For each element the outermost one around it that counts as a part of the page.
+    parts: dict[Element, Element | None] = {page.elements[0]: None if whole or best.parent else best}
+    for e in page.elements[1:]:
+        parts[e] = parts[e.parent] or (e if (e in articles if whole else e is best or e not in around) else None)
 
     def belongs(holder: Element, text: str, linked: int) -> bool:
-        """Whether a block is in the best element, or in a part beside it or beside those around it that isn't mostly links."""
-        path = holder.ancestors()
-        if best in path:
-            return True
-        if holder in around:
+        """Whether a block is in the article, or else in the best element or a part around it that isn't mostly links."""
+        part = parts[holder]
+        if whole or part is best:
+            return part is not None
+        if part is None:
             return linked < MANY_LINKS * len(text)
-        part = next(e for e in path if e.parent in around)
         return part.link_share() < MANY_LINKS or part.tag in HEADINGS and part.parent is best.parent
 
     return "\n\n".join(block[1] for block in page.blocks if belongs(*block))
@@ -295,9 +342,10 @@ def extract_main_text(df: DataFrame, html: str = "html", keep: list[str] | None
     the page's text.  Paragraphs pass
     points for their length and commas to the elements around them, discounted
     by the share of link text.  The whole ``article`` or ``main`` around the
-    best element is kept; without one, the best element and all text outside it
-    that isn't mostly links.
-    Null and empty pages, and pages without text, give an empty text.
+    best element is kept, and others right beside it; without one, the best
+    element and all text outside it that isn't mostly links.
+    Null and empty pages, and pages without text, give an empty text.  The time
+    a page takes grows with its length, however deep or broken its markup is.
     """
 
     def compute(pages: pa.Array) -> list[pa.Array]:

@@ -5,6 +5,7 @@ Everything here is a column expression, so scans run without Python workers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -38,14 +39,33 @@ ENCODINGS = {
 }
 LENGTH_BANDS = (24, 32, 48, 64, 128)
 BINS = 1000
-# Under one in a hundred random strings of any encoding and length from 20 has a p-value up to this.
-RANDOM_LOSS = 0.001
 # What may be a key: letters with digits, or mixed case with capitals side by side more than once, as a short key can lack digits.
 KEYLIKE = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[A-Z]{2}.*[a-z].*[A-Z]{2}"
 
 SPAN = "struct<start: bigint, kind_order: int, kind: string, end: bigint, value: string>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into about as many arrays as each holds items, so that folds over them copy little."""
+
+    def cut(all_items: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(all_items))), F.lit(1)).cast("int")
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), width)
+        return F.transform(starts, lambda start: F.slice(all_items, start, width))
+
+    return bound(items, cut)
+
+
+def running(values: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step`` has made of ``first`` before each of the values."""
+    return F.aggregate(values, F.array(first), lambda done, value: F.concat(done, F.array(step(F.element_at(done, -1), value))))
+
+
 def located(text: Column, pattern: str, group: int, least: int, kind: str, order: int) -> Column:
     """All leftmost non-overlapping matches of ``pattern`` with a long enough group, as an array of ``SPAN``.
 
@@ -53,20 +73,29 @@ def located(text: Column, pattern: str, group: int, least: int, kind: str, order
     of the texts between them.
     """
     whole, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-    matches = F.zip_with(whole, value, lambda w, v: F.struct(w.alias("whole"), v.alias("value")))
     # One more gap than matches: the text after the last.
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(whole))
-    paired = F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m["whole"].alias("whole"), m["value"].alias("value")))
+    steps = F.zip_with(gaps, whole, lambda gap, match: F.struct(F.char_length(gap).alias("gap"), F.char_length(match).alias("length")))
+    steps = F.zip_with(steps, value, lambda step, found: step.withField("value", found))
     empty = F.array().cast(f"array<{SPAN}>")
 
     def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.char_length(match["gap"])
-        end = start + F.char_length(match["whole"])
+        start = state["at"] + match["gap"]
+        end = start + match["length"]
         span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"), end.alias("end"), match["value"].alias("value"))
         long_enough = F.char_length(match["value"]) >= least
         return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(paired, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
+    def place(blocks: Column) -> Column:
+        passed = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda n, match: n + match["gap"] + match["length"]))
+        starts = F.slice(running(passed, F.lit(0).cast("long"), lambda at, n: at + n), 1, F.size(blocks))
+
+        def scan(block: Column, at: Column) -> Column:
+            return F.aggregate(block, F.struct(at.alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
+
+        return F.flatten(F.zip_with(blocks, starts, scan))
+
+    spans = bound(in_blocks(steps), place)
     possible = text.rlike(pattern)
     if kind in HINTS:
         possible = reduce(or_, (F.contains(text, F.lit(hint)) for hint in HINTS[kind])) & possible
@@ -157,32 +186,43 @@ def encoded_strings(text: Column) -> Column:
     return F.transform(F.filter(F.transform(spans, infer), lambda s: s["code"].isNotNull()), rate)
 
 
-def level(band: int) -> float:
-    """The false-discovery level of a length band: tests on short strings are weak, so these must look more random to stay."""
-    return 4 / (20, *LENGTH_BANDS)[band]
+def ordinary_limit(bins: dict[int, int], most_ordinary: float, most_lost: float) -> float:
+    """The p-value up to which strings are taken for ordinary text, from how many have each p-value bin.
+
+    Ordinary strings have small p-values, so the high ones tell how many of all
+    are random.  The limit is the least one that leaves at most the share
+    ``most_ordinary`` of ordinary strings among those reported, but never loses
+    more than the share ``most_lost`` of the random ones.
+    """
+
+    def above(p: float) -> float:
+        """The chance that the least of three tests' p-values, times three, is higher."""
+        return (1 - p / 3) ** 3
+
+    random = sum(n for edge, n in bins.items() if edge > BINS / 2) / above(0.5)
+    reported = sum(bins.values())
+    limit = 0.0
+    for edge in range(BINS):
+        if 1 - above(edge / BINS) > most_lost:
+            break
+        limit = edge / BINS
+        reported -= bins.get(edge, 0)
+        if reported - random * above(limit) <= most_ordinary * reported:
+            break
+    return limit
 
 
-def ordinary_limits(documents: DataFrame) -> dict[tuple[str, int], float]:
-    """For each encoding and length band the p-value up to which strings are taken for ordinary text.
+def ordinary_limits(documents: DataFrame, most_ordinary: float = 0.05, most_lost: float = 0.01) -> dict[tuple[str, int], float]:
+    """The ``ordinary_limit`` of each encoding and length band over all strings of the corpus.
 
-    The Benjamini-Hochberg step-up over all candidates of the corpus: of the
-    strings called ordinary, at most the band's ``level`` are expected to be
-    random.  Among many ordinary strings that limit would rise until it took a
-    good share of the keys, so it never exceeds ``RANDOM_LOSS``.  Counts by p-value bin are all that leaves the tasks.
+    Counts by p-value bin are all that leaves the tasks.
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select(F.explode(encoded_strings(text)).alias("s"))
-    binned = found.groupBy("s.encoding", "s.band", F.ceil(F.col("s.p") * BINS).alias("bin")).count().collect()
-    limits = {}
-    for group in {(r["encoding"], r["band"]) for r in binned}:
-        rows = sorted((r["bin"], r["count"]) for r in binned if (r["encoding"], r["band"]) == group)
-        total, below, limit = sum(n for _, n in rows), 0, 0.0
-        for edge, n in rows:
-            below += n
-            if edge / BINS <= level(group[1]) * below / total:
-                limit = edge / BINS
-        limits[group] = min(limit, RANDOM_LOSS)
-    return limits
+    binned: dict[tuple[str, int], dict[int, int]] = {}
+    for row in found.groupBy("s.encoding", "s.band", F.ceil(F.col("s.p") * BINS).alias("bin")).count().collect():
+        binned.setdefault((row["encoding"], row["band"]), {})[row["bin"]] = row["count"]
+    return {group: ordinary_limit(bins, most_ordinary, most_lost) for group, bins in binned.items()}
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -222,18 +262,35 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mask``; all rows stay, and null texts stay null."""
-    found = find_secrets(documents)
+    names = documents.columns
+    row = F.struct(*(F.col(c) for c in names)).alias("row")
+    found = find_secrets(documents.select(row, "text"))
     text = F.col("text")
 
-    def cut(state: Column, span: Column) -> Column:
-        # A span that begins inside the last one only makes it longer.
-        before = F.substring(text, state["at"] + 1, (span["start"] - state["at"]).cast("int"))
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"].cast("int")).alias("at"), out.alias("out"))
+    def mask_block(part: Column, spans: Column, origin: Column, at: Column) -> Column:
+        """``part``, the text from ``origin`` on, masked from ``at`` on; its pieces in an array."""
+
+        def cut(state: Column, span: Column) -> Column:
+            # A span that begins inside the last one only makes it longer.
+            before = F.substring(part, state["at"] - origin + 1, span["start"].cast("int") - state["at"])
+            pieces = F.when(span["start"] >= state["at"], F.concat(state["pieces"], F.array(before, F.lit(mask)))).otherwise(state["pieces"])
+            return F.struct(F.greatest(state["at"], span["end"].cast("int")).alias("at"), pieces.alias("pieces"))
+
+        return F.aggregate(spans, F.struct(at.alias("at"), F.array().cast("array<string>").alias("pieces")), cut, lambda s: s["pieces"])
+
+    def masked(blocks: Column) -> Column:
+        reached = F.transform(blocks, lambda spans: F.array_max(F.transform(spans, lambda s: s["end"].cast("int"))))
+        ends = running(reached, F.lit(0), lambda at, end: F.greatest(at, end))
+
+        def one(spans: Column, at: Column) -> Column:
+            part = F.substring(text, at + 1, F.element_at(spans, -1)["start"].cast("int") - at)
+            return bound(part, lambda p: mask_block(p, spans, at, at))
+
+        kept = F.flatten(F.zip_with(blocks, F.slice(ends, 1, F.size(blocks)), one))
+        return F.concat(F.array_join(kept, ""), bound(F.element_at(ends, -1), lambda at: F.substring(text, at + 1, F.char_length(text))))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("secret_spans", start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, masked).otherwise(text)).select(documents.columns)
+    clean = F.when(F.size("secret_spans") > 0, bound(in_blocks(F.col("secret_spans")), masked)).otherwise(text)
+    return found.select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names))
 
 
 def secret_report(documents: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from matchscope.llm.batches import add_columns, chunks
 from matchscope.session import materialize
 
 FOLDS = 5
-LEXICON_SIZE = 5000
 LEAST_DOCUMENTS = 5
 LEAST_Z = 5.0
 NEAR_WORDS = 5
@@ -55,11 +54,11 @@ def fold() -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(FOLDS))
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, size: int) -> dict[str, float]:
     """Stems that toxic texts use more often than others, with the logarithm of how much more often.
 
     Counts documents over all rows of ``labelled`` (``text``, ``toxic``); at
-    most ``LEXICON_SIZE`` stems, the most significant, come to the driver.
+    most ``size`` stems, the most significant, come to the driver.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +90,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     pooled = (F.col("bad") + F.col("good") + 1) / (bad + good + 2)
     z = (rate_bad - rate_good) / F.sqrt(pooled * (1 - pooled) * (1 / bad + 1 / good))
     scored = by_stem.where("stem != ''").select("stem", z.alias("z"), F.log(rate_bad / rate_good).alias("weight"))
-    best = scored.where((F.col("z") >= LEAST_Z) & (F.col("weight") >= 1)).orderBy(F.desc("z"), "stem").limit(LEXICON_SIZE)
+    best = scored.where((F.col("z") >= LEAST_Z) & (F.col("weight") >= 1)).orderBy(F.desc("z"), "stem").limit(size)
     return {row["stem"]: row["weight"] for row in best.collect()}
 
 
@@ -164,17 +163,22 @@ def add_features(df: DataFrame, lexicon: dict[str, float], keep: list[str] | Non
     return add_columns(df, "text", "features array<double>", compute, keep)
 
 
-def fit(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, float], GBTClassificationModel, IsotonicRegressionModel] | float:
+def fit(
+    documents: DataFrame, labels: DataFrame, labelled: int = 100_000, lexicon_size: int = 5000
+) -> tuple[dict[str, float], GBTClassificationModel, IsotonicRegressionModel] | float:
     """Learn words, trees and calibration from separate folds of the labelled documents.
 
-    Several labels of a document count as toxic if one does; null labels are
-    ignored.  If the folds of trees and calibration lack toxic or clean
+    At most ``labelled`` of them are learned from, drawn by a hash of their ids,
+    so the ids fit in every task and no text is shuffled to meet its label.
+    The lexicon holds at most ``lexicon_size`` stems.  Several labels of a
+    document count as toxic if one does; null labels are ignored.  If the folds of trees and calibration lack toxic or clean
     documents there is nothing to fit, and the share of toxic ones is returned.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
-    texts = documents.select("doc_id", "text")
-    lexicon = learn_lexicon(texts.where(fold().isin(1, 2)).join(known, "doc_id"))
-    examples = add_features(texts.where(fold().isin(3, 4)), lexicon, keep=["doc_id"]).join(known, "doc_id")
+    known = materialize(known.where(fold() != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled), "toxicity-labels")
+    texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    lexicon = learn_lexicon(texts.where(fold().isin(1, 2)), lexicon_size)
+    examples = add_features(texts.where(fold().isin(3, 4)), lexicon, keep=["doc_id", "toxic"])
     examples = materialize(examples.select(fold().alias("fold"), array_to_vector("features").alias("features"), "toxic"), "toxicity-features")
     seen = {(r["fold"], r["toxic"]): r["count"] for r in examples.groupBy("fold", "toxic").count().collect()}
     if len(seen) < 4:
@@ -196,13 +200,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
         kept = [c for c in (documents.columns if keep is None else keep) if c.lower() not in ("score", "predicted")]
         return documents.select(*kept, F.lit(model).alias("score"), F.lit(int(model >= 0.5)).alias("predicted"))
     lexicon, trees, calibration = model
-    featured = add_features(documents, lexicon, keep)
-    kept = [c for c in featured.columns if c.lower() not in ("features", "score", "predicted")]
-    rated = trees.transform(featured.select(*kept, array_to_vector("features").alias("features")))
-    rated = rated.withColumn("rated", vector_to_array("probability")[1]).select(*kept, "rated")
-    scored = calibration.transform(rated)
+    names = [c for c in (documents.columns if keep is None else keep) if c.lower() not in ("score", "predicted")]
+    # The models add columns of their own, which must not meet the input's.
+    row = F.struct(*names).alias("row") if names else F.lit(None).alias("row")
+    featured = add_features(documents.select(row, "text"), lexicon, ["row"])
+    rated = trees.transform(featured.select("row", array_to_vector("features").alias("features")))
+    scored = calibration.transform(rated.select("row", vector_to_array("probability")[1].alias("rated")))
     score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction")))
-    return scored.select(*kept, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return scored.select(*(F.col("row")[c].alias(c) for c in names), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
 def document_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:

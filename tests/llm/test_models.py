@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchscope.llm import language, main_text, toxicity
 
@@ -34,6 +36,18 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert sum(g >= 0.5 for g in good) / len(good) < 0.02
 
 
+def test_toxicity_learns_from_a_bounded_sample(spark, data_dir):
+    """Any number of labels can be learned from, and columns named like a model's own pass through."""
+    root = os.path.join(data_dir, "sf0.01")
+    docs, labels = (spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in ("documents", "labels"))
+    lexicon, *_ = toxicity.fit(docs, labels, labelled=400, lexicon_size=3)
+    assert len(lexicon) <= 3
+    named = docs.select("doc_id", "text", *(F.lit("own").alias(c) for c in ("prediction", "probability", "rawPrediction", "features")))
+    scored = toxicity.score_toxicity(named, labels)
+    assert scored.columns == [*named.columns, "score", "predicted"]
+    assert scored.where("prediction = 'own' and features = 'own' and score between 0 and 1").count() == docs.count()
+
+
 def test_toxicity_without_labels(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id bigint, toxic int")
     assert toxicity.document_toxicity(odd_documents, labels).where("score between 0 and 1").count() == odd_documents.count()
@@ -96,3 +110,25 @@ def test_text_beside_the_best_element():
     assert blocks[:2] == ["Lead", "Title"] and blocks[-3:] == ["A short note.", "Loose words", "End"] and len(blocks) == 9
     deeper = f"<body><div>{links}<div>{STORY}</div></div><section><p>One level away.</p></section></body>"
     assert main_text.main_text(deeper).endswith("end.\n\nOne level away.") and "Two" not in main_text.main_text(deeper)
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<a " * 300_000 + ">", "<!--" * 250_000 + ">", "<div>" * 200_000, "<div>a" * 150_000, "<div class=ad>a" * 60_000, "<![x" * 200_000 + ">", "<b>" * 100_000 + "x<hr>" * 100_000],
+    ids=["tag", "comment", "deep", "deep-text", "deep-adverts", "section", "inline"],
+)
+def test_long_broken_pages(page):
+    """Each takes seconds: the time grows with the length alone."""
+    started = time.monotonic()
+    assert main_text.main_text(page + "<p>End").endswith("End") or "class=ad" in page
+    assert time.monotonic() - started < 20
+
+
+def test_articles_side_by_side():
+    other = "<article><p>The second, just as good.</p></article><article><p><a href=/x>Read this, and that</a></p></article>"
+    assert main_text.main_text(f"<body><article><p>The first, with text.</p></article>{other}") == "The first, with text.\n\nThe second, just as good."
+    assert main_text.main_text("<p>Text & more <b class='cut off") == "Text & more"
+
+
+def test_no_pages(spark):
+    assert main_text.page_texts(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,6 +16,8 @@ def test_stages(spark, scratch):
         (6, f"{other} password = abcdefgh12"), (None, "Nobody gave this text an identifier, so it simply stays where it is."),
     ]
     docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    clashes = {"score": F.lit(7.5), "n_words": F.lit("own"), "fingerprint": F.lit(b"x"), "known_spans": F.lit(None).cast("int")}
+    docs = docs.withColumns(clashes)
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     left = []
@@ -21,6 +25,7 @@ def test_stages(spark, scratch):
         kept = stage(spark, docs, scratch)
         assert kept.schema.names == docs.schema.names
         docs = spark.createDataFrame(kept.collect(), docs.schema)
+        assert {(r["score"], r["n_words"], bytes(r["fingerprint"]), r["known_spans"]) for r in docs.collect()} == {(7.5, "own", b"x", None)}
         left.append(sorted((r["doc_id"] or 0) for r in docs.collect()))
     assert left == [[0, 1, 2, 2, 5, 6], [0, 1, 5, 6], [0, 1, 6], [0, 1, 6]]
     assert {r["text"] for r in docs.where("doc_id = 6").collect()} == {f"{other} [secret]"}
@@ -42,3 +47,9 @@ def test_different_texts_under_one_id_stay(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert kept.schema.names == docs.schema.names
     assert sorted((r["doc_id"], r["text"].lower()) for r in kept.collect()) == sorted([(3, bread.lower()), (7, bridge.lower()), (7, lake.lower())])
+
+
+def test_empty_tables(spark, scratch, no_documents):
+    no_documents.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

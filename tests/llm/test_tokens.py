@@ -38,6 +38,17 @@ def test_pieces_encode_like_the_whole(text):
     assert [i for p in cut for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t", " \r\n\u3000"])
+def test_long_white_space(tokenizers, space):
+    """Runs that the library still takes encode as it does; longer ones, which end it, decode to themselves."""
+    ranks = os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken")
+    encoding = bpe.load_encoding(ranks)
+    for text in (f"a.{space * 30_000}b {space * 12_000}", space * 20_000, f"{space * 10_000}\x1c !{space * 10_001}7"):
+        assert np.frombuffer(bpe.encode_text(ranks, text), "<u4").tolist() == encoding.encode_ordinary(text)
+    text = f"one {space * 5_000_000}two"
+    assert encoding.decode(np.frombuffer(bpe.encode_text(ranks, text), "<u4").tolist()) == text
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("abT1 ,.'\n\t sé漢!"), max_size=60))
 @example(text="a \0b \0")
