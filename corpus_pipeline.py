@@ -12,14 +12,29 @@ from matchscope.llm.queries import tokenizer_file
 from matchscope.session import materialize
 
 
+# What the operators read; they add columns of their own, which must not replace others of the input.
+READ = ("doc_id", "text", "lang")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The columns of ``READ``, with all others inside one."""
+    others = [c for c in docs.columns if c not in READ]
+    return docs.select(*READ, F.struct(F.lit(0).alias("_"), *others).alias("other_columns"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` as ``packed`` put them away."""
+    return found.select(*(F.col(c) if c in READ else F.col("other_columns")[c].alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that have no language: null texts and texts without letters.
 
     Without labelled documents no language can be learned and every prediction
     is unknown, so a text with letters stays whatever was predicted.
     """
-    found = language.identify_documents(docs)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    found = language.identify_documents(packed(docs))
+    return unpacked(found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,15 +46,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     groups = simhash.near_duplicates(docs, shingle=3, distance=3)
     chosen = (F.col("doc_id") == F.col("component_id")) & (F.col("fingerprint") == F.col("first_fingerprint"))
     first = groups.where(chosen).select("doc_id", "fingerprint").distinct()
-    named = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi")
+    named = packed(docs).join(first.select("doc_id").distinct(), "doc_id", "left_semi")
     kept = simhash.fingerprints(named, shingle=3).join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    return unpacked(kept, docs).unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(docs.columns)
+    found = decontaminate.find_passages(packed(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return unpacked(found.where("n_hit = 0"), docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
