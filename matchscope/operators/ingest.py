@@ -20,8 +20,12 @@ def with_coordinates(df: DataFrame) -> DataFrame:
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
-    """One row per ``eventid`` with all delivered columns plus parsed ``x``, ``y``."""
-    return with_coordinates(raw.dropDuplicates(["eventid"]))
+    """One row per ``eventid`` with all delivered columns plus parsed ``x``, ``y``.
+
+    Copies are equal in all columns, so whole rows are compared, which hashes
+    them instead of sorting.
+    """
+    return with_coordinates(raw.distinct())
 
 
 def quarantine(clean: DataFrame) -> DataFrame:

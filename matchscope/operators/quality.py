@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from matchscope.functions import parse_position
 from matchscope.operators.events import distinct_events
+from matchscope.operators.intervals import DEFAULT_BUCKET_MS, interval_join
+from matchscope.schemas import SEGMENT_KEY
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
@@ -109,3 +111,26 @@ def approx_event_profile(events: DataFrame, rsd: float = 0.01, few_rows: int = 1
             F.col("matches").cast("double").alias("approx_matches"),
         )
     )
+
+
+def snapshot_coverage_audit(frames: DataFrame, segments: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Per segment, whether its counter changes rest on the same participants at both ends.
+
+    A participant with a snapshot (with experience) at only one of the earliest
+    and the latest frame time inside the window would pass for a jump in the
+    summed counters.  The frames of one time are gathered to one row before they
+    meet the windows.
+    """
+    counted = F.when(F.col("xp").isNotNull(), F.col("participantid"))
+    times = frames.groupBy("matchid", F.col("timestamp").alias("frame_time")).agg(F.collect_set(counted).alias("present"))
+    windows = segments.select(*SEGMENT_KEY, "start_time", "end_time")
+    ends = interval_join(times, windows, time_col="frame_time", bucket_ms=bucket_ms).groupBy(*SEGMENT_KEY).agg(
+        F.count(F.lit(1)).alias("times"), F.min_by("present", "frame_time").alias("first"), F.max_by("present", "frame_time").alias("last")
+    )
+    uneven = F.size(F.array_except("first", "last")) + F.size(F.array_except("last", "first"))
+    found = segments.select(*SEGMENT_KEY).join(ends, SEGMENT_KEY, "left").select(
+        *SEGMENT_KEY,
+        F.coalesce("times", F.lit(0)).cast("long").alias("snapshot_times"),
+        F.coalesce(uneven, F.lit(0)).cast("long").alias("uneven_participants"),
+    )
+    return found.withColumn("reliable", (F.col("snapshot_times") >= 2) & (F.col("uneven_participants") == 0))

@@ -77,6 +77,20 @@ def sequence_context(
     return out.drop("_pos", "_before", "_carry", *[f"_lag_{c}" for c in carry])
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Adds the greatest ``value`` of a row and those before it within ``keys`` (null before the first).
+
+    ``df`` must carry the chunk column, as for :func:`sequence_context`.
+    """
+    keys, order = list(keys), list(order)
+    df = df.withColumn("_value", value)
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = df.groupBy(*keys, CHUNK).agg(F.max("_value").alias("_max"))
+    before = chunks.select(*keys, CHUNK, F.max("_max").over(earlier).alias("_before"))
+    so_far = F.max("_value").over(Window.partitionBy(*keys, CHUNK).orderBy(*order))
+    return df.withColumn("_value", so_far).join(before, [*keys, CHUNK]).withColumn(name, F.greatest("_value", "_before")).drop("_value", "_before")
+
+
 def kill_steps(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, keep_chunk: bool = False) -> DataFrame:
     """Each distinct champion kill with its gap and distance to the match's previous kill.
 
@@ -148,6 +162,31 @@ def fight_segments(
     )
 
 
+def fight_duration_profile(
+    events: DataFrame, max_gap_ms: int = 60_000, max_distance: float = 5_000, chunk_ms: int = DEFAULT_CHUNK_MS
+) -> DataFrame:
+    """How long each fight of :func:`fight_segments` lasts and how many linked kills it has.
+
+    A run is named by the number of the last kill before it that isn't linked,
+    which is carried across chunks to every member.  Runs are then summed with
+    partial aggregation, so one endless fight never fills a task.
+    """
+    steps = kill_steps(events, chunk_ms, keep_chunk=True)
+    steps = materialize(steps.withColumn("linked", is_linked(F.col("gap_ms"), F.col("distance"), max_gap_ms, max_distance)), "kill_links")
+    named = running_max(steps, ["matchid"], ORDER, F.when(~F.col("linked"), F.col("kill_number")), "run")
+    runs = named.filter("linked").groupBy("matchid", "run").agg(
+        F.min(F.struct(*ORDER, CHUNK)).alias("anchor"),
+        (F.max("timestamp") - F.min("timestamp")).alias("duration_ms"),
+        F.count(F.lit(1)).alias("linked_kills"),
+    )
+    runs = materialize(runs.select("matchid", "anchor.*", "duration_ms", "linked_kills"), "fight_runs")
+    runs = sequence_context(runs, ["matchid"], ORDER, number="run_number")
+    label = F.concat(F.lit(FIGHT_LABEL), (F.col("run_number") - 1).cast("string"))
+    return runs.filter("run_number > 1").select(
+        "matchid", label.alias("segment"), F.col("eventid").alias("anchor_eventid"), "duration_ms", "linked_kills"
+    )
+
+
 def fight_grid_sweep(
     events: DataFrame,
     gaps: Sequence[int] = (15_000, 30_000, 60_000),

@@ -7,12 +7,13 @@ real keys and exercise the largest one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchscope.operators import explore, matches, quality
 from matchscope.plans.segmentation import largest_match
-from matchscope.sources import read_table
+from matchscope.session import run_dir
+from matchscope.sources import read_table, write_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -103,4 +104,8 @@ def valid_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def participant_stats_expand(spark: SparkSession, root: str) -> DataFrame:
-    return matches.participant_stats_expand(_t(spark, root, "participants"))
+    """The expanded records; how many are invalid is stored beside them as ``report``."""
+    out, counted = run_dir(spark, "participant_stats"), Observation()
+    write_table(matches.participant_stats_expand(_t(spark, root, "participants"), observation=counted), f"{out}/stats")
+    write_table(spark.createDataFrame([counted.get]), f"{out}/report")
+    return spark.read.parquet(f"{out}/stats")

@@ -8,7 +8,7 @@ from matchscope.operators import ingest, matches
 from matchscope.schemas import MATCHES
 from matchscope.session import run_dir
 from matchscope.sources import read_delivery, write_table
-from matchscope.sources.store import read_matches, read_store, upsert_matches
+from matchscope.sources.store import read_store, upsert_matches
 
 
 def ingest_events(spark: SparkSession, raw: DataFrame, out: str) -> dict:
@@ -46,7 +46,7 @@ def merge_match_versions(spark: SparkSession, table: str, batch: DataFrame) -> N
     """
     batch = batch.select(*MATCHES.fieldNames())
     affected = batch.select("matchid").distinct()
-    current = read_matches(spark, table, MATCHES, affected)
+    current = read_store(spark, table, MATCHES, affected)
     merged = matches.version_state(current.unionByName(batch))
     upsert_matches(spark, table, merged, affected)
 
@@ -56,8 +56,9 @@ def published_matches(spark: SparkSession, table: str) -> tuple[DataFrame, DataF
     return matches.resolve_versions(read_store(spark, table, MATCHES))
 
 
-def match_versions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "match_versions")
+def match_versions_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Merge the delivered versions into the match table below ``state``, or into an empty one; return its latest versions."""
+    out = state or run_dir(spark, "match_versions")
     merge_match_versions(spark, f"{out}/state", read_delivery(spark, root, "matches"))
     latest, conflicts = published_matches(spark, f"{out}/state")
     write_table(conflicts, f"{out}/conflicts")

@@ -1,7 +1,7 @@
 """Model jobs: moments, z-scores, archetype fits and their diagnostics.
 
 Jobs read the segments, features and standardized matrix that earlier jobs left
-in ``tables``, a lasting folder, and store those that are missing; without it
+in ``tables``, a database of the catalog, and store those that are missing; without it
 each call builds its own.  ``standardize_features`` replaces the stored matrix.
 A lost executor only re-reads files.  Jobs that score against *given*
 archetypes use three extreme segments of the data as the archetype matrix
@@ -27,13 +27,12 @@ CHOSEN_K = 5
 
 def stored_matrix(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
     """The stored standardized model matrix, built from the stored features."""
-    tables = tables or run_dir(spark, "tables")
 
     def build() -> DataFrame:
         matrix = arch.model_matrix(stored_features(spark, root, tables))
         return arch.standardize(matrix, arch.collect_moments(arch.feature_moments(matrix)))
 
-    return kept_table(spark, f"{tables}/standardized", build, refresh)
+    return kept_table(spark, tables, "standardized", build, refresh)
 
 
 def _z(spark: SparkSession, root: str, tables: str | None) -> DataFrame:

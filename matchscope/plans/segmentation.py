@@ -1,9 +1,9 @@
 """Segmentation and window-feature jobs.
 
-Jobs that take ``tables``, a lasting folder, use the segments and features that
+Jobs that take ``tables``, a database of the catalog, use the segments and features that
 earlier jobs left there and store those that are missing.  ``segment_windows``
 and ``segment_features`` always compute theirs anew and replace them.  Without
-it, each call works in a fresh folder.
+it, each call builds its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from matchscope.functions import rounded_minutes
 from matchscope.operators import features as feat
 from matchscope.operators import intervals, sequences
 from matchscope.schemas import SEGMENT_KEY
-from matchscope.session import materialize, run_dir
+from matchscope.session import materialize
 from matchscope.sources import read_table
 from matchscope.sources.store import kept_table
 
@@ -30,18 +30,16 @@ def _frames(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_segments(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
     """The stored segment windows."""
-    path = f"{tables or run_dir(spark, 'tables')}/segments"
-    return kept_table(spark, path, lambda: intervals.segment_windows(_events(spark, root)), refresh)
+    return kept_table(spark, tables, "segments", lambda: intervals.segment_windows(_events(spark, root)), refresh)
 
 
 def stored_features(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
     """The stored feature table, built from the stored segments."""
-    tables = tables or run_dir(spark, "tables")
 
     def build() -> DataFrame:
         return feat.segment_features(_events(spark, root), _frames(spark, root), stored_segments(spark, root, tables))
 
-    return kept_table(spark, f"{tables}/features", build, refresh)
+    return kept_table(spark, tables, "features", build, refresh)
 
 
 def objective_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ from matchscope.operators import matches
 from matchscope.plans.ingest import published_matches
 from matchscope.schemas import GAME_EVENTS, MATCHES, PARTICIPANT_FRAMES
 from matchscope.session import run_dir
-from matchscope.sources import read_table
-from matchscope.sources.store import replace_table
+from matchscope.sources import read_table, write_table
+from matchscope.sources.store import read_store
 from matchscope.streaming import jobs
 
 
@@ -33,15 +33,16 @@ def stream_match_upsert(spark: SparkSession, root: str, state: str | None = None
     out = state or run_dir(spark, "stream_match_upsert")
     jobs.upsert_match_stream(spark, _stream(spark, root, "matches", MATCHES), f"{out}/state", f"{out}/checkpoint")
     latest, conflicts = published_matches(spark, f"{out}/state")
-    replace_table(conflicts, f"{out}/conflicts")
+    write_table(conflicts, f"{out}/conflicts")
     return latest
 
 
 def stream_live_kill_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Kill counts of all matches by their latest versions; ``state/counts`` follows every batch while the stream runs."""
     out = state or run_dir(spark, "stream_live_kill_counts")
-    jobs.live_kills(spark, _stream(spark, root, "game_events", GAME_EVENTS), f"{out}/kills", f"{out}/checkpoint")
-    kills = spark.read.schema("eventid long, matchid long, timestamp long, ingest_time timestamp").parquet(f"{out}/kills")
-    return jobs.kill_count_table(kills, matches.latest_matches(read_table(spark, root, "matches")))
+    latest = matches.latest_matches(read_table(spark, root, "matches"))
+    jobs.live_kills(spark, _stream(spark, root, "game_events", GAME_EVENTS), latest, f"{out}/kills", f"{out}/counts", f"{out}/checkpoint")
+    return jobs.kill_count_table(read_store(spark, f"{out}/kills", jobs.KILLS), latest)
 
 
 def stream_fight_segments(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -30,13 +30,20 @@ def build_session(master: str | None = None, app_name: str = "matchscope", conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, else the warehouse, which all machines share too.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, else the warehouse.
 
     Jobs write intermediate and result tables below it, so they survive the
-    loss of any executor.  The library never invents a machine-local folder.
+    loss of any executor.  On a cluster a warehouse on the local disk, which is
+    Spark's default, would lose them, so that is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return (value or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if value:
+        return value.rstrip("/")
+    value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    _, files = hadoop_path(spark, value)
+    if files.getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every machine can reach")
+    return value
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -61,6 +68,17 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Like :func:`materialize` of what ``build`` returns, and remove the intermediates it made."""
+    path = run_dir(spark, name)
+    made = _intermediates.get()
+    if made is not None:
+        made.append(path)
+    with temporary_tables(spark):
+        build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """``path`` and the file system that holds it, whichever store that is."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,11 +1,11 @@
-"""Tables that keep their place: replaced as a whole, or updated match by match.
-
-A table is a folder of numbered parts.  A part counts once its marker in
-``_committed`` exists, which is written last, so a stopped write changes
-nothing and no reader sees half a part.  A whole part replaces all parts before
-it; an update replaces the matches it names and holds only their rows, so it
-costs what those matches cost.  Parts that no longer count stay for readers
-still at work, and can be deleted by hand.  A table takes one writer at a time.
+"""Tables that keep their place: named ones in the catalog, and ones updated match by match.
+
+A table updated match by match is a folder with two Parquet tables, both
+partitioned by the number of the batch that was written: ``rows``, and
+``matches``, the matches that a batch replaces.  A match's rows are those of its
+newest batch.  ``matches`` is written last, so a stopped write changes nothing
+and can be repeated.  A table takes one writer at a time; what newer batches
+replaced stays for readers still at work.
 """
 
 from __future__ import annotations
@@ -16,73 +16,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchscope.session import hadoop_path, temporary_tables
+from matchscope.session import hadoop_path, settled, shared_dir, temporary_tables
 
-COMMITTED = "_committed"
-WHOLE, UPDATE = "whole", "update"
-# Columns of updates: the part's number, and whether a row only names a match that the part replaces.
-PART, NAMED = "_part", "_named"
-PART_FIELDS = [T.StructField(PART, T.LongType()), T.StructField(NAMED, T.BooleanType())]
-# Updates are folded into a new whole part once there are more than these and they outweigh the last one.
-FEW_UPDATES = 8
+BATCH = "_batch"
+MATCHES_SCHEMA = f"matchid bigint, {BATCH} bigint"
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
-    folder, files = hadoop_path(spark, path)
-    return sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
-
-
-def _live_parts(spark: SparkSession, path: str) -> list[str]:
-    """The newest whole part and the updates since."""
-    names = _names(spark, f"{path}/{COMMITTED}")
-    return names[max((i for i, n in enumerate(names) if n.endswith(WHOLE)), default=0):]
-
-
-def _next_number(spark: SparkSession, path: str) -> int:
-    return 1 + max((int(n.split("-")[0]) for n in _names(spark, path) if n != COMMITTED), default=0)
-
-
-def _write_part(df: DataFrame, path: str, number: int, kind: str) -> None:
-    name = f"{number:09d}-{kind}"
-    df.write.parquet(f"{path}/{name}")
-    marker, files = hadoop_path(df.sparkSession, f"{path}/{COMMITTED}/{name}")
-    files.create(marker, False).close()
+def save_named(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` in place of an earlier one; return the stored table.
 
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the whole table at ``path`` in place of any earlier one; return the stored table."""
+    Its files lie below the shared folder.  ``df`` must not read the table that it replaces.
+    """
     spark = df.sparkSession
-    _write_part(df, path, _next_number(spark, path), WHOLE)
-    return spark.read.parquet(f"{path}/{_live_parts(spark, path)[0]}")
+    database, _, _ = name.rpartition(".")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    path = f"{shared_dir(spark)}/matchscope/tables/{name.replace('.', '/')}"
+    df.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
 
+def kept_table(spark: SparkSession, database: str | None, name: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+    """The table ``name`` that an earlier job left in ``database``; built first if there is none, or anew with ``refresh``.
 
-def kept_table(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
-    """The table that an earlier job left at ``path``; built first if there is none, or anew with ``refresh``."""
-    parts = [] if refresh else _live_parts(spark, path)
-    if parts:
-        return spark.read.parquet(f"{path}/{parts[0]}")
-    with temporary_tables(spark):
-        return replace_table(build(), path)
+    Without a database it is built for the caller alone.
+    """
+    if database is None:
+        return settled(spark, build, name)
+    if refresh or not spark.catalog.tableExists(f"{database}.{name}"):
+        with temporary_tables(spark):
+            return save_named(build(), f"{database}.{name}")
+    return spark.table(f"{database}.{name}")
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of a table updated match by match; empty before the first update."""
-    parts = _live_parts(spark, path)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    stored = spark.read.schema(T.StructType(schema.fields + PART_FIELDS)).parquet(*[f"{path}/{p}" for p in parts])
-    latest = stored.where(NAMED).groupBy("matchid").agg(F.max(PART).alias("_latest"))
-    rows = stored.where(F.col(NAMED).isNull()).join(latest, "matchid", "left")
-    return rows.where(F.coalesce(PART, F.lit(0)) == F.coalesce("_latest", F.lit(0))).select(*schema.fieldNames())
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder, files = hadoop_path(spark, path)
+    return files.exists(folder)
 
 
-def read_matches(spark: SparkSession, path: str, schema: T.StructType, matchids: DataFrame) -> DataFrame:
-    """Stored rows of the given matches only; parts are sorted by match, so the range of ids skips most others."""
-    low, high = matchids.agg(F.min("matchid"), F.max("matchid")).first()
-    if low is None:
+def read_store(spark: SparkSession, path: str, schema: T.StructType, matchids: DataFrame | None = None) -> DataFrame:
+    """The rows of a table updated match by match, or those of ``matchids`` only; empty before the first update."""
+    if not _exists(spark, f"{path}/matches"):
         return spark.createDataFrame([], schema)
-    near = read_store(spark, path, schema).where(F.col("matchid").between(low, high))
-    return near.join(matchids.select("matchid").distinct(), "matchid", "left_semi").select(*schema.fieldNames())
+    replaced = spark.read.schema(MATCHES_SCHEMA).parquet(f"{path}/matches")
+    if matchids is not None:
+        replaced = replaced.join(matchids.select("matchid").distinct(), "matchid", "left_semi")
+    newest = replaced.groupBy("matchid").agg(F.max(BATCH).alias(BATCH))
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(f"{path}/rows")
+    return rows.join(newest, ["matchid", BATCH]).select(*schema.fieldNames())
 
 
 def upsert_matches(spark: SparkSession, path: str, rows: DataFrame, matchids: DataFrame) -> None:
@@ -94,19 +75,8 @@ def upsert_matches(spark: SparkSession, path: str, rows: DataFrame, matchids: Da
     named = matchids.select("matchid").where("matchid is not null").distinct()
     if named.isEmpty():
         return
-    number = _next_number(spark, path)
-    update = rows.where("matchid is not null").unionByName(named.withColumn(NAMED, F.lit(True)), allowMissingColumns=True)
-    _write_part(update.withColumn(PART, F.lit(number).cast("long")).sortWithinPartitions("matchid"), path, number, UPDATE)
-    parts = _live_parts(spark, path)
-    if len(parts) > FEW_UPDATES and _outweighed(spark, path, parts):
-        whole = read_store(spark, path, rows.schema).sortWithinPartitions("matchid")
-        _write_part(whole, path, number + 1, WHOLE)
-
-
-def _outweighed(spark: SparkSession, path: str, parts: list[str]) -> bool:
-    """Whether the updates among ``parts`` take as much space as the whole part they follow."""
-    sizes = {WHOLE: 0, UPDATE: 0}
-    for part in parts:
-        folder, files = hadoop_path(spark, f"{path}/{part}")
-        sizes[part.split("-")[1]] += files.getContentSummary(folder).getLength()
-    return sizes[UPDATE] >= sizes[WHOLE]
+    # Rows of a stopped write count too, so that its number isn't used again.
+    written = [spark.read.schema(MATCHES_SCHEMA).parquet(f"{path}/{t}").agg(F.max(BATCH)).first()[0] for t in ("rows", "matches") if _exists(spark, f"{path}/{t}")]
+    batch = F.lit(1 + max((n for n in written if n is not None), default=0)).cast("long")
+    for table, df in (("rows", rows.where("matchid is not null")), ("matches", named)):
+        df.withColumn(BATCH, batch).write.mode("append").partitionBy(BATCH).parquet(f"{path}/{table}")

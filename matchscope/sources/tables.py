@@ -7,9 +7,12 @@ fails the job up front instead of silently producing nulls downstream.
 
 from __future__ import annotations
 
+import secrets
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchscope.schemas import TABLES
@@ -48,8 +51,8 @@ def read_delivery(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but compare the schemas of all files, as newly delivered data needs.
 
     Spark merges the files' schemas in a distributed step.  A column of another
-    type, or one that is not declared, such as a renamed one, in any file fails;
-    a column that some file merely lacks reads as null there.
+    type, or one that is not declared, such as a renamed one, in any file fails.
+    So does, once its rows are read, a file that merely lacks a column.
     """
     declared, path = TABLES[name], table_path(root, name)
     try:
@@ -62,7 +65,29 @@ def read_delivery(spark: SparkSession, root: str, name: str) -> DataFrame:
     if unknown:
         raise SchemaDriftError(f"{path}: undeclared columns {', '.join(unknown)}")
     check_schema(merged, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    return _complete_rows(spark, path, declared)
+
+
+def _complete_rows(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """The rows at ``path``; reading one from a file that lacks a declared column fails.
+
+    Spark fills a column that a file lacks with the column's default.  Here that
+    is a value drawn anew for each read, which no data holds.
+    """
+    drawn = secrets.randbits(62)
+    defaults = {T.LongType(): f"{-drawn}L", T.StringType(): f"'absent {drawn}'", T.TimestampType(): f"TIMESTAMP '0001-01-02 00:00:00.{drawn % 10**6:06}'"}
+    marked = T.StructType([
+        T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": defaults[f.dataType], "CURRENT_DEFAULT": defaults[f.dataType]} if f.dataType in defaults else {})
+        for f in declared.fields
+    ])
+
+    def checked(f: T.StructField) -> Column:
+        if f.dataType not in defaults:
+            return F.col(f.name)
+        missing = F.raise_error(F.concat(F.lit(f"missing column {f.name} in "), F.input_file_name()))
+        return F.when(F.col(f.name) == F.expr(defaults[f.dataType]), missing).otherwise(F.col(f.name)).alias(f.name)
+
+    return spark.read.schema(marked).parquet(path).select(*map(checked, declared.fields))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -79,8 +104,6 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite")
     Doubles are written in plain decimal form (no exponent) so any CSV reader
     gets the same numbers back.
     """
-    from pyspark.sql import functions as F
-
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):

@@ -13,12 +13,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchscope.operators import features as feat
 from matchscope.operators import intervals, sequences
 from matchscope.schemas import GAME_EVENTS, MATCHES, PARTICIPANT_FRAMES, SEGMENT_FEATURES, SEGMENTS
 from matchscope.session import materialize, temporary_tables
-from matchscope.sources.store import read_matches, read_store, upsert_matches
+from matchscope.sources.store import read_store, upsert_matches
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -58,11 +63,17 @@ def dedup_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: s
     """Continuously store one row per ``eventid``, however late an event or its copies arrive.
 
     There is no watermark, which would discard late first deliveries: the
-    state, spread over the shuffle partitions, keeps every ``eventid`` seen.
-    The file sink commits each micro-batch exactly once.
+    state, spread over the shuffle partitions, keeps every ``eventid`` seen, on
+    the executors' disks rather than in their memory.  The file sink commits
+    each micro-batch exactly once.
     """
     clean = events.dropDuplicates(["eventid"])
-    _run(clean.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        _run(clean.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def upsert_match_stream(spark: SparkSession, versions: DataFrame, table: str, checkpoint: str) -> None:
@@ -72,10 +83,21 @@ def upsert_match_stream(spark: SparkSession, versions: DataFrame, table: str, ch
     _each_batch(versions, lambda s, batch: merge_match_versions(s, table, batch), checkpoint)
 
 
-def live_kills(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> None:
-    """Continuously store each champion kill once, with what :func:`kill_count_table` needs."""
-    kills = events.filter(F.col("eventtype") == "CHAMPION_KILL").select("eventid", "matchid", "timestamp", "ingest_time")
-    dedup_events(spark, kills, out, checkpoint)
+def live_kills(spark: SparkSession, events: DataFrame, latest_matches: DataFrame, kill_table: str, count_table: str, checkpoint: str) -> None:
+    """Keep per-minute kill counts current: each batch updates the counts of the matches it touches.
+
+    ``count_table`` holds :func:`kill_count_table` by the match versions known
+    at the time, and ``kill_table`` every champion kill once.
+    """
+
+    def update(s: SparkSession, batch: DataFrame) -> None:
+        kills = batch.filter(F.col("eventtype") == "CHAMPION_KILL").select(*KILLS.fieldNames())
+        affected = kills.select("matchid").distinct()
+        known = materialize(read_store(s, kill_table, KILLS, affected).unionByName(kills).dropDuplicates(["eventid"]), "kills")
+        upsert_matches(s, kill_table, known, affected)
+        upsert_matches(s, count_table, kill_count_table(known, latest_matches), affected)
+
+    _each_batch(events, update, checkpoint)
 
 
 def kill_count_table(kills: DataFrame, latest_matches: DataFrame, allowed_lag_seconds: int = 900) -> DataFrame:
@@ -95,14 +117,16 @@ def kill_count_table(kills: DataFrame, latest_matches: DataFrame, allowed_lag_se
     )
 
 
+# What kill counts need of an event, and their own columns.
+KILLS = T.StructType([GAME_EVENTS[c] for c in ("eventid", "matchid", "timestamp", "ingest_time")])
+KILL_COUNTS = T.StructType([T.StructField(c, T.LongType()) for c in ("matchid", "minute", "on_time_kills", "late_kills")])
+
 # Columns the segment and feature jobs need from events.
 EVENT_COLUMNS = ["eventid", "matchid", "timestamp", "eventtype", "buildingtype", "towertype", "monstertype", "position"]
 FRAME_COLUMNS = ["matchid", "participantid", "timestamp", "jungleminionskilled", "minionskilled", "level", "totalgold", "xp"]
 
 
 def _schema_of(schema, names):
-    from pyspark.sql import types as T
-
     return T.StructType([schema[n] for n in names])
 
 
@@ -110,7 +134,7 @@ def store_events(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame
     """Add a batch to the event store (one row per eventid); return the affected matches."""
     batch = batch.select(*EVENT_COLUMNS)
     affected = batch.select("matchid").distinct()
-    current = read_matches(spark, table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
+    current = read_store(spark, table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
     merged = current.unionByName(batch).dropDuplicates(["eventid"])
     upsert_matches(spark, table, merged, affected)
     return affected
@@ -120,7 +144,7 @@ def store_frames(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame
     """Add a batch to the frame store (one row per frame key); return the affected matches."""
     batch = batch.select(*FRAME_COLUMNS)
     affected = batch.select("matchid").distinct()
-    current = read_matches(spark, table, _schema_of(PARTICIPANT_FRAMES, FRAME_COLUMNS), affected)
+    current = read_store(spark, table, _schema_of(PARTICIPANT_FRAMES, FRAME_COLUMNS), affected)
     merged = current.unionByName(batch).dropDuplicates(["matchid", "participantid", "timestamp"])
     upsert_matches(spark, table, merged, affected)
     return affected
@@ -128,15 +152,15 @@ def store_frames(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame
 
 def refresh_fights(spark: SparkSession, affected: DataFrame, event_table: str, fight_table: str) -> None:
     """Recompute the fight segments of the affected matches from the event store."""
-    events = read_matches(spark, event_table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
+    events = read_store(spark, event_table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
     upsert_matches(spark, fight_table, sequences.fight_segments(events), affected)
 
 
 def refresh_features(spark: SparkSession, affected: DataFrame, event_table: str, frame_table: str,
                      feature_table: str) -> None:
     """Recompute every feature row of the affected matches from the stores."""
-    events = read_matches(spark, event_table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
-    frames = read_matches(spark, frame_table, _schema_of(PARTICIPANT_FRAMES, FRAME_COLUMNS), affected)
+    events = read_store(spark, event_table, _schema_of(GAME_EVENTS, EVENT_COLUMNS), affected)
+    frames = read_store(spark, frame_table, _schema_of(PARTICIPANT_FRAMES, FRAME_COLUMNS), affected)
     segments = materialize(intervals.segment_windows(events), "segments")
     rows = feat.segment_features(events, frames, segments)
     upsert_matches(spark, feature_table, rows, affected)

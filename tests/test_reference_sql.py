@@ -18,6 +18,7 @@ from matchscope.plans import exploration as ex
 from matchscope.plans import exploration_sql as ex_sql
 from matchscope.plans import ingest as ing
 from matchscope.plans import modelling as mdl
+from matchscope.plans import review, review_sql
 from matchscope.plans import segmentation as seg
 from matchscope.plans import segmentation_sql as seg_sql
 from matchscope.plans import streams as st
@@ -68,6 +69,11 @@ CASES = [
     (xc.valid_match_segment_features, ex_sql.VALID_MATCH_SEGMENT_FEATURES),
     (mdl.feature_moments, seg_sql.FEATURE_MOMENTS),
     (mdl.standardize_features, seg_sql.STANDARDIZE_FEATURES),
+    (review.fight_duration_profile, review_sql.FIGHT_DURATION_PROFILE),
+    (review.snapshot_coverage_audit, review_sql.SNAPSHOT_COVERAGE_AUDIT),
+    (review.team_objective_summary, review_sql.TEAM_OBJECTIVE_SUMMARY),
+    (review.player_growth_outliers, review_sql.PLAYER_GROWTH_OUTLIERS),
+    (review.segment_feature_drift, review_sql.SEGMENT_FEATURE_DRIFT),
     (st.stream_event_dedup, ex_sql.STREAM_EVENT_DEDUP),
     (st.stream_match_upsert, ex_sql.MATCH_VERSIONS_UPSERT),
     (st.stream_live_kill_counts, ex_sql.STREAM_LIVE_KILL_COUNTS),
