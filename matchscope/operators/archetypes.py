@@ -68,16 +68,18 @@ def _as_matrix(archetypes, features: Sequence[str] = FEATURES) -> np.ndarray:
     return A
 
 
-def score_rows(z: DataFrame, archetypes, features: Sequence[str] = FEATURES) -> DataFrame:
+def score_rows(z: DataFrame, archetypes, features: Sequence[str] = FEATURES, with_values: bool = False) -> DataFrame:
     """Weights, reconstruction and squared error of every standardized row.
 
     Returns the identifiers, ``weights`` (k doubles in archetype order),
-    ``reconstruction`` (the weighted sum of archetypes) and ``sse``.
+    ``reconstruction`` (the weighted sum of archetypes) and ``sse``; before
+    them ``standardized``, the row's own values, if asked for.
     """
     A = _as_matrix(archetypes, features)
     feats = list(features)
     schema = T.StructType([
         *[f for f in z.schema.fields if f.name in SEGMENT_KEY],
+        *[T.StructField("standardized", T.ArrayType(T.DoubleType())) for _ in range(with_values)],
         T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("reconstruction", T.ArrayType(T.DoubleType())),
         T.StructField("sse", T.DoubleType()),
@@ -89,6 +91,8 @@ def score_rows(z: DataFrame, archetypes, features: Sequence[str] = FEATURES) ->
             W = simplex_weights(X, A)
             R = W @ A
             out = pdf[SEGMENT_KEY].copy()
+            if with_values:
+                out["standardized"] = list(X)
             out["weights"] = list(W)
             out["reconstruction"] = list(R)
             out["sse"] = ((X - R) ** 2).sum(axis=1)

@@ -221,13 +221,16 @@ def _update_archetypes(steps: list[tuple[ArchetypeModel, np.ndarray, np.ndarray,
 def fit_models(
     z: DataFrame,
     starts: dict[tuple[int, int], np.ndarray],
-    max_iter: int = 25,
+    max_iter: int = 1000,
     tol: float = 1e-4,
     features: Sequence[str] = FEATURES,
 ) -> dict[tuple[int, int], ArchetypeModel]:
     """Fit one model per ``(k, restart)`` from its starting rows, sharing passes.
 
-    ``z`` should be cached or stored: every iteration reads it twice.
+    A fit ends when an iteration lowers its error by at most the share ``tol``
+    (of a millionth of the first error, where hardly any is left);
+    one that ``max_iter`` ends is not ``converged``.  ``z`` should be cached or
+    stored: every iteration reads it twice.
     """
     feats = list(features)
     models = {
@@ -247,7 +250,7 @@ def fit_models(
             improved = m.sse - sse
             m.history.append((it, sse, m.archetypes.copy()))
             m.sse, m.iterations = sse, it
-            m.converged = bool(np.isfinite(improved) and improved <= tol * max(sse, 1e-12))
+            m.converged = bool(np.isfinite(improved) and improved <= tol * max(sse, 1e-6 * m.history[0][1]))
             if m.converged or it == max_iter:
                 continue
             moving[key] = (ata, atx, sse)
@@ -284,12 +287,12 @@ def starting_rows(z: DataFrame, ks: Sequence[int], restarts: Sequence[int], seed
         rows = picks.join(z, SEGMENT_KEY).orderBy("pick").select(*features).collect()
         X = np.array([list(row) for row in rows], dtype=float)
         for k in ks:
-            out[(k, r)] = X[:k]
+            out[(k, r)] = X[np.arange(k) % max(len(X), 1)]  # fewer rows than archetypes repeat
     return out
 
 
 def archetype_sweep(z: DataFrame, ks: Sequence[int] = range(2, 11), restarts: Sequence[int] = (1, 2, 3),
-                    seed: int = 1986, max_iter: int = 25, tol: float = 1e-4) -> dict[tuple[int, int], ArchetypeModel]:
+                    seed: int = 1986, max_iter: int = 1000, tol: float = 1e-4) -> dict[tuple[int, int], ArchetypeModel]:
     """Fit every k with every restart; all models share each pass over ``z``."""
     return fit_models(z, starting_rows(z, ks, restarts, seed), max_iter, tol)
 
@@ -297,3 +300,23 @@ def archetype_sweep(z: DataFrame, ks: Sequence[int] = range(2, 11), restarts: Se
 def best_of(models: dict[tuple[int, int], ArchetypeModel], k: int) -> ArchetypeModel:
     """The restart with the lowest error for ``k`` (smallest restart on ties)."""
     return min((m for m in models.values() if m.k == k), key=lambda m: (m.sse, m.restart))
+
+
+def matched_distance(a: np.ndarray, b: np.ndarray) -> float:
+    """How far two sets of k archetypes are apart, whatever their order.
+
+    The root of the mean squared distance of pairs, for the one-to-one pairing
+    that makes it least.  It is found exactly by going through the subsets of
+    ``b``: the first archetypes of ``a`` are paired with each subset of as many.
+    """
+    cost = ((a[:, None] - b[None]) ** 2).sum(axis=2)
+    least = {0: 0.0}
+    for row in cost:
+        further: dict[int, float] = {}
+        for taken, total in least.items():
+            for j, step in enumerate(row.tolist()):
+                if not taken >> j & 1:
+                    key = taken | 1 << j
+                    further[key] = min(further.get(key, math.inf), total + step)
+        least = further
+    return math.sqrt(min(least.values()) / len(a))

@@ -67,14 +67,22 @@ def simplex_weights(X: np.ndarray, A: np.ndarray, tol: float = 1e-12) -> np.ndar
     diag = np.diagonal(G, axis1=1, axis2=2) if per_row else np.diag(G)[None, :]
     P[np.arange(n), (diag - 2.0 * B).argmin(axis=1)] = True
     W = P.astype(float)
-    for _ in range(4 * k + 10):
+
+    def value(i: np.ndarray) -> np.ndarray:
+        quadratic = np.einsum("nk,nkj,nj->n", W[i], G[i], W[i]) if per_row else np.einsum("nk,kj,nj->n", W[i], G, W[i])
+        return quadratic / 2 - (W[i] * B[i]).sum(axis=1)
+
+    # A row is done when no archetype would lower its error, or rounding hides what it would gain.
+    improving = np.ones(n, dtype=bool)
+    while True:
         grad = (np.einsum("nk,nkj->nj", W, G) if per_row else W @ G) - B
         nu = np.where(P, grad, 0.0).sum(axis=1) / P.sum(axis=1)
         mu = grad - nu[:, None]
         viol = ~P & (mu < -tol * scale)
-        rows = np.flatnonzero(viol.any(axis=1))
+        rows = np.flatnonzero(viol.any(axis=1) & improving)
         if rows.size == 0:
             break
+        before = value(rows)
         entering = np.where(viol[rows], mu[rows], np.inf).argmin(axis=1)
         P[rows, entering] = True
         idx = rows
@@ -102,6 +110,7 @@ def simplex_weights(X: np.ndarray, A: np.ndarray, tol: float = 1e-12) -> np.ndar
                 Wn[empty, keep] = 1.0
             W[bad] = Wn
             idx = bad
+        improving[rows] = value(rows) < before
     W = np.clip(W, 0.0, None)
     return W / W.sum(axis=1, keepdims=True)
 

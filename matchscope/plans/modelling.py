@@ -10,16 +10,19 @@ archetypes use three extreme segments of the data as the archetype matrix
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchscope.operators import archetypes as arch
-from matchscope.operators import fitting
+from matchscope.operators import fitting, matches
+from matchscope.operators.scoring import ScoringModel
 from matchscope.plans.segmentation import stored_features
 from matchscope.schemas import FEATURES, SEGMENT_KEY
-from matchscope.session import run_dir
-from matchscope.sources import write_table
+from matchscope.session import materialize, run_dir
+from matchscope.sources import read_table, write_table
 from matchscope.sources.store import kept_table
 
 CHOSEN_K = 5
@@ -121,14 +124,19 @@ SWEEP_KS = tuple(range(2, 11))
 SWEEP_RESTARTS = (1, 2, 3)
 
 
-def _model_rows(spark: SparkSession, models) -> DataFrame:
-    rows = [
-        (m.k, m.restart, j + 1, f, float(m.archetypes[j, i]), float(m.sse), int(m.iterations))
-        for m in models for j in range(m.k) for i, f in enumerate(FEATURES)
-    ]
-    return spark.createDataFrame(
-        rows, "k int, restart int, archetype int, feature string, value double, sse double, iterations int"
-    )
+MODELS = "k int, restart int, archetypes array<array<double>>, sse double, iterations int, converged boolean"
+
+
+def _model_table(spark: SparkSession, models) -> DataFrame:
+    rows = [(m.k, m.restart, m.archetypes.tolist(), float(m.sse), int(m.iterations), bool(m.converged)) for m in models]
+    return spark.createDataFrame(rows, MODELS)
+
+
+def _long(models: DataFrame) -> DataFrame:
+    """One row per model, archetype and feature."""
+    each = models.select("*", F.posexplode("archetypes").alias("_j", "_values"))
+    named = F.inline(F.array(*(F.struct(F.lit(f).alias("feature"), F.col("_values")[i].alias("value")) for i, f in enumerate(FEATURES))))
+    return each.select("k", "restart", (F.col("_j") + 1).alias("archetype"), named, "sse", "iterations", "converged")
 
 
 def _fit(z: DataFrame, ks, restarts) -> dict:
@@ -142,9 +150,7 @@ def _fit(z: DataFrame, ks, restarts) -> dict:
 
 def fit_archetypes(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """One fit of k = 5 archetypes from the first seeded restart."""
-    z = _z(spark, root, tables)
-    models = _fit(z, [CHOSEN_K], [1])
-    return _model_rows(spark, models.values())
+    return _long(_model_table(spark, _fit(_z(spark, root, tables), [CHOSEN_K], [1]).values()))
 
 
 def fit_history(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
@@ -157,41 +163,90 @@ def fit_history(spark: SparkSession, root: str, tables: str | None = None) -> Da
     return spark.createDataFrame(rows, "iteration int, archetype int, feature string, value double, sse double")
 
 
+def stored_sweep(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
+    """Every model of the sweep, one row each."""
+    return kept_table(
+        spark, tables, "archetype_sweep", lambda: _model_table(spark, _fit(_z(spark, root, tables), SWEEP_KS, SWEEP_RESTARTS).values()), refresh
+    )
+
+
 def archetype_sweep(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    models = _fit(_z(spark, root, tables), SWEEP_KS, SWEEP_RESTARTS)
-    return _model_rows(spark, models.values())
+    """Fit all models of the sweep anew and replace the stored ones."""
+    return _long(stored_sweep(spark, root, tables, refresh=True))
 
 
 def scree_table(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    models = _fit(_z(spark, root, tables), SWEEP_KS, SWEEP_RESTARTS)
-    rows = [(m.k, m.restart, float(m.sse), int(m.iterations)) for m in models.values()]
-    return spark.createDataFrame(rows, "k int, restart int, sse double, iterations int")
+    return stored_sweep(spark, root, tables).select("k", "restart", "sse", "iterations", "converged")
+
+
+def archetype_stability(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """How far each restart's archetypes lie from those of the best restart of the same k.
+
+    Small distances tell of one stable optimum, large ones of several.
+    """
+    models = stored_sweep(spark, root, tables).collect()  # 27 rows
+    rows = []
+    for k in SWEEP_KS:
+        restarts = sorted((m for m in models if m["k"] == k), key=lambda m: (m["sse"], m["restart"]))
+        best = np.array(restarts[0]["archetypes"])
+        for m in restarts:
+            first = m is restarts[0]
+            distance = 0.0 if first else fitting.matched_distance(np.array(m["archetypes"]), best)
+            rows.append((k, m["restart"], m["archetypes"], m["sse"], m["converged"], first, distance))
+    schema = "k int, restart int, archetypes array<array<double>>, sse double, converged boolean, best boolean, distance double"
+    return spark.createDataFrame(rows, schema)
+
+
+def stored_model(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
+    """The best restart for the chosen k, one row; fits are independent, so no other k is fitted."""
+
+    def build() -> DataFrame:
+        models = _fit(_z(spark, root, tables), [CHOSEN_K], SWEEP_RESTARTS)
+        return _model_table(spark, [fitting.best_of(models, CHOSEN_K)])
+
+    return kept_table(spark, tables, "chosen_model", build, refresh)
 
 
 def best_model(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    m, _ = _chosen(spark, root, tables)
-    return spark.createDataFrame([(m.k, m.restart, float(m.sse))], "k int, restart int, sse double")
+    """Fit and choose anew, and replace the stored model that the reports below read."""
+    return stored_model(spark, root, tables, refresh=True).select("k", "restart", "sse", "converged")
 
 
-def _chosen(spark: SparkSession, root: str, tables: str | None = None):
-    """The best restart for the chosen k; fits are independent, so no other k is fitted."""
-    z = _z(spark, root, tables)
-    return fitting.best_of(_fit(z, [CHOSEN_K], SWEEP_RESTARTS), CHOSEN_K), z
+def _chosen(spark: SparkSession, root: str, tables: str | None) -> np.ndarray:
+    return np.array(stored_model(spark, root, tables).first()["archetypes"])
 
 
 def archetype_profiles(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    m, _ = _chosen(spark, root, tables)
-    return _model_rows(spark, [m]).select("feature", "archetype", "value")
+    return _long(stored_model(spark, root, tables)).select("feature", "archetype", "value")
 
 
 def archetype_report(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    m, z = _chosen(spark, root, tables)
-    return arch.archetype_percentiles(z, m.archetypes)
+    return arch.archetype_percentiles(stored_matrix(spark, root, tables), _chosen(spark, root, tables))
 
 
 def archetype_assignment(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
-    m, z = _chosen(spark, root, tables)
-    return arch.dominant_archetype(arch.score_rows(z, m.archetypes))
+    return arch.dominant_archetype(arch.score_rows(_z(spark, root, tables), _chosen(spark, root, tables)))
+
+
+def score_new_matches(spark: SparkSession, root: str, cutoff: str = "2018-03-01 00:00:00", tables: str | None = None) -> DataFrame:
+    """Score the segments of matches created from ``cutoff`` (UTC) on with a model of those before.
+
+    The model, its scaling included, is stored in ``tables`` under the cutoff's
+    date and reused from then on, so new matches change no other match's scores.
+    """
+    created = matches.latest_matches(read_table(spark, root, "matches")).select("matchid", F.unix_micros("matchcreation").alias("_created"))
+    instant = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
+    matrix = arch.model_matrix(stored_features(spark, root, tables)).join(created, "matchid")
+    is_new = F.col("_created") >= int(instant.timestamp()) * 1_000_000
+
+    def build() -> DataFrame:
+        old = materialize(matrix.filter(~is_new), "old_segments")
+        moments = arch.collect_moments(arch.feature_moments(old))
+        models = _fit(fitting.spread_rows(arch.standardize(old, moments)), [CHOSEN_K], SWEEP_RESTARTS)
+        return ScoringModel(moments, fitting.best_of(models, CHOSEN_K).archetypes).table(spark)
+
+    model = ScoringModel.load(kept_table(spark, tables, f"scoring_model_{instant:%Y%m%d_%H%M%S}", build))
+    return model.score(matrix.filter(is_new))
 
 
 def anomaly_scores(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
@@ -199,9 +254,8 @@ def anomaly_scores(spark: SparkSession, root: str, tables: str | None = None) ->
 
     ``anomaly`` marks errors above the approximate 99th percentile.
     """
-    m, z = _chosen(spark, root, tables)
     path = run_dir(spark, "anomaly_scores")
-    write_table(arch.score_rows(z, m.archetypes).select(*SEGMENT_KEY, "sse"), path)
+    write_table(arch.score_rows(_z(spark, root, tables), _chosen(spark, root, tables)).select(*SEGMENT_KEY, "sse"), path)
     scored = spark.read.parquet(path)
     threshold = scored.agg(F.percentile_approx("sse", 0.99, 10_000)).first()[0]
     return scored.select(*SEGMENT_KEY, "sse", (F.col("sse") > F.lit(threshold)).alias("anomaly")).orderBy(
