@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchscope.operators.events import distinct_events, distinct_frames
+from matchscope.session import materialize
 
 CATEGORIES = ["eventtype", "ascendedtype", "buildingtype", "lanetype", "leveluptype", "monstertype", "towertype", "wardtype"]
 
@@ -61,7 +62,7 @@ def events_per_match(events: DataFrame) -> DataFrame:
 
 def match_event_volume(events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` matches with the most distinct events, with their share of all events."""
-    per_match = events_per_match(events)
+    per_match = materialize(events_per_match(events), "match_volumes")
     # One number: the total is aggregated on the executors and only the scalar
     # reaches the driver.
     total = per_match.agg(F.sum("events")).first()[0] or 0

@@ -117,6 +117,11 @@ def _weights_pass(z: DataFrame, models: dict[int, np.ndarray], feats: list[str])
     return out
 
 
+def total_errors(z: DataFrame, models: dict[int, np.ndarray], features: Sequence[str] = FEATURES) -> dict[int, float]:
+    """Each model's squared error over all rows of ``z``, in one pass."""
+    return {key: sse for key, (_, _, sse) in _weights_pass(z, models, list(features)).items()}
+
+
 def _candidate_pass(z: DataFrame, directions: dict[tuple, np.ndarray], targets: dict[tuple, np.ndarray], feats: list[str]) -> dict[tuple, list]:
     """For each (model, archetype): the data row minimizing ``x·direction`` and the row nearest the target."""
     keys = list(directions)

@@ -197,6 +197,26 @@ def archetype_stability(spark: SparkSession, root: str, tables: str | None = Non
     return spark.createDataFrame(rows, schema)
 
 
+def archetype_cross_validation(spark: SparkSession, root: str, folds: int = 3, tables: str | None = None) -> DataFrame:
+    """For each k the best restart's mean squared error on the matches it was fitted to and on a fold left out.
+
+    Where the left-out error stops falling, further archetypes only describe
+    their own data.  A match's fold is its id's remainder.
+    """
+    matrix = materialize(arch.model_matrix(stored_features(spark, root, tables)), "model_matrix")
+    rows = []
+    for fold in range(folds):
+        out = F.pmod("matchid", F.lit(folds)) == fold
+        train, test = matrix.filter(~out), matrix.filter(out)
+        moments = arch.collect_moments(arch.feature_moments(train))
+        models = _fit(fitting.spread_rows(arch.standardize(train, moments)), SWEEP_KS, SWEEP_RESTARTS)
+        best = {k: fitting.best_of(models, k) for k in SWEEP_KS}
+        errors = fitting.total_errors(fitting.spread_rows(arch.standardize(test, moments)), {k: m.archetypes for k, m in best.items()})
+        n_train, n_test = train.count(), test.count()
+        rows += [(k, fold, m.archetypes.tolist(), float(m.sse) / n_train, errors[k] / n_test if n_test else None, bool(m.converged)) for k, m in best.items()]
+    return spark.createDataFrame(rows, "k int, fold int, archetypes array<array<double>>, train_error double, test_error double, converged boolean")
+
+
 def stored_model(spark: SparkSession, root: str, tables: str | None = None, refresh: bool = False) -> DataFrame:
     """The best restart for the chosen k, one row; fits are independent, so no other k is fitted."""
 

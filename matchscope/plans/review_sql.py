@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the review jobs."""
 
 from matchscope.plans.exploration_sql import _LATEST
-from matchscope.plans.segmentation_sql import _FEATURE_NAMES, _FIGHTS, _SEGMENTS, _WINDOW_STATS
+from matchscope.plans.segmentation_sql import _FEATURE_NAMES, _FIGHTS, _MODEL, _SEGMENTS, _WINDOW_STATS
 
 FIGHT_DURATION_PROFILE = "WITH" + _FIGHTS + r""",
 members AS (
@@ -94,3 +94,55 @@ dated AS (
     f"SELECT '{p}' AS period_type, {p} AS period, '{c}' AS feature, count(*) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev FROM dated GROUP BY {p}"
     for p in ("season", "patch") for c in _FEATURE_NAMES
 )
+
+_Z = {c: f"CASE WHEN coalesce({c}_sd, 0) = 0 THEN 0.0 ELSE abs(m.{c} - {c}_mean) / {c}_sd END" for c in _FEATURE_NAMES}
+
+MATCH_REVIEW = "WITH" + _MODEL + ", sizes AS (SELECT m.matchid, m.segment, m.anchor_eventid, [" + ", ".join(_Z.values()) + r"""] AS z FROM model m, moments)
+SELECT f.*, """ + str(_FEATURE_NAMES) + r"""[list_position(list_transform(z, lambda v: v >= list_max(z) - 1e-9), true)] AS top_feature, list_max(z) AS top_deviation
+FROM features f JOIN sizes USING (matchid, segment, anchor_eventid) WHERE matchid = 2999000017"""
+
+LONGEST_IDLE_SPELLS = r"""
+WITH f AS (SELECT DISTINCT matchid, participantid, timestamp, minionskilled AS a, jungleminionskilled AS b FROM participant_frames),
+signs AS (
+    SELECT matchid, participantid, timestamp FROM game_events
+    UNION SELECT matchid, killerid, timestamp FROM game_events
+    UNION SELECT matchid, assistingparticipantid, timestamp FROM game_events JOIN event_assists USING (eventid)
+    UNION SELECT matchid, participantid, timestamp FROM f
+    QUALIFY a > lag(a) OVER (PARTITION BY matchid, participantid ORDER BY timestamp) OR b > lag(b) OVER (PARTITION BY matchid, participantid ORDER BY timestamp)
+),
+ends AS (SELECT matchid, max(timestamp) AS hi FROM (SELECT matchid, timestamp FROM game_events UNION ALL SELECT matchid, timestamp FROM f) GROUP BY matchid),
+players AS (SELECT DISTINCT matchid, participantid, hi FROM participants JOIN ends USING (matchid)),
+stops AS (
+    SELECT matchid, participantid, timestamp, 1 AS sign FROM signs SEMI JOIN players USING (matchid, participantid)
+    UNION ALL SELECT matchid, participantid, 0, 0 FROM players UNION ALL SELECT matchid, participantid, hi, 0 FROM players
+),
+gaps AS (
+    SELECT *, coalesce(lag(timestamp) OVER w, 0) AS since, timestamp - coalesce(lag(timestamp) OVER w, 0) AS gap
+    FROM stops WINDOW w AS (PARTITION BY matchid, participantid ORDER BY timestamp)
+)
+SELECT matchid, participantid, CAST(sum(sign) AS BIGINT) AS signs, arg_max(since, gap * 1000000000 - since) AS idle_from_ms, max(gap) AS idle_ms
+FROM gaps GROUP BY matchid, participantid"""
+
+LOST_GOLD_LEADS = "WITH" + _LATEST + r""",
+decided AS (
+    SELECT matchid, max(teamid) FILTER (WHERE win = 'Win') AS winner FROM teams
+    WHERE teamid IN (100, 200) AND matchid IN (SELECT matchid FROM latest WHERE matchmode = 'CLASSIC' AND season = 'SEASON2018' AND frameinterval IS NOT NULL)
+    GROUP BY matchid HAVING count(*) FILTER (WHERE win = 'Win') = 1
+),
+gold AS (
+    SELECT f.matchid, f.timestamp, coalesce(sum(totalgold) FILTER (WHERE teamid = 100), 0) - coalesce(sum(totalgold) FILTER (WHERE teamid = 200), 0) AS lead
+    FROM (SELECT DISTINCT matchid, participantid, timestamp, totalgold FROM participant_frames) f JOIN participants USING (matchid, participantid)
+    GROUP BY f.matchid, f.timestamp
+    HAVING count(*) = (SELECT count(*) FROM participants p WHERE p.matchid = f.matchid)
+),
+leads AS (
+    SELECT matchid, 100 AS teamid, timestamp, lead FROM gold UNION ALL SELECT matchid, 200, timestamp, -lead FROM gold
+),
+peaks AS (
+    SELECT matchid, teamid, winner <> teamid AS lost, max(lead) AS peak_lead, min(timestamp) AS peak_ms
+    FROM (SELECT * FROM leads QUALIFY rank() OVER (PARTITION BY matchid, teamid ORDER BY lead DESC) = 1) JOIN decided USING (matchid) GROUP BY ALL
+)
+SELECT matchid, CAST(teamid AS BIGINT) AS teamid, CAST(peak_lead AS BIGINT) AS peak_lead, peak_ms,
+       (SELECT count(*) FROM peaks q WHERE q.peak_lead >= p.peak_lead) AS teams,
+       (SELECT avg(CAST(lost AS INTEGER)) FROM peaks q WHERE q.peak_lead >= p.peak_lead) AS lost_share
+FROM peaks p WHERE lost AND peak_lead > 0"""

@@ -74,6 +74,9 @@ CASES = [
     (review.team_objective_summary, review_sql.TEAM_OBJECTIVE_SUMMARY),
     (review.player_growth_outliers, review_sql.PLAYER_GROWTH_OUTLIERS),
     (review.segment_feature_drift, review_sql.SEGMENT_FEATURE_DRIFT),
+    (review.match_review, review_sql.MATCH_REVIEW),
+    (review.longest_idle_spells, review_sql.LONGEST_IDLE_SPELLS),
+    (review.lost_gold_leads, review_sql.LOST_GOLD_LEADS),
     (st.stream_event_dedup, ex_sql.STREAM_EVENT_DEDUP),
     (st.stream_match_upsert, ex_sql.MATCH_VERSIONS_UPSERT),
     (st.stream_live_kill_counts, ex_sql.STREAM_LIVE_KILL_COUNTS),
