@@ -21,8 +21,9 @@ from matchscope.session import materialize
 
 CHUNK = "_chunk"
 # Game-time width of one chunk.  Any width gives the same results; it bounds the
-# rows one task handles for a long or dense match.
+# rows one task handles for a long match, and is narrowed for dense ones.
 DEFAULT_CHUNK_MS = 60_000
+CHUNK_ROWS = 100_000
 
 ORDER = ["timestamp", "eventid"]
 FIGHT_LABEL = "Z_TEAM_FIGHT_"
@@ -33,6 +34,13 @@ def with_chunk(df: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, time_col: str =
     return df.withColumn(CHUNK, F.floor(F.col(time_col) / F.lit(chunk_ms)).cast("long"))
 
 
+def chunk_width(df: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, most_rows: int = CHUNK_ROWS) -> int:
+    """``chunk_ms``, or a narrower width with which the densest match has about ``most_rows`` in a chunk."""
+    sizes = with_chunk(df, chunk_ms).groupBy("matchid", CHUNK).agg(F.count(F.lit(1)).alias("n"))
+    densest = sizes.agg(F.max("n")).first()[0] or 0
+    return chunk_ms if densest <= most_rows else max(chunk_ms * most_rows // densest, 1)
+
+
 def sequence_context(
     df: DataFrame,
     keys: Sequence[str],
@@ -100,7 +108,8 @@ def kill_steps(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, keep_chunk:
     """
     # The kills are read twice below (row windows and chunk tails); store them
     # once so the event table is scanned only once.
-    kills = materialize(with_chunk(champion_kills(events), chunk_ms), "champion_kills")
+    kills = materialize(champion_kills(events), "champion_kills")
+    kills = with_chunk(kills, chunk_width(kills, chunk_ms))
     seq = sequence_context(kills, ["matchid"], ORDER, carry=["timestamp", "x", "y"], number="kill_number")
     seq = seq.withColumns({
         "gap_ms": F.col("timestamp") - F.col("prev_timestamp"),

@@ -39,6 +39,16 @@ def test_fight_durations_against_brute_force(spark, chunk_ms):
     assert len(want) > 5 and sorted(map(tuple, found)) == sorted(want)
 
 
+def test_chunks_narrow_for_dense_matches(spark, monkeypatch):
+    rows = [dict(eventid=i, matchid=1 + i % 2, timestamp=i * 10, eventtype="CHAMPION_KILL", position=f"({i % 3 * 4000},0)") for i in range(900)]
+    events = events_df(spark, rows)
+    assert sequences.chunk_width(events, 60_000, 1_000) == 60_000
+    assert sequences.chunk_width(events, 60_000, 45) == 60_000 * 45 // 450
+    want = sorted(map(tuple, sequences.fight_segments(events, 20, 5_000).collect()))
+    monkeypatch.setattr(sequences.chunk_width, "__defaults__", (60_000, 45))
+    assert sorted(map(tuple, sequences.fight_segments(events, 20, 5_000).collect())) == want != []
+
+
 def test_missing_snapshots_at_either_end(spark):
     def frame(time, participant, xp=1):
         return dict(matchid=1, participantid=participant, timestamp=time, xp=xp, level=1, totalgold=1, minionskilled=0, jungleminionskilled=0)
