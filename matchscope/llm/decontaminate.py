@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,8 @@ BENCHMARK_BYTES = 16 << 20
 # Bytes of lower-cased UTF-8 text that belong to words: digits, a-z and everything beyond ASCII.
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+_WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
+_LOWER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -49,6 +53,11 @@ def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(codes, counts, 0), counts + np.arange(len(texts))
 
 
+def words_of(text: str) -> list[str]:
+    """A text's words themselves, in order."""
+    return _WORD.findall(text.translate(_LOWER))
+
+
 def suffix_array(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of at least their first ``depth`` words, and the first two words of each in that order.
 
@@ -90,6 +99,8 @@ class Passages:
             for i in range(start, end - size + 1 if size else start):
                 windows.setdefault(codes[i : i + size].tobytes(), set()).add(item)
         self.ids = [item_id for item_id, _ in items]
+        # Short codes tell single words apart only nearly, so these are compared themselves.
+        self.words = {i: words_of(items[i][1])[0] for i in np.flatnonzero(np.diff(ends, prepend=-1) == 2).tolist()}
         self.items = [sorted(found) for found in windows.values()]
         self.sizes = np.array([len(w) // 4 for w in windows], np.int64)
         self.codes = np.zeros((len(windows), window), np.int64)
@@ -135,12 +146,27 @@ def _search(texts: list[str], passages: Passages, before: list[list[dict]], name
             cover[start + span["start"]] += 1
             cover[start + span["end"]] -= 1
     found = [set(ids) for ids in named]
-    for window, places in passages.find(codes):
-        np.add.at(cover, places, 1)
-        np.add.at(cover, places + passages.sizes[window], -1)
-        ids = {passages.ids[i] for i in passages.items[window]} - {None}
-        for document in np.unique(np.searchsorted(ends, places)):
-            found[document] |= ids
+    words = functools.lru_cache(maxsize=64)(lambda document: words_of(texts[document]))
+
+    def certain(window: int, places: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+        """The items of a window with the places where it really occurs."""
+        items = passages.items[window]
+        if passages.sizes[window] > 1:
+            yield items, places
+            return
+        places = np.sort(places)
+        documents = np.searchsorted(ends, places)
+        there = np.array([words(d)[p - starts[d]] for d, p in zip(documents.tolist(), places.tolist(), strict=True)])
+        for item in items:
+            yield [item], places[there == passages.words[item]]
+
+    for window, everywhere in passages.find(codes):
+        for items, places in certain(window, everywhere):
+            np.add.at(cover, places, 1)
+            np.add.at(cover, places + passages.sizes[window], -1)
+            ids = {passages.ids[i] for i in items} - {None}
+            for document in np.unique(np.searchsorted(ends, places)):
+                found[document] |= ids
     hit = np.concatenate([[False], np.cumsum(cover)[:-1] > 0, [False]])
     edges = np.flatnonzero(hit[1:] != hit[:-1])
     first, last = edges[::2], edges[1::2]

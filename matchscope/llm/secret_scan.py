@@ -40,7 +40,8 @@ ENCODINGS = {
 LENGTH_BANDS = (24, 32, 48, 64, 128)
 BINS = 1000
 # What may be a key: letters with digits, or mixed case with capitals side by side more than once, as a short key can lack digits.
-KEYLIKE = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[A-Z]{2}.*[a-z].*[A-Z]{2}"
+# Each part takes one pass over the string, however long it is.
+KEYLIKE = r"^(?:(?=.*[0-9]).*[A-Za-z]|(?>.*?[A-Z]{2})(?>.*?[a-z]).*?[A-Z]{2})"
 
 SPAN = "struct<start: bigint, kind_order: int, kind: string, end: bigint, value: string>"
 
