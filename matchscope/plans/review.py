@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchscope.operators import activity, archetypes, changes, incidents, intervals, matches, quality, sequences, teams
+from matchscope.operators import activity, archetypes, changes, fights, incidents, intervals, matches, quality, sequences, teams
 from matchscope.operators import features as feat
 from matchscope.plans.modelling import stored_matrix
 from matchscope.plans.segmentation import stored_features, stored_segments
@@ -22,6 +22,11 @@ def fight_duration_profile(spark: SparkSession, root: str, max_gap_ms: int = 60_
     return sequences.fight_duration_profile(read_table(spark, root, "game_events"), max_gap_ms, max_distance)
 
 
+def fight_split_report(spark: SparkSession, root: str, max_gap_ms: int = 60_000, max_distance: float = 5_000) -> DataFrame:
+    """Fights that the windows miss or cut because of kills elsewhere on the map."""
+    return fights.fight_split_report(read_table(spark, root, "game_events"), max_gap_ms, max_distance)
+
+
 def snapshot_coverage_audit(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     return quality.snapshot_coverage_audit(read_table(spark, root, "participant_frames"), stored_segments(spark, root, tables))
 

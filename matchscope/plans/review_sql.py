@@ -16,6 +16,24 @@ lengths AS (
 SELECT r.matchid, 'Z_TEAM_FIGHT_' || CAST(run_number - 1 AS VARCHAR) AS segment, r.eventid AS anchor_eventid, duration_ms, linked_kills
 FROM run_starts r JOIN lengths USING (matchid, run_number) WHERE run_number >= 2"""
 
+FIGHT_SPLIT_REPORT = "WITH RECURSIVE" + _FIGHTS + r""",
+placed AS (SELECT matchid, eventid, timestamp, x, y FROM steps WHERE x IS NOT NULL AND y IS NOT NULL),
+close_kills AS (
+    SELECT a.eventid, b.eventid AS other
+    FROM placed a JOIN placed b ON a.matchid = b.matchid AND abs(a.timestamp - b.timestamp) <= 60000
+     AND sqrt((a.x::DOUBLE - b.x) ** 2 + (a.y::DOUBLE - b.y) ** 2) < 5000
+),
+reached AS (
+    SELECT eventid, eventid AS member FROM placed
+    UNION
+    SELECT r.eventid, c.other FROM reached r JOIN close_kills c ON c.eventid = r.member
+),
+fight_of AS (SELECT eventid, min(member) AS fight FROM reached GROUP BY ALL)
+SELECT p.matchid, min_by(p.eventid, (p.timestamp, p.eventid)) AS first_eventid, min(p.timestamp) AS start_ms, max(p.timestamp) AS end_ms,
+       count(*) AS kills, count(f.anchor_eventid) AS windows
+FROM placed p JOIN fight_of USING (eventid) LEFT JOIN fights f ON f.matchid = p.matchid AND f.anchor_eventid = p.eventid
+GROUP BY p.matchid, fight HAVING count(*) > 1"""
+
 SNAPSHOT_COVERAGE_AUDIT = "WITH" + _SEGMENTS + r""",
 member_frames AS (
     SELECT s.matchid, s.segment, s.anchor_eventid, f.participantid, f.timestamp, f.xp

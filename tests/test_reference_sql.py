@@ -70,6 +70,7 @@ CASES = [
     (mdl.feature_moments, seg_sql.FEATURE_MOMENTS),
     (mdl.standardize_features, seg_sql.STANDARDIZE_FEATURES),
     (review.fight_duration_profile, review_sql.FIGHT_DURATION_PROFILE),
+    (review.fight_split_report, review_sql.FIGHT_SPLIT_REPORT),
     (review.snapshot_coverage_audit, review_sql.SNAPSHOT_COVERAGE_AUDIT),
     (review.team_objective_summary, review_sql.TEAM_OBJECTIVE_SUMMARY),
     (review.player_growth_outliers, review_sql.PLAYER_GROWTH_OUTLIERS),
