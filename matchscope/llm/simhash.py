@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchscope.llm.batches import add_columns
-from matchscope.llm.links import components, roots
+from matchscope.llm.links import roots
+from matchscope.operators.components import components
 from matchscope.session import materialize
 
 BITS = 64

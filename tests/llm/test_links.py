@@ -7,7 +7,8 @@ import random
 import numpy as np
 import xxhash
 
-from matchscope.llm import links, simhash, vector_links
+from matchscope.llm import simhash, vector_links
+from matchscope.operators.components import components
 
 
 def _smallest_reachable(pairs, count):
@@ -22,7 +23,7 @@ def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(1, 60)]
     pairs = [*chain, *((100, i) for i in range(101, 130)), (7, 7), (200, 199), (199, 200)]
     random.Random(1).shuffle(pairs)
-    found = dict(links.components(spark.createDataFrame(pairs, "node bigint, other bigint")).collect())
+    found = dict(components(spark.createDataFrame(pairs, "node bigint, other bigint")).collect())
     want = {i: 1 for i in range(2, 61)} | {i: 100 for i in range(101, 130)} | {200: 199}
     assert found == want
 
