@@ -43,12 +43,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Different texts that share an id belong to different groups and each stay.
     Documents without an id can't be told apart and all stay.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
     chosen = (F.col("doc_id") == F.col("component_id")) & (F.col("fingerprint") == F.col("first_fingerprint"))
-    first = groups.where(chosen).select("doc_id", "fingerprint").distinct()
-    named = packed(docs).join(first.select("doc_id").distinct(), "doc_id", "left_semi")
-    kept = simhash.fingerprints(named, shingle=3).join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
-    return unpacked(kept, docs).unionByName(docs.where("doc_id is null"))
+    found = simhash.near_duplicates(docs, shingle=3, distance=3).where("doc_id is not null")
+    texts = materialize(found.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("n"), F.max(chosen).alias("chosen")), "texts")
+    first = texts.where("chosen").select("doc_id", "fingerprint")
+    # Only ids that several rows share need their texts' fingerprints once more.
+    shared = materialize(texts.groupBy("doc_id").agg(F.sum("n").alias("n")).where("n > 1").select("doc_id"), "shared_ids")
+    alone = materialize(first.join(shared, "doc_id", "left_anti").select("doc_id"), "kept_ids")
+    repeated = simhash.fingerprints(packed(docs).join(shared, "doc_id", "left_semi"), shingle=3)
+    repeated = repeated.join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return docs.join(alone, "doc_id", "left_semi").unionByName(unpacked(repeated, docs)).unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
