@@ -19,8 +19,12 @@ from matchscope.sources.store import read_store
 from matchscope.streaming import jobs
 
 
-def _stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = 1) -> DataFrame:
-    return jobs.file_stream(spark, f"{root.rstrip('/')}/{name}*.parquet", schema, max_files)
+# Bytes of files that one batch takes up.
+BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, root: str, name: str, schema, max_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    return jobs.file_stream(spark, f"{root.rstrip('/')}/{name}*.parquet", schema, max_bytes)
 
 
 def stream_event_dedup(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

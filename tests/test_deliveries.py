@@ -39,6 +39,16 @@ def test_stopped_stream_resumes(spark, events, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == events.select("eventid").distinct().count()
 
 
+@pytest.mark.parametrize("job", [streams.stream_event_dedup])
+def test_many_small_files_share_a_batch(spark, data_dir, scratch, job):
+    for table in ("game_events", "participant_frames", "matches"):
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+        rows.repartition(5).write.parquet(f"{scratch}/in/{table}.parquet")
+    assert job(spark, f"{scratch}/in", f"{scratch}/state").count() > 0
+    commits = [name for folder, _, names in os.walk(f"{scratch}/state/checkpoint") if folder.endswith("/commits") for name in names if name.isdigit()]
+    assert set(commits) == {"0"}
+
+
 def test_kills_are_late_by_the_latest_match_version(spark):
     kills = spark.sql("SELECT 1L eventid, 7L matchid, 61000L timestamp, TIMESTAMP'2018-01-01 00:10:00' ingest_time UNION ALL SELECT 2L, 7L, 0L, TIMESTAMP'2018-01-01 00:15:01' UNION ALL SELECT 3L, 8L, 0L, TIMESTAMP'2018-01-01'")
     latest = spark.sql("SELECT 7L matchid, TIMESTAMP'2018-01-01' matchcreation")
