@@ -39,7 +39,7 @@ def test_stopped_stream_resumes(spark, events, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == events.select("eventid").distinct().count()
 
 
-@pytest.mark.parametrize("job", [streams.stream_event_dedup, streams.stream_fight_segments, streams.stream_segment_features, streams.stream_live_kill_counts])
+@pytest.mark.parametrize("job", [streams.stream_event_dedup, streams.stream_fight_segments, streams.stream_segment_features, streams.stream_live_kill_counts, streams.stream_match_upsert])
 def test_many_small_files_share_a_batch(spark, data_dir, scratch, job):
     for table in ("game_events", "participant_frames", "matches"):
         rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
