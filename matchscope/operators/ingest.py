@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchscope.functions import parse_position
-from matchscope.operators.events import FRAME_KEY
+from matchscope.operators.events import FRAME_KEY, spread_events
 
 
 def with_coordinates(df: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
     Copies are equal in all columns, so whole rows are compared, which hashes
     them instead of sorting.
     """
-    return with_coordinates(raw.distinct())
+    return with_coordinates(spread_events(raw).distinct())
 
 
 def quarantine(clean: DataFrame) -> DataFrame:

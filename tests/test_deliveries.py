@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from matchscope.operators import archetypes, matches, quality, sequences
+from matchscope.operators import archetypes, explore, ingest, matches, quality, sequences
+from matchscope.operators.events import spread_events
 from matchscope.plans import streams
 from matchscope.schemas import GAME_EVENTS
 from matchscope.streaming import jobs
@@ -49,6 +50,18 @@ def test_many_small_files_share_a_batch(spark, data_dir, scratch, job):
     assert set(commits) == {"0"}
 
 
+def test_copies_meet_in_partitions_of_bounded_size(events):
+    spread = spread_events(events, "matchid", most_rows=1_000).withColumn("part", F.spark_partition_id())
+    assert spread.groupBy("part").count().agg(F.max("count")).first()[0] < 2_000
+    assert spread.groupBy("eventid").agg(F.count_distinct("part").alias("parts")).where("parts > 1").isEmpty()
+
+
+@pytest.mark.parametrize("operator", [ingest.clean_events])
+def test_events_are_spread_before_copies_are_removed(events, capsys, operator):
+    operator(events).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_kills_are_late_by_the_latest_match_version(spark):
     kills = spark.sql("SELECT 1L eventid, 7L matchid, 61000L timestamp, TIMESTAMP'2018-01-01 00:10:00' ingest_time UNION ALL SELECT 2L, 7L, 0L, TIMESTAMP'2018-01-01 00:15:01' UNION ALL SELECT 3L, 8L, 0L, TIMESTAMP'2018-01-01'")
     latest = spark.sql("SELECT 7L matchid, TIMESTAMP'2018-01-01' matchcreation")
