@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchscope.operators.events import distinct_events, distinct_frames
+from matchscope.operators.events import distinct_events, distinct_frames, spread_events
 from matchscope.session import materialize
 
 CATEGORIES = ["eventtype", "ascendedtype", "buildingtype", "lanetype", "leveluptype", "monstertype", "towertype", "wardtype"]
@@ -76,7 +76,7 @@ def match_event_volume(events: DataFrame, k: int = 20) -> DataFrame:
 
 def event_minute_histogram(events: DataFrame) -> DataFrame:
     """Distinct events and matches of each type per game minute."""
-    ev = distinct_events(events, "matchid", "eventtype", "timestamp")
+    ev = distinct_events(spread_events(events, "matchid", "eventtype", "timestamp"))
     ev = ev.withColumn("minute", F.floor(F.col("timestamp") / F.lit(60000)).cast("long"))
     return ev.groupBy("eventtype", "minute").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("matchid").alias("matches")
