@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchscope.functions import parse_position
-from matchscope.operators.events import distinct_events
+from matchscope.operators.events import distinct_events, spread_events
 from matchscope.operators.intervals import DEFAULT_BUCKET_MS, interval_join
 from matchscope.schemas import SEGMENT_KEY
 
@@ -83,7 +83,8 @@ def hot_match_detection(events: DataFrame, report_share: float = 0.015, rsd: flo
     """
     total = float(events.agg(F.approx_count_distinct("eventid", rsd)).first()[0] or 0)
     large = events.groupBy("matchid").count().filter(F.col("count") >= report_share * total).select("matchid")
-    exact = events.join(large, "matchid", "left_semi").groupBy("matchid").agg(F.count_distinct("eventid").cast("double").alias("approx_events"))
+    distinct = spread_events(events.join(large, "matchid", "left_semi"), "matchid").distinct()
+    exact = distinct.groupBy("matchid").agg(F.count(F.lit(1)).cast("double").alias("approx_events"))
     return exact.withColumn("approx_share", F.col("approx_events") / F.lit(total)).filter(F.col("approx_share") >= report_share)
 
 

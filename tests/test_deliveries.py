@@ -56,7 +56,7 @@ def test_copies_meet_in_partitions_of_bounded_size(events):
     assert spread.groupBy("eventid").agg(F.count_distinct("part").alias("parts")).where("parts > 1").isEmpty()
 
 
-@pytest.mark.parametrize("operator", [ingest.clean_events, explore.event_minute_histogram])
+@pytest.mark.parametrize("operator", [ingest.clean_events, explore.event_minute_histogram, quality.hot_match_detection])
 def test_events_are_spread_before_copies_are_removed(events, capsys, operator):
     operator(events).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
