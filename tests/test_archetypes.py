@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from matchscope.operators import archetypes as arch
+from matchscope.operators import kernels
 from matchscope.operators.fitting import best_of, fit_models
 from matchscope.operators.kernels import convex_hull_vertices, simplex_weights
 
@@ -43,6 +44,15 @@ def test_simplex_weights_are_optimal_on_random_problems():
             assert np.ptp(g[on]) < 1e-8 and (g[~on] >= g[on].min() - 1e-8).all()
 
 
+def test_rows_that_share_archetypes_share_their_solutions(monkeypatch):
+    """Many rows need no linear system of their own, and get the same weights as one by one."""
+    rng = np.random.default_rng(3)
+    A, X = rng.normal(size=(5, 14)), rng.normal(size=(200, 14)) * 2
+    alone = np.vstack([simplex_weights(x[None], A) for x in X])
+    monkeypatch.setattr(kernels, "_solve_support", None)
+    np.testing.assert_allclose(simplex_weights(X, A), alone, atol=1e-10)
+
+
 def test_hull_vertices_of_the_triangle():
     pts = np.array([(a, b) for a in range(11) for b in range(11) if a + b <= 10], dtype=float)
     got = sorted(map(tuple, convex_hull_vertices(pts)))
