@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from matchscope.operators import archetypes as arch
-from matchscope.operators import kernels
+from matchscope.operators import descent, kernels
 from matchscope.operators.fitting import best_of, fit_models
 from matchscope.operators.kernels import convex_hull_vertices, simplex_weights
 
@@ -95,6 +95,32 @@ def test_fit_recovers_the_planted_corners(spark):
         assert (A >= -1e-9).all() and (A.sum(axis=1) <= 10 + 1e-9).all()
 
 
+def test_a_fit_needs_few_passes(spark):
+    """Skewed features, whose far rows pull the archetypes on for many small steps of fixed weights."""
+    X = np.random.default_rng(5).lognormal(sigma=0.8, size=(1500, 6))
+    feats = [f"f{i}" for i in range(6)]
+    rows = [(i, "S", i, *x) for i, x in enumerate(X.tolist())]
+    z = spark.createDataFrame(rows, "matchid long, segment string, anchor_eventid long, " + ", ".join(f"{f} double" for f in feats)).coalesce(2).cache()
+    model = fit_models(z, {(4, 1): X[:4]}, tol=1e-7, features=feats)[4, 1]
+    assert model.converged and model.iterations <= 30
+    W = simplex_weights(X, model.archetypes)
+    assert model.sse == pytest.approx(((X - W @ model.archetypes) ** 2).sum())
+    assert model.sse < 0.25 * (X * X).sum()
+
+
+def test_slope_and_curvature_of_the_error():
+    """They equal finite differences of the error with every row's best weights."""
+    rng = np.random.default_rng(2)
+    X, Z, move = rng.normal(size=(400, 5)) * 2, rng.normal(size=(3, 5)), rng.normal(size=(3, 5)) * 1e-4
+    error = [descent.measure(X, Z + step * move)[-1] for step in (-1, 0, 1)]
+    ata, atx, relief, _ = np.split(descent.measure(X, Z), [9, 24, 249])
+    ata, atx = ata.reshape(3, 3), atx.reshape(3, 5)
+    slope = 2 * (move * (ata @ Z - atx)).sum()
+    curvature = 2 * ((move * (ata @ move)).sum() - move.ravel() @ relief.reshape(15, 15) @ move.ravel())
+    assert (error[2] - error[0]) / 2 == pytest.approx(slope, rel=1e-4)
+    assert error[2] + error[0] - 2 * error[1] == pytest.approx(curvature, rel=0.05)
+
+
 def test_standardize_constant_and_spread_features(spark):
     df = spark.createDataFrame([(1, "S", i, float(a), 7.0) for i, a in enumerate([1, 2, 3])],
                                "matchid long, segment string, anchor_eventid long, f1 double, f2 double")
