@@ -50,6 +50,14 @@ def test_many_small_files_share_a_batch(spark, data_dir, scratch, job):
     assert set(commits) == {"0"}
 
 
+def test_fight_batches_hold_only_kills(spark, events, scratch, monkeypatch):
+    held = []
+    monkeypatch.setattr(jobs, "_each_batch", lambda stream, update, checkpoint: held.append(stream))
+    jobs.fight_segment_stream(spark, events, f"{scratch}/kills", f"{scratch}/fights", f"{scratch}/checkpoint")
+    assert held[0].columns == jobs.EVENT_COLUMNS
+    assert held[0].count() == events.where("eventtype = 'CHAMPION_KILL'").count() < events.count()
+
+
 def test_copies_meet_in_partitions_of_bounded_size(events):
     spread = spread_events(events, "matchid", most_rows=1_000).withColumn("part", F.spark_partition_id())
     assert spread.groupBy("part").count().agg(F.max("count")).first()[0] < 2_000
