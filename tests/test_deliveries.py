@@ -58,6 +58,14 @@ def test_fight_batches_hold_only_kills(spark, events, scratch, monkeypatch):
     assert held[0].count() == events.where("eventtype = 'CHAMPION_KILL'").count() < events.count()
 
 
+def test_kill_count_batches_hold_only_kills(spark, events, scratch, monkeypatch):
+    held = []
+    monkeypatch.setattr(jobs, "_each_batch", lambda stream, update, checkpoint: held.append(stream))
+    jobs.live_kills(spark, events, None, f"{scratch}/kills", f"{scratch}/counts", f"{scratch}/checkpoint")
+    assert held[0].columns == jobs.KILLS.fieldNames()
+    assert held[0].count() == events.where("eventtype = 'CHAMPION_KILL'").count() < events.count()
+
+
 def test_copies_meet_in_partitions_of_bounded_size(events):
     spread = spread_events(events, "matchid", most_rows=1_000).withColumn("part", F.spark_partition_id())
     assert spread.groupBy("part").count().agg(F.max("count")).first()[0] < 2_000
