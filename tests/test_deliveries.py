@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchscope.operators import archetypes, explore, ingest, matches, quality, sequences
 from matchscope.operators.events import spread_events
 from matchscope.plans import streams
-from matchscope.schemas import GAME_EVENTS
+from matchscope.schemas import GAME_EVENTS, PARTICIPANT_FRAMES
 from matchscope.streaming import jobs
 
 
@@ -66,6 +66,15 @@ def test_kill_count_batches_hold_only_kills(spark, events, scratch, monkeypatch)
     assert held[0].count() == events.where("eventtype = 'CHAMPION_KILL'").count() < events.count()
 
 
+def test_feature_batches_hold_only_the_columns_in_use(spark, events, scratch, monkeypatch):
+    held = []
+    monkeypatch.setattr(jobs, "_each_batch", lambda stream, update, checkpoint: held.append(stream))
+    frames = spark.createDataFrame([], PARTICIPANT_FRAMES)
+    jobs.feature_streams(spark, events, frames, {}, f"{scratch}/checkpoint")
+    assert [stream.columns for stream in held] == [jobs.FRAME_COLUMNS, jobs.EVENT_COLUMNS]
+    assert held[1].count() == events.count()
+
+
 def test_copies_meet_in_partitions_of_bounded_size(events):
     spread = spread_events(events, "matchid", most_rows=1_000).withColumn("part", F.spark_partition_id())
     assert spread.groupBy("part").count().agg(F.max("count")).first()[0] < 2_000
