@@ -53,6 +53,24 @@ def test_rows_that_share_archetypes_share_their_solutions(monkeypatch):
     np.testing.assert_allclose(simplex_weights(X, A), alone, atol=1e-10)
 
 
+def test_many_rows_are_solved_in_few_exchanges():
+    rng = np.random.default_rng(5)
+    A, X = rng.normal(size=(8, 14)), rng.normal(size=(2_000, 14))
+    W, unsolved = kernels._exchanged_weights(A @ A.T, X @ A.T, -1e-12, most=12)
+    assert len(unsolved) == 0
+    np.testing.assert_allclose(W[:50], np.vstack([simplex_weights(x[None], A) for x in X[:50]]), atol=1e-10)
+
+
+def test_archetypes_that_depend_on_each_other_keep_the_least_error():
+    rng = np.random.default_rng(6)
+    corners, X = rng.normal(size=(3, 14)), rng.normal(size=(500, 14))
+    A = np.vstack([corners, corners.mean(axis=0), corners[:1]])
+    W = simplex_weights(X, A)
+    assert (W >= 0).all() and np.allclose(W.sum(axis=1), 1.0)
+    least = ((X - simplex_weights(X, corners) @ corners) ** 2).sum(axis=1)
+    np.testing.assert_allclose(((X - W @ A) ** 2).sum(axis=1), least, atol=1e-8)
+
+
 def test_hull_vertices_of_the_triangle():
     pts = np.array([(a, b) for a in range(11) for b in range(11) if a + b <= 10], dtype=float)
     got = sorted(map(tuple, convex_hull_vertices(pts)))
