@@ -61,6 +61,11 @@ def test_many_rows_are_solved_in_few_exchanges():
     np.testing.assert_allclose(W[:50], np.vstack([simplex_weights(x[None], A) for x in X[:50]]), atol=1e-10)
 
 
+def test_an_archetype_has_no_weight_on_the_others():
+    X = np.random.default_rng(7).normal(size=(500, 14))
+    assert (simplex_weights(X, X[:5])[:5] == np.eye(5)).all()
+
+
 def test_archetypes_that_depend_on_each_other_keep_the_least_error():
     rng = np.random.default_rng(6)
     corners, X = rng.normal(size=(3, 14)), rng.normal(size=(500, 14))
