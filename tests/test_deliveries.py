@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from matchscope.operators import archetypes, explore, ingest, matches, quality, sequences
+from matchscope.operators import archetypes, explore, features, ingest, matches, quality, sequences
 from matchscope.operators.events import spread_events
 from matchscope.plans import streams
 from matchscope.schemas import GAME_EVENTS, PARTICIPANT_FRAMES
@@ -75,6 +75,21 @@ def test_feature_batches_hold_only_the_columns_in_use(spark, events, scratch, mo
     assert held[1].count() == events.count()
 
 
+def test_arrived_events_are_stored_once(spark, events, scratch):
+    for part in (0, 1):
+        affected = jobs.store_arrivals(events.where(f"eventid % 2 = {part}"), f"{scratch}/events")
+        assert {r[0] for r in affected.collect()} == {r[0] for r in events.where(f"eventid % 2 = {part}").select("matchid").distinct().collect()}
+    assert spark.read.parquet(f"{scratch}/events").count() == events.count()
+    match = affected.orderBy("matchid").limit(1)
+    found = jobs.read_arrivals(spark, f"{scratch}/events", GAME_EVENTS, match)
+    assert found.count() == events.join(match, "matchid").count() > 0
+
+
+def test_flags_are_hashed_not_sorted(events, capsys):
+    features.event_flags(events).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_copies_meet_in_partitions_of_bounded_size(events):
     spread = spread_events(events, "matchid", most_rows=1_000).withColumn("part", F.spark_partition_id())
     assert spread.groupBy("part").count().agg(F.max("count")).first()[0] < 2_000
